@@ -9,7 +9,7 @@ however many rows there are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.session import stable_checkpoint
@@ -48,13 +48,29 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos",
     return staged.withColumn(name, pos).drop("_row_id")
 
 
-def with_average_rank(df: DataFrame, value: str, name: str, partitions: int | None = None) -> DataFrame:
-    """Add the 1-based ascending rank of ``value``, ties sharing their mean rank.
+def with_average_rank(df: DataFrame, value: str, name: str, buckets: int = 64) -> DataFrame:
+    """Add the exact 1-based ascending rank of ``value``, ties sharing their mean rank.
 
-    Rows with a NULL value get a NULL rank and do not count.
+    Rows with a NULL value get a NULL rank and do not count. Approximate
+    quantiles cut the values into at most ``buckets`` ranges (a bounded array,
+    used only to spread the work); per-bucket counts give each range's offset,
+    and ranks inside a range come from a window partitioned by range. Ties never
+    straddle two ranges, so the ranks are exact. Everything stays lazy.
     """
-    present = df.filter(F.col(value).isNotNull()).select(value)
-    expanded = with_global_position(present, [F.col(value).asc()], "_rpos", partitions)
-    spans = expanded.groupBy(value).agg(F.min("_rpos").alias("_lo"), F.max("_rpos").alias("_hi"))
-    ranks = spans.select(value, ((F.col("_lo") + F.col("_hi")) / 2.0).alias(name))
-    return df.join(ranks, on=value, how="left")
+    v = F.col(value)
+    present = df.filter(v.isNotNull()).select(v.alias("_v"))
+    counts = present.groupBy("_v").agg(F.count(F.lit(1)).alias("_ties"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = counts.agg(F.percentile_approx("_v", probs, 10000).alias("_cuts")).scalar()
+    bucketed = (counts.withColumn("_cuts", cuts)
+                .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))))
+                .drop("_cuts"))
+    sizes = bucketed.groupBy("_b").agg(F.sum("_ties").alias("_n"))
+    # At most `buckets` rows: a running sum over them is cheap and bounded.
+    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
+    inside = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (bucketed.join(F.broadcast(offsets), "_b")
+              .withColumn("_below", F.coalesce(F.sum("_ties").over(inside), F.lit(0)))
+              .select(F.col("_v").alias(value),
+                      (F.col("_off") + F.col("_below") + (F.col("_ties") + 1) / 2.0).alias(name)))
+    return df.join(ranked, on=value, how="left")
