@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,19 +30,27 @@ class Books:
     to fiscal years before a cut-off) for every derived fact.
     """
 
-    def __init__(self, spark: SparkSession, root: str, statement_filter=None):
+    def __init__(self, spark: SparkSession, root: str, statement_filter=None, persist: bool = True):
         self.spark = spark
         self.root = root
         self.raw = RawTables(spark, root)
         self._filter = statement_filter
+        self._persist = persist
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a table that several plans of a job reuse (memory, spilling to disk).
+
+        Identical plans share one cached copy across Books objects of a session.
+        """
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
 
     def _statements(self, df: DataFrame) -> DataFrame:
-        return df if self._filter is None else df.filter(self._filter)
+        return self._keep(df if self._filter is None else df.filter(self._filter))
 
     # ----------------------------------------------------------------- clean layer
     @cached_property
     def master(self) -> DataFrame:
-        return clean.clean_company_master(self.raw.companies, self.raw.sector_map)
+        return self._keep(clean.clean_company_master(self.raw.companies, self.raw.sector_map))
 
     @cached_property
     def pl(self) -> DataFrame:
@@ -57,7 +66,7 @@ class Books:
 
     @cached_property
     def parsed_growth(self) -> DataFrame:
-        return clean.parse_growth_metrics(self.raw.analysis)
+        return self._keep(clean.parse_growth_metrics(self.raw.analysis))
 
     @cached_property
     def dim_year(self) -> DataFrame:
@@ -69,7 +78,7 @@ class Books:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return prices.ingest_prices(self.raw.price_quotes)
+        return self._keep(prices.ingest_prices(self.raw.price_quotes))
 
     def known(self, df: DataFrame) -> DataFrame:
         """Rows of ``df`` whose symbol is in the company master."""
@@ -78,11 +87,11 @@ class Books:
     # ----------------------------------------------------------------- derived facts
     @cached_property
     def growth(self) -> DataFrame:
-        return growth.growth_analysis(self.pl, self.prices, self.master, self.parsed_growth)
+        return self._keep(growth.growth_analysis(self.pl, self.prices, self.master, self.parsed_growth))
 
     @cached_property
     def dimension_scores(self) -> DataFrame:
-        return scoring.dimension_scores(self.pl, self.bs, self.cf, self.growth)
+        return self._keep(scoring.dimension_scores(self.pl, self.bs, self.cf, self.growth))
 
     def scores(self, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
         """health_scores for one run time."""

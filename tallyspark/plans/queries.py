@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators import clean, growth as growth_ops, insights, panel, scoring
+from tallyspark.operators import (anomalies, clean, clustering, growth as growth_ops, insights, measures, panel,
+                                  profiling, scoring, serving, similarity, trends)
 from tallyspark.plans.books import DEFAULT_AS_OF, Books
 
 
@@ -204,3 +205,360 @@ def score_insights(spark: SparkSession, root: str) -> DataFrame:
 
 def scorecard_insights(spark: SparkSession, root: str) -> DataFrame:
     return insights.scorecard_insights(Books(spark, root).latest_scores)
+
+
+# --------------------------------------------------------------------------- serving routes
+
+def list_companies(spark: SparkSession, root: str, search: str | None = None, sector: str | None = None,
+                   health_label: str | None = None, ordering: str = "symbol") -> DataFrame:
+    """Filtered, ordered company list."""
+    b = Books(spark, root)
+    return serving.list_companies(b.master, b.latest_scores, search, sector, health_label, ordering)
+
+
+def paginate(spark: SparkSession, root: str, page: int = 2, size: int = 20) -> DataFrame:
+    """One page of the default company list with the total count."""
+    return serving.paginate(list_companies(spark, root), page, size)
+
+
+def company_detail(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    return serving.company_detail(Books(spark, root).master, symbols)
+
+
+def _peers(b: Books) -> DataFrame:
+    return similarity.cosine_peers(_features_of(b, "peer"))
+
+
+def _features_of(b: Books, preset: str) -> DataFrame:
+    return similarity.company_features(b.pl, b.bs, b.cf, b.parsed_growth, b.master, preset)
+
+
+def company_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nested profile per company: latest score, first pros and cons, ranked peers."""
+    b = Books(spark, root)
+    feats = _features(b)
+    machine = insights.statement_strengths(feats).unionByName(insights.statement_risks(feats))
+    manual = clean.unpivot_pros_cons(b.raw.prosandcons, keep_order=True)
+    return serving.company_profile(b.master, b.latest_scores, manual, machine, _peers(b))
+
+
+def statement_history(spark: SparkSession, root: str, kind: str = "pl") -> DataFrame:
+    b = Books(spark, root)
+    statement = {"pl": b.pl, "bs": b.bs, "cf": b.cf}[kind]
+    return serving.statement_history(statement, b.master, kind)
+
+
+def company_analysis(spark: SparkSession, root: str) -> DataFrame:
+    return serving.company_analysis(Books(spark, root).growth)
+
+
+def company_peers(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return serving.company_peers(_peers(b), b.master)
+
+
+def leaderboard(spark: SparkSession, root: str, n: int = 20, sector: str | None = None) -> DataFrame:
+    b = Books(spark, root)
+    return serving.leaderboard(b.latest_scores, b.master, n, sector)
+
+
+# Symbols of the default comparison request: the first three of the master plus one unknown.
+def compare_companies(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    b = Books(spark, root)
+    if symbols is None:
+        symbols = [r["symbol"] for r in b.master.select("symbol").orderBy("symbol").limit(3).collect()]
+        symbols = [s.lower() for s in symbols] + ["NOT-A-COMPANY"]
+    return serving.compare_companies(b.master, b.latest_scores, symbols)
+
+
+def sector_summary(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return serving.sector_summary(b.latest_scores, b.master)
+
+
+def anomaly_feed(spark: SparkSession, root: str, method: str = "zscore", metric: str | None = None,
+                 symbol: str | None = None, limit: int = 200) -> DataFrame:
+    b = Books(spark, root)
+    return serving.anomaly_feed(anomalies.zscore_anomalies(b.pl, b.bs, b.master), method, metric, symbol, limit)
+
+
+def health_overview(spark: SparkSession, root: str, label: str | None = None, sector: str | None = None) -> DataFrame:
+    b = Books(spark, root)
+    return serving.health_overview(b.latest_scores, b.master, label, sector)
+
+
+def company_kpis(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return serving.company_kpis(b.pl, b.bs, b.cf, b.master)
+
+
+def leverage_overview(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return serving.leverage_overview(b.pl, b.bs, b.master)
+
+
+def leverage_rankings(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return serving.leverage_rankings(b.pl, b.bs, b.master, b.latest_scores)
+
+
+def dividend_overview(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return serving.dividend_overview(b.pl, b.master)
+
+
+def shareholder_series(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return serving.shareholder_series(b.pl, b.master)
+
+
+def top_bottom_n(spark: SparkSession, root: str, metric: str = "sales", n: int = 10) -> DataFrame:
+    b = Books(spark, root)
+    latest = panel.latest_snapshot(b.pl).join(b.master.select("symbol"), "symbol", "left_semi")
+    return serving.top_bottom_n(latest, metric, n)
+
+
+def top_n_per_sector(spark: SparkSession, root: str, n: int | None = 4) -> DataFrame:
+    b = Books(spark, root)
+    return serving.top_n_per_sector(b.latest_scores, b.master, n)
+
+
+# --------------------------------------------------------------------------- BI measures
+
+def revenue_measures(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return measures.revenue_measures(b.pl, b.master)
+
+
+def yoy_measures(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return measures.yoy_measures(b.pl, b.master)
+
+
+def cagr_measures(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return measures.cagr_measures(b.growth, b.master)
+
+
+def profitability_measures(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return measures.profitability_measures(b.pl, b.master)
+
+
+def roe_measures(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return measures.roe_measures(b.master, b.growth)
+
+
+def leverage_measures(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return measures.leverage_measures(b.bs, b.master)
+
+
+def latest_leverage_measures(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return measures.latest_leverage_measures(b.bs, b.master)
+
+
+def cash_measures(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return measures.cash_measures(b.cf, b.pl, b.master)
+
+
+def dividend_measures(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return measures.dividend_measures(b.pl, b.master)
+
+
+# --------------------------------------------------------------------------- profiling
+
+def _latest(b: Books) -> DataFrame:
+    return serving.latest_known(b.pl, b.bs, b.cf, b.master)
+
+
+def summary_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.summary_statistics(_latest(Books(spark, root)))
+
+
+def approx_summary_statistics(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.summary_statistics(_latest(Books(spark, root)), approximate=True)
+
+
+def histogram(spark: SparkSession, root: str, column: str = "sales", bins: int = 30) -> DataFrame:
+    return profiling.histogram(_latest(Books(spark, root)), column, bins)
+
+
+# Default bucket edges of the health-score distribution.
+SCORE_EDGES = [0, 10, 20, 30, 40, 50, 60, 70, 80, 90, 101]
+
+
+def bucket_counts(spark: SparkSession, root: str, edges: list[float] = SCORE_EDGES) -> DataFrame:
+    return profiling.bucket_counts(Books(spark, root).latest_scores, "overall_score", edges)
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.correlation_matrix(_latest(Books(spark, root)))
+
+
+def sector_medians(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.sector_medians(_latest(Books(spark, root)))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.null_profile(Books(spark, root).pl)
+
+
+def year_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.year_coverage(Books(spark, root).pl)
+
+
+def iqr_outliers(spark: SparkSession, root: str, metric: str = "debt_to_equity") -> DataFrame:
+    return profiling.iqr_outliers(_latest(Books(spark, root)), metric)
+
+
+def growth_normality(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.growth_normality(panel.yoy_growth(Books(spark, root).pl))
+
+
+def qq_points(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.qq_points(panel.yoy_growth(Books(spark, root).pl))
+
+
+def pivot_metric(spark: SparkSession, root: str, sector: str = "IT Services") -> DataFrame:
+    b = Books(spark, root)
+    return profiling.pivot_metric(b.pl, b.master, sector)
+
+
+def fcf_distribution(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return profiling.fcf_distribution(b.cf, b.master)
+
+
+def interest_coverage_risk(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return profiling.interest_coverage_risk(b.pl, b.master)
+
+
+def average_dividend_payout(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return profiling.average_dividend_payout(b.pl, b.master)
+
+
+def profit_leverage_quadrant(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.profit_leverage_quadrant(_latest(Books(spark, root)))
+
+
+def label_distribution(spark: SparkSession, root: str, of: str = "health_label") -> DataFrame:
+    b = Books(spark, root)
+    if of == "health_label":
+        return profiling.label_distribution(b.latest_scores, "health_label")
+    if of == "trend":
+        return profiling.label_distribution(trends.trend_labels(b.pl, b.master).filter("metric = 'sales'"), "trend")
+    if of == "sector":
+        return profiling.label_distribution(b.master, "sector")
+    return profiling.label_distribution(anomalies.zscore_anomalies(b.pl, b.bs, b.master), "metric")
+
+
+def roe_spread(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return profiling.roe_spread(Books(spark, root).growth, n)
+
+
+def population_counts(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    tables = {"dim_company": b.master, "fact_profit_loss": b.known(b.pl), "fact_balance_sheet": b.known(b.bs),
+              "fact_cash_flow": b.known(b.cf), "fact_analysis": b.growth, "fact_pros_cons": b.known(b.pros_cons),
+              "fact_stock_price": b.prices}
+    return profiling.population_counts(tables, b.growth, b.prices)
+
+
+# --------------------------------------------------------------------------- anomalies
+
+def zscore_anomalies(spark: SparkSession, root: str, threshold: float = 2.5) -> DataFrame:
+    b = Books(spark, root)
+    return anomalies.zscore_anomalies(b.pl, b.bs, b.master, threshold)
+
+
+def anomaly_timeline(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
+    b = Books(spark, root)
+    return anomalies.anomaly_timeline(anomalies.zscore_anomalies(b.pl, b.bs, b.master), b.pl, n)
+
+
+def _forest(b: Books) -> DataFrame:
+    return anomalies.isolation_forest(_anomaly_features(b))
+
+
+def _anomaly_features(b: Books) -> DataFrame:
+    """Standardised ten-metric profile per company (gaps as 0) for the isolation forest."""
+    return anomalies.anomaly_features(b.pl, b.bs, b.cf)
+
+
+def isolation_forest_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return _forest(Books(spark, root))
+
+
+def combine_anomaly_flags(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    b = Books(spark, root)
+    return anomalies.combine_anomaly_flags(anomalies.zscore_anomalies(b.pl, b.bs, b.master), _forest(b), as_of)
+
+
+def anomaly_method_overlap(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return anomalies.anomaly_method_overlap(anomalies.zscore_anomalies(b.pl, b.bs, b.master), _forest(b))
+
+
+# --------------------------------------------------------------------------- features, peers, clusters
+
+def company_features(spark: SparkSession, root: str, preset: str = "peer") -> DataFrame:
+    return _features_of(Books(spark, root), preset)
+
+
+def cosine_peers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return similarity.cosine_peers(_features_of(Books(spark, root), "peer"), k)
+
+
+def approx_cosine_peers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return similarity.approx_cosine_peers(_features_of(Books(spark, root), "peer"), k)
+
+
+def peer_sector_check(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return similarity.peer_sector_check(_peers(b), b.master)
+
+
+def kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.kmeans_clusters(_features_of(Books(spark, root), "cluster"))
+
+
+def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    clusters = clustering.kmeans_clusters(_features_of(b, "cluster"))
+    raw = similarity.raw_company_features(b.pl, b.bs, b.cf, b.parsed_growth, b.master, "cluster")
+    return clustering.cluster_profiles(raw, clusters, b.master)
+
+
+def dbscan_clusters(spark: SparkSession, root: str, eps: float = 1.5, min_samples: int = 3) -> DataFrame:
+    return clustering.dbscan_clusters(_features_of(Books(spark, root), "cluster"), eps, min_samples)
+
+
+def pca_projection(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.pca_projection(_features_of(Books(spark, root), "cluster"))
+
+
+# --------------------------------------------------------------------------- trends and forecasts
+
+def trend_labels(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return trends.trend_labels(b.pl, b.master)
+
+
+def sales_trend_fit(spark: SparkSession, root: str) -> DataFrame:
+    b = Books(spark, root)
+    return trends.sales_trend_fit(b.pl, b.master)
+
+
+def linear_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return trends.linear_forecast(Books(spark, root).pl)
+
+
+def holt_forecast(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:
+    return trends.holt_forecast(Books(spark, root).pl, top_n)

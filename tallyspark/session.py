@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tallyspark", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "tallyspark", extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
     """A session with adaptive execution on and the web UI off."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
