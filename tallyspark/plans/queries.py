@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import (anomalies, clean, clustering, growth as growth_ops, insights, measures, panel,
                                   profiling, scoring, serving, similarity, trends)
+from tallyspark.plans import jobs
 from tallyspark.plans.books import DEFAULT_AS_OF, Books
+from tallyspark.session import scratch_folder
+from tallyspark.sources import sql_dump, warehouse
 
 
 # --------------------------------------------------------------------------- clean layer
@@ -562,3 +565,46 @@ def linear_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def holt_forecast(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:
     return trends.holt_forecast(Books(spark, root).pl, top_n)
+
+
+# --------------------------------------------------------------------------- sources, sinks and jobs
+
+def ingest_sql_dump(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the complete INSERT statements of the filings dump."""
+    rows, _report = sql_dump.ingest_sql_dump(Books(spark, root).raw.dump_lines)
+    return rows
+
+
+def export_sql_inserts(spark: SparkSession, root: str) -> DataFrame:
+    """The manual pros and cons as reloadable INSERT statements (written to a scratch folder too)."""
+    pros_cons = Books(spark, root).pros_cons
+    lines = sql_dump.export_sql_inserts(pros_cons, "fact_pros_cons", ["symbol", "is_pro", "text", "source"],
+                                        keep=["symbol", "is_pro"])
+    sql_dump.write_sql_inserts(lines, scratch_folder(spark, "pros-cons-sql"))
+    return lines
+
+
+def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Declare the typed warehouse tables in a new folder; reports which were created."""
+    return warehouse.create_warehouse(spark, scratch_folder(spark, "warehouse"))
+
+
+def load_star(spark: SparkSession, root: str) -> DataFrame:
+    """Load the star schema into a new warehouse folder and report row counts."""
+    return jobs.load_star(spark, root, scratch_folder(spark, "warehouse"))
+
+
+def refresh_warehouse(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the nightly batch into a new warehouse folder; returns the load checks."""
+    return jobs.refresh_warehouse(spark, root, scratch_folder(spark, "warehouse"), as_of)
+
+
+def nightly_scoring(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Score all companies for a run time and publish the day's scores and insights."""
+    return jobs.nightly_scoring(spark, root, scratch_folder(spark, "warehouse"), as_of)
+
+
+def upsert_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Merge restated profit-and-loss rows into the originally loaded rows."""
+    target, batch = jobs.restatement_batches(Books(spark, root))
+    return jobs.upsert_restatements(target, batch)

@@ -47,3 +47,9 @@ def stable_checkpoint(df: DataFrame) -> DataFrame:
     """Eagerly checkpoint ``df`` into the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scratch_folder(spark: SparkSession, prefix: str) -> str:
+    """A new, unused folder under the shared checkpoint folder (for staged tables of one run)."""
+    import uuid
+    return f"{checkpoint_dir(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
