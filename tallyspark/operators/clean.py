@@ -103,8 +103,11 @@ def clean_company_master(companies: DataFrame, sector_map: DataFrame) -> DataFra
 
 # --------------------------------------------------------------------------- periods
 
-def _statement_rows(raw: DataFrame, numbers: dict[str, str]) -> DataFrame:
-    """Symbol, parsed period and typed numbers of a statement sheet, bad rows dropped."""
+def _statement_rows(raw: DataFrame, numbers: dict[str, str], dedupe: bool = True) -> DataFrame:
+    """Symbol, parsed period and typed numbers of a statement sheet, bad rows dropped.
+
+    With ``dedupe`` False every kept row stays, with its load-order columns.
+    """
     texts = raw.select(
         symbol_of("company_id").alias("symbol"),
         clean_cell("year").alias("_year"),
@@ -113,21 +116,26 @@ def _statement_rows(raw: DataFrame, numbers: dict[str, str]) -> DataFrame:
     )
     typed = with_period(texts, "_year").drop("_year", "is_half_year")
     kept = typed.filter(F.col("symbol").isNotNull() & (F.col("fiscal_year").isNotNull() | F.col("is_ttm")))
+    if not dedupe:
+        return kept.drop("is_ttm")
     return dedupe_keep_last(kept.drop("is_ttm"), ["symbol", "year_label"]).drop("source_file", "source_row")
 
 
-def clean_profit_loss(raw: DataFrame) -> DataFrame:
-    """Typed profit-and-loss rows per (symbol, year_label) with margins and coverage."""
+def clean_profit_loss(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Typed profit-and-loss rows per (symbol, year_label) with margins and coverage.
+
+    With ``dedupe`` False all readable rows are kept with source_file and source_row.
+    """
     numbers = {c: c for c in PL_AMOUNTS}
     numbers.update(PL_PERCENTS)
-    rows = _statement_rows(raw, numbers)
+    rows = _statement_rows(raw, numbers, dedupe)
     sales = F.col("sales")
     return rows.withColumns({
         "net_profit_margin_pct": F.when(sales > 0, round_half_away(100.0 * ratio("net_profit", sales), 2)),
         "expense_ratio_pct": F.when(sales > 0, round_half_away(100.0 * ratio("expenses", sales), 2)),
         "interest_coverage": F.when(F.col("interest") > 0,
                                     round_half_away(ratio("operating_profit", "interest"), 2)),
-    }).select(*PL_COLUMNS)
+    }).select(*PL_COLUMNS, *([] if dedupe else ["source_file", "source_row"]))
 
 
 def clean_balance_sheet(raw: DataFrame) -> DataFrame:

@@ -78,10 +78,13 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return bool(self._versions(name))
 
-    def read(self, name: str) -> DataFrame:
-        """The latest committed version of a table (empty with its schema if absent)."""
-        versions = self._versions(name)
-        schema = WAREHOUSE_SCHEMAS.get(name)
+    def read(self, name: str, before: int | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """The latest committed version of a table (empty with its schema if absent).
+
+        With ``before``, the latest version numbered below it.
+        """
+        versions = [v for v in self._versions(name) if before is None or v < before]
+        schema = schema or WAREHOUSE_SCHEMAS.get(name)
         if not versions:
             if schema is None:
                 raise KeyError(name)
@@ -89,6 +92,10 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.root}/{name}/v={versions[-1]}")
 
+    def write_version(self, name: str, df: DataFrame, version: int) -> None:
+        """Write (or rewrite, identically) one numbered version of a table."""
+        self._write(name, df, version)
+
     def _write(self, name: str, df: DataFrame, version: int | None = None) -> int:
         versions = self._versions(name)
         version = (versions[-1] + 1 if versions else 1) if version is None else version
