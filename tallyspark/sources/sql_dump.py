@@ -61,12 +61,12 @@ def decode_sql_string(value: Column) -> Column:
     return F.when(quoted, body).when(F.upper(v) == "NULL", F.lit(None).cast("string")).otherwise(v)
 
 
-def ingest_sql_dump(lines: DataFrame, tables: list[str] = DUMP_TABLES) -> tuple[DataFrame, DataFrame]:
-    """Rows carried by complete INSERT statements for ``tables``.
+def parse_inserts(lines: DataFrame, tables: list[str] = DUMP_TABLES) -> tuple[DataFrame, DataFrame]:
+    """Value tuples of complete INSERT statements for ``tables``.
 
-    Returns (rows, report): rows are (table_name, source_file, line_no,
-    tuple_no, row_id, vals array<string>); report counts the statements read
-    and skipped (other statements, other tables, incomplete ones).
+    Returns (tuples, report): tuples are (table_name, source_file, line_no,
+    tuple_no, values array<string>); report counts the statements read and
+    skipped (other statements, other tables, incomplete ones).
     """
     stmts = statements(lines)
     text = F.col("text")
@@ -86,10 +86,17 @@ def ingest_sql_dump(lines: DataFrame, tables: list[str] = DUMP_TABLES) -> tuple[
     tokens = F.regexp_extract_all(inner, F.lit(_VALUE), 0)
     values = F.transform(tokens, lambda t: decode_sql_string(t))
     rows = tuples.select("table_name", "source_file", "line_no", (F.col("_pos") + 1).cast("int").alias("tuple_no"),
-                         values.alias("_vals"))
-    rows = rows.select("table_name", "source_file", "line_no", "tuple_no",
-                       F.element_at("_vals", 1).cast("bigint").alias("row_id"),
-                       F.slice("_vals", 2, F.size("_vals")).alias("vals"))
+                         values.alias("values"))
+    return rows, report
+
+
+def ingest_sql_dump(lines: DataFrame, tables: list[str] = DUMP_TABLES) -> tuple[DataFrame, DataFrame]:
+    """Rows of the dump's INSERT statements: the leading bare integer is the row id,
+    the remaining values follow in order. Returns (rows, report) as ``parse_inserts``."""
+    tuples, report = parse_inserts(lines, tables)
+    rows = tuples.select("table_name", "source_file", "line_no", "tuple_no",
+                         F.element_at("values", 1).try_cast("bigint").alias("row_id"),
+                         F.slice("values", 2, F.size("values")).alias("vals"))
     return rows, report
 
 
