@@ -1,0 +1,33 @@
+"""Each query that has a reference SQL file beside the plans must return the same rows in DuckDB."""
+
+import math
+import os
+from pathlib import Path
+
+import duckdb
+import pytest
+
+from tallyspark.plans import queries as q
+
+SQL_DIR = Path(q.__file__).parent
+TABLES = ["companies", "profitandloss", "balancesheet", "cashflow", "analysis", "prosandcons", "report_links",
+          "sector_map", "price_quotes", "dump_lines"]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    return v
+
+
+@pytest.mark.parametrize("path", sorted(SQL_DIR.glob("*.sql")), ids=lambda p: p.stem)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_query_matches_reference_sql(spark, data_dir, path, folder):
+    root = os.path.join(data_dir, folder)
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
+    expected = con.execute(path.read_text()).fetchall()
+    columns = [c[0] for c in con.description]
+    got = getattr(q, path.stem)(spark, root).select(*columns).collect()
+    assert sorted((tuple(map(_norm, r)) for r in got), key=repr) == sorted((tuple(map(_norm, r)) for r in expected), key=repr)
