@@ -11,13 +11,13 @@ from __future__ import annotations
 from datetime import datetime
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.operators import clean, growth, scoring
 from tallyspark.sources import prices
 from tallyspark.sources.tables import RawTables
+from tallyspark.session import stable_checkpoint
 
 # Default run time of a score run when the caller gives none.
 DEFAULT_AS_OF = "2025-01-02 02:00:00"
@@ -27,9 +27,35 @@ class Books:
     """Cleaned tables and derived facts of one landing folder ``root``.
 
     ``statement_filter`` optionally restricts the statement rows (for example
-    to fiscal years before a cut-off) for every derived fact.
+    to fiscal years before a cut-off) for every derived fact. Use
+    :meth:`of` to share one instance (and its persisted tables) per session
+    and folder.
     """
 
+    _open: dict = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "Books":
+        """The shared, unfiltered Books of ``root`` in this session."""
+        key = (spark.sparkContext.applicationId, root.rstrip("/"))
+        books = cls._open.get(key)
+        if books is None:
+            books = cls._open[key] = cls(spark, root)
+        return books
+
+    @classmethod
+    def release_all(cls) -> None:
+        """Unpersist every shared Books' tables and forget them."""
+        for books in cls._open.values():
+            books.release()
+        cls._open.clear()
+
+    def release(self) -> None:
+        for value in list(self.__dict__.values()):
+            if isinstance(value, DataFrame) and value.is_cached:
+                value.unpersist()
+        self.__dict__.clear()
+
     def __init__(self, spark: SparkSession, root: str, statement_filter=None, persist: bool = True):
         self.spark = spark
         self.root = root
@@ -38,11 +64,12 @@ class Books:
         self._persist = persist
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a table that several plans of a job reuse (memory, spilling to disk).
+        """Materialise a table that many plans reuse as a reliable checkpoint.
 
-        Identical plans share one cached copy across Books objects of a session.
+        The checkpoint lives in the shared checkpoint folder, survives lost
+        executors, and cuts the lineage, so every plan built on it stays small.
         """
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+        return stable_checkpoint(df) if self._persist else df
 
     def _statements(self, df: DataFrame) -> DataFrame:
         return self._keep(df if self._filter is None else df.filter(self._filter))
@@ -101,7 +128,22 @@ class Books:
     @cached_property
     def latest_scores(self) -> DataFrame:
         """Each company's latest score run (a single run at the default time)."""
-        return self.scores()
+        return self._keep(self.scores())
+
+    def features(self, preset: str = "peer") -> DataFrame:
+        """Standardised company feature vectors of a preset (kept per preset)."""
+        cache = self.__dict__.setdefault("_features", {})
+        if preset not in cache:
+            from tallyspark.operators import similarity
+            cache[preset] = self._keep(similarity.company_features(self.pl, self.bs, self.cf, self.parsed_growth,
+                                                                   self.master, preset))
+        return cache[preset]
+
+    @cached_property
+    def peers(self) -> DataFrame:
+        """Exact five nearest peers by cosine similarity of the peer features."""
+        from tallyspark.operators import similarity
+        return self._keep(similarity.cosine_peers(self.features("peer")))
 
 
 def latest_run(history: DataFrame) -> DataFrame:
