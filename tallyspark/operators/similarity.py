@@ -12,6 +12,7 @@ only companies sharing a hash bucket in some table are compared.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,15 +84,6 @@ def _pack(units: DataFrame, key: list[Column], block_size: int, count: Column) -
             .groupBy(*key, "_block").agg(F.collect_list(F.struct("symbol", "u")).alias("members")))
 
 
-def _block_top_k(left: Column, right: Column, k: int) -> Column:
-    """For each left member, its k most similar right members (excluding itself)."""
-    def best(m):
-        sims = F.transform(F.filter(right, lambda r: r["symbol"] != m["symbol"]),
-                           lambda r: F.struct((-_dot(m["u"], r["u"])).alias("neg"), r["symbol"].alias("peer")))
-        return F.struct(m["symbol"].alias("symbol"), F.slice(F.array_sort(sims), 1, k).alias("top"))
-    return F.transform(left, best)
-
-
 def _final_top_k(candidates: DataFrame, k: int) -> DataFrame:
     """Candidates (symbol, peer, sim) to the k best per symbol, ties by peer symbol."""
     w = Window.partitionBy("symbol").orderBy(F.col("sim").desc(), F.col("peer_symbol").asc())
@@ -99,10 +91,35 @@ def _final_top_k(candidates: DataFrame, k: int) -> DataFrame:
     return ranked.select("symbol", "peer_rank", "peer_symbol", round_half_away("sim", 4).alias("similarity_score"))
 
 
+CANDIDATE_SCHEMA = "symbol string, peer_symbol string, sim double"
+
+
+def _top_k_of_block_pairs(k: int):
+    """Per block pair, each left member's k most similar right members (self excluded),
+    by one matrix product of the two bounded blocks."""
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for left, right in zip(pdf["lm"], pdf["rm"]):
+                ls = [m["symbol"] for m in left]
+                rs = np.array([m["symbol"] for m in right], dtype=object)
+                lu = np.array([m["u"] for m in left], dtype=float)
+                ru = np.array([m["u"] for m in right], dtype=float)
+                sims = lu @ ru.T
+                for i, sym in enumerate(ls):
+                    row = sims[i]
+                    keep = rs != sym
+                    cand_s, cand_p = row[keep], rs[keep]
+                    if cand_s.size == 0:
+                        continue
+                    order = np.lexsort((cand_p, -cand_s))[:k]
+                    out.extend((sym, str(cand_p[j]), float(cand_s[j])) for j in order)
+            yield pd.DataFrame(out, columns=["symbol", "peer_symbol", "sim"])
+    return run
+
+
 def _explode_candidates(pairs: DataFrame, k: int) -> DataFrame:
-    best = pairs.select(F.explode(_block_top_k(F.col("lm"), F.col("rm"), k)).alias("b"))
-    return best.select(F.col("b.symbol").alias("symbol"), F.explode("b.top").alias("t")).select(
-        "symbol", F.col("t.peer").alias("peer_symbol"), (-F.col("t.neg")).alias("sim"))
+    return pairs.select("lm", "rm").mapInPandas(_top_k_of_block_pairs(k), CANDIDATE_SCHEMA)
 
 
 def cosine_peers(features: DataFrame, k: int = 5, block_size: int = 256) -> DataFrame:
