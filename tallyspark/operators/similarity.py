@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import round_half_away
+from tallyspark.functions.shipping import ship_by_value
 
 # Feature order of the peer preset; the cluster preset drops the last one.
 PEER_FEATURES = ["opm_pct", "net_profit_margin_pct", "dividend_payout_pct", "debt_to_equity", "equity_ratio",
@@ -182,3 +183,6 @@ def peer_sector_check(peers: DataFrame, master: DataFrame) -> DataFrame:
     ps = F.coalesce("peer_sector", F.lit("Unknown"))
     return rows.select("symbol", "peer_rank", "peer_symbol", s.alias("sector"), ps.alias("peer_sector"),
                        (s == ps).alias("same_sector"))
+
+
+ship_by_value(__name__)

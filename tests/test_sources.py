@@ -60,3 +60,34 @@ def test_upsert_is_idempotent(spark, tmp_path):
     wh.upsert("t", batch, ["symbol"])
     wh.upsert("t", batch, ["symbol"])
     assert sorted((r["symbol"], r["close_price"]) for r in wh.read("t").collect()) == [("a", None), ("b", 3.0)]
+
+
+def _xlsx(path, shared, sheet_rows):
+    """A minimal workbook: shared strings plus a sheet of (ref, type, value) cells."""
+    import zipfile
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    sst = "".join(f"<si><t>{s}</t></si>" for s in shared)
+    rows = ""
+    for r, cells in enumerate(sheet_rows, start=1):
+        cs = ""
+        for ref, kind, value in cells:
+            if kind == "s":
+                cs += f'<c r="{ref}{r}" t="s"><v>{value}</v></c>'
+            elif kind == "inline":
+                cs += f'<c r="{ref}{r}" t="inlineStr"><is><t>{value}</t></is></c>'
+            else:
+                cs += f'<c r="{ref}{r}"><v>{value}</v></c>'
+        rows += f'<row r="{r}">{cs}</row>'
+    with zipfile.ZipFile(path, "w") as z:
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}">{sst}</sst>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{ns}"><sheetData>{rows}</sheetData></worksheet>')
+
+
+def test_workbook_rows(spark, tmp_path):
+    from tallyspark.sources.workbooks import ingest_workbooks
+    # Made-up sheet for the test: banner, header, two data rows with a gap in column B.
+    _xlsx(tmp_path / "a.xlsx", ["Banner", "id", "name", "ABC"],
+          [[("A", "s", 0)], [("A", "s", 1), ("B", "s", 2)], [("A", "n", 7), ("B", "s", 3)], [("A", "inline", "x"), ("C", "n", "2.5")]])
+    rows = ingest_workbooks(spark, str(tmp_path), ["id", "name", "extra"]).orderBy("source_row").collect()
+    assert [(r["id"], r["name"], r["extra"], r["source_file"], r["source_row"]) for r in rows] == [
+        ("7", "ABC", None, "a.xlsx", 3), ("x", None, "2.5", "a.xlsx", 4)]
