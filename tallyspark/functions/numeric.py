@@ -10,9 +10,16 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Values within this distance of a rounding tie (after scaling) count as the tie:
+# a weighted sum such as 97.165 may be held as 97.16499999999999 in binary.
+TIE_TOLERANCE = 1e-7
+
+
 def round_half_away(c: str | Column, digits: int) -> Column:
-    """Round half away from zero on the decimal value (Spark's HALF_UP)."""
-    return F.round(_col(c), digits)
+    """Round half away from zero: sign(x) * floor(|x| * 10^d + 0.5 + tolerance) / 10^d."""
+    x = _col(c).cast("double")
+    scale = float(10 ** digits)
+    return F.signum(x) * F.floor(F.abs(x) * scale + 0.5 + TIE_TOLERANCE) / scale
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:

@@ -54,4 +54,4 @@ kept AS (
   QUALIFY row_number() OVER (PARTITION BY symbol, year_label ORDER BY source_file DESC, source_row DESC) = 1
 )
 SELECT symbol, year_label, fiscal_year, sort_order, equity_capital, reserves, borrowings, other_liabilities, total_liabilities, fixed_assets, cwip, investments, other_asset, total_assets, debt_to_equity, equity_ratio
-FROM (SELECT *, CASE WHEN (coalesce(equity_capital, 0) + coalesce(reserves, 0)) > 0 THEN round(borrowings / (coalesce(equity_capital, 0) + coalesce(reserves, 0)), 4) END AS debt_to_equity, CASE WHEN total_assets > 0 THEN round((coalesce(equity_capital, 0) + coalesce(reserves, 0)) / total_assets, 4) END AS equity_ratio FROM kept) t
+FROM (SELECT *, CASE WHEN (coalesce(equity_capital, 0) + coalesce(reserves, 0)) > 0 THEN (sign(borrowings / (coalesce(equity_capital, 0) + coalesce(reserves, 0))) * floor(abs(borrowings / (coalesce(equity_capital, 0) + coalesce(reserves, 0))) * 10000.0 + 0.5 + 1e-7) / 10000.0) END AS debt_to_equity, CASE WHEN total_assets > 0 THEN (sign((coalesce(equity_capital, 0) + coalesce(reserves, 0)) / total_assets) * floor(abs((coalesce(equity_capital, 0) + coalesce(reserves, 0)) / total_assets) * 10000.0 + 0.5 + 1e-7) / 10000.0) END AS equity_ratio FROM kept) t
