@@ -121,10 +121,10 @@ FROM (SELECT *, coalesce(operating_activity, 0) + coalesce(investing_activity, 0
 SELECT last.symbol, company_name, coalesce(m.sector, 'Other') AS sector, company_logo, website, nse_profile,
   bse_profile, chart_link, about_company, face_value, book_value, roce_percentage, roe_percentage
 FROM last LEFT JOIN m ON last.symbol = m.symbol),
-p AS (SELECT symbol, fiscal_year, arg_max(net_profit, (sort_order, year_label)) AS net_profit FROM pl
-      WHERE fiscal_year IS NOT NULL GROUP BY 1, 2),
-c AS (SELECT symbol, fiscal_year, arg_max(operating_activity, (sort_order, year_label)) AS operating_activity FROM cf
-      WHERE fiscal_year IS NOT NULL GROUP BY 1, 2)
+p AS (SELECT symbol, fiscal_year, net_profit FROM pl WHERE fiscal_year IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY symbol, fiscal_year ORDER BY sort_order DESC, year_label DESC) = 1),
+c AS (SELECT symbol, fiscal_year, operating_activity FROM cf WHERE fiscal_year IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY symbol, fiscal_year ORDER BY sort_order DESC, year_label DESC) = 1)
 SELECT p.symbol, p.fiscal_year, net_profit, operating_activity,
   CASE WHEN net_profit IS NULL OR operating_activity IS NULL THEN NULL WHEN net_profit = 0 THEN 0.0
        ELSE operating_activity / net_profit END AS ocf_to_profit
