@@ -1,0 +1,510 @@
+-- Pairwise-complete Pearson correlations of latest figures.
+WITH pl AS (WITH src AS (
+  SELECT upper((CASE WHEN regexp_replace(company_id, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(company_id, '^\s+|\s+$', '', 'g') END)) AS symbol, (CASE WHEN regexp_replace(year, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(year, '^\s+|\s+$', '', 'g') END) AS y,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(sales, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(sales, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(sales, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(sales, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS sales,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(expenses, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(expenses, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(expenses, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(expenses, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS expenses,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(operating_profit, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(operating_profit, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(operating_profit, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(operating_profit, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS operating_profit,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(other_income, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(other_income, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(other_income, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(other_income, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS other_income,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(interest, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(interest, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(interest, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(interest, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS interest,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(depreciation, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(depreciation, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(depreciation, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(depreciation, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS depreciation,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(profit_before_tax, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(profit_before_tax, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(profit_before_tax, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(profit_before_tax, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS profit_before_tax,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(net_profit, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(net_profit, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(net_profit, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(net_profit, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS net_profit,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(eps, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(eps, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(eps, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(eps, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS eps,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(opm_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(opm_percentage, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(opm_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(opm_percentage, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS opm_pct,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(tax_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(tax_percentage, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(tax_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(tax_percentage, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS tax_pct,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(dividend_payout, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(dividend_payout, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(dividend_payout, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(dividend_payout, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS dividend_payout_pct,
+    source_file, source_row
+  FROM profitandloss
+),
+p1 AS (
+  SELECT *,
+    CASE WHEN upper(y) = 'TTM' THEN 'ttm'
+         WHEN regexp_full_match(y, '[0-9]{4}\.5') THEN 'half'
+         WHEN regexp_full_match(y, '[0-9]{4}(\.0)?') THEN 'whole'
+         WHEN regexp_full_match(y, '[A-Za-z]{3}-[0-9]{2}') THEN 'dash'
+         WHEN regexp_full_match(y, '[A-Za-z]{3}\s+[0-9]{4}(\s+.*)?') THEN 'spaced'
+         ELSE 'other' END AS kind
+  FROM src
+),
+p2 AS (
+  SELECT *,
+    CASE kind WHEN 'half' THEN CAST(substr(y, 1, 4) AS INTEGER)
+              WHEN 'whole' THEN CAST(substr(y, 1, 4) AS INTEGER)
+              WHEN 'dash' THEN 2000 + CAST(substr(y, 5, 2) AS INTEGER)
+              WHEN 'spaced' THEN CAST(regexp_extract(y, '^[A-Za-z]{3}\s+([0-9]{4})', 1) AS INTEGER) END AS yr,
+    CASE kind WHEN 'half' THEN 9 WHEN 'whole' THEN 3 WHEN 'dash' THEN (CASE lower(substr(y, 1, 3)) WHEN 'jan' THEN 1 WHEN 'feb' THEN 2 WHEN 'mar' THEN 3 WHEN 'apr' THEN 4 WHEN 'may' THEN 5 WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'aug' THEN 8 WHEN 'sep' THEN 9 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dec' THEN 12 ELSE 3 END) WHEN 'spaced' THEN (CASE lower(substr(y, 1, 3)) WHEN 'jan' THEN 1 WHEN 'feb' THEN 2 WHEN 'mar' THEN 3 WHEN 'apr' THEN 4 WHEN 'may' THEN 5 WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'aug' THEN 8 WHEN 'sep' THEN 9 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dec' THEN 12 ELSE 3 END) END AS mo,
+    CASE WHEN kind = 'spaced' THEN trim(regexp_extract(y, '^[A-Za-z]{3}\s+[0-9]{4}(\s+.*)?$', 1)) ELSE '' END AS sfx
+  FROM p1
+),
+p3 AS (
+  SELECT *,
+    CASE kind WHEN 'ttm' THEN 'TTM'
+              WHEN 'half' THEN 'Sep ' || yr
+              WHEN 'whole' THEN 'Mar ' || yr
+              WHEN 'dash' THEN (upper(substr(y, 1, 1)) || lower(substr(y, 2, 2))) || ' ' || yr
+              WHEN 'spaced' THEN (upper(substr(y, 1, 1)) || lower(substr(y, 2, 2))) || ' ' || yr || CASE WHEN sfx <> '' THEN ' (' || sfx || ')' ELSE '' END
+              ELSE y END AS year_label,
+    CASE WHEN kind IN ('half', 'whole', 'dash', 'spaced') THEN CASE WHEN mo < 4 THEN yr ELSE yr + 1 END END AS fiscal_year,
+    CASE WHEN kind = 'ttm' THEN 999999
+         WHEN kind IN ('half', 'whole', 'dash', 'spaced') THEN yr * 100 + mo + CASE WHEN sfx <> '' THEN 1 ELSE 0 END
+         ELSE 0 END AS sort_order
+  FROM p2
+),
+kept AS (
+  SELECT * FROM p3
+  WHERE symbol IS NOT NULL AND y IS NOT NULL AND (fiscal_year IS NOT NULL OR kind = 'ttm')
+  QUALIFY row_number() OVER (PARTITION BY symbol, year_label ORDER BY source_file DESC, source_row DESC) = 1
+)
+SELECT symbol, year_label, fiscal_year, sort_order, sales, expenses, operating_profit, opm_pct, other_income, interest, depreciation, profit_before_tax, tax_pct, net_profit, eps, dividend_payout_pct, net_profit_margin_pct, expense_ratio_pct, interest_coverage
+FROM (SELECT *, CASE WHEN sales > 0 THEN (sign(100 * net_profit / sales) * floor(abs(100 * net_profit / sales) * 100.0 + 0.5 + 1e-7) / 100.0) END AS net_profit_margin_pct, CASE WHEN sales > 0 THEN (sign(100 * expenses / sales) * floor(abs(100 * expenses / sales) * 100.0 + 0.5 + 1e-7) / 100.0) END AS expense_ratio_pct, CASE WHEN interest > 0 THEN (sign(operating_profit / interest) * floor(abs(operating_profit / interest) * 100.0 + 0.5 + 1e-7) / 100.0) END AS interest_coverage FROM kept) t), bs AS (WITH src AS (
+  SELECT upper((CASE WHEN regexp_replace(company_id, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(company_id, '^\s+|\s+$', '', 'g') END)) AS symbol, (CASE WHEN regexp_replace(year, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(year, '^\s+|\s+$', '', 'g') END) AS y,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(equity_capital, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(equity_capital, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(equity_capital, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(equity_capital, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS equity_capital,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(reserves, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(reserves, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(reserves, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(reserves, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS reserves,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(borrowings, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(borrowings, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(borrowings, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(borrowings, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS borrowings,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(other_liabilities, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(other_liabilities, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(other_liabilities, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(other_liabilities, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS other_liabilities,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(total_liabilities, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(total_liabilities, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(total_liabilities, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(total_liabilities, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS total_liabilities,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(fixed_assets, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(fixed_assets, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(fixed_assets, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(fixed_assets, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS fixed_assets,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(cwip, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(cwip, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(cwip, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(cwip, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS cwip,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(investments, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(investments, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(investments, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(investments, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS investments,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(other_asset, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(other_asset, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(other_asset, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(other_asset, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS other_asset,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(total_assets, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(total_assets, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(total_assets, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(total_assets, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS total_assets,
+    source_file, source_row
+  FROM balancesheet
+),
+p1 AS (
+  SELECT *,
+    CASE WHEN upper(y) = 'TTM' THEN 'ttm'
+         WHEN regexp_full_match(y, '[0-9]{4}\.5') THEN 'half'
+         WHEN regexp_full_match(y, '[0-9]{4}(\.0)?') THEN 'whole'
+         WHEN regexp_full_match(y, '[A-Za-z]{3}-[0-9]{2}') THEN 'dash'
+         WHEN regexp_full_match(y, '[A-Za-z]{3}\s+[0-9]{4}(\s+.*)?') THEN 'spaced'
+         ELSE 'other' END AS kind
+  FROM src
+),
+p2 AS (
+  SELECT *,
+    CASE kind WHEN 'half' THEN CAST(substr(y, 1, 4) AS INTEGER)
+              WHEN 'whole' THEN CAST(substr(y, 1, 4) AS INTEGER)
+              WHEN 'dash' THEN 2000 + CAST(substr(y, 5, 2) AS INTEGER)
+              WHEN 'spaced' THEN CAST(regexp_extract(y, '^[A-Za-z]{3}\s+([0-9]{4})', 1) AS INTEGER) END AS yr,
+    CASE kind WHEN 'half' THEN 9 WHEN 'whole' THEN 3 WHEN 'dash' THEN (CASE lower(substr(y, 1, 3)) WHEN 'jan' THEN 1 WHEN 'feb' THEN 2 WHEN 'mar' THEN 3 WHEN 'apr' THEN 4 WHEN 'may' THEN 5 WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'aug' THEN 8 WHEN 'sep' THEN 9 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dec' THEN 12 ELSE 3 END) WHEN 'spaced' THEN (CASE lower(substr(y, 1, 3)) WHEN 'jan' THEN 1 WHEN 'feb' THEN 2 WHEN 'mar' THEN 3 WHEN 'apr' THEN 4 WHEN 'may' THEN 5 WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'aug' THEN 8 WHEN 'sep' THEN 9 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dec' THEN 12 ELSE 3 END) END AS mo,
+    CASE WHEN kind = 'spaced' THEN trim(regexp_extract(y, '^[A-Za-z]{3}\s+[0-9]{4}(\s+.*)?$', 1)) ELSE '' END AS sfx
+  FROM p1
+),
+p3 AS (
+  SELECT *,
+    CASE kind WHEN 'ttm' THEN 'TTM'
+              WHEN 'half' THEN 'Sep ' || yr
+              WHEN 'whole' THEN 'Mar ' || yr
+              WHEN 'dash' THEN (upper(substr(y, 1, 1)) || lower(substr(y, 2, 2))) || ' ' || yr
+              WHEN 'spaced' THEN (upper(substr(y, 1, 1)) || lower(substr(y, 2, 2))) || ' ' || yr || CASE WHEN sfx <> '' THEN ' (' || sfx || ')' ELSE '' END
+              ELSE y END AS year_label,
+    CASE WHEN kind IN ('half', 'whole', 'dash', 'spaced') THEN CASE WHEN mo < 4 THEN yr ELSE yr + 1 END END AS fiscal_year,
+    CASE WHEN kind = 'ttm' THEN 999999
+         WHEN kind IN ('half', 'whole', 'dash', 'spaced') THEN yr * 100 + mo + CASE WHEN sfx <> '' THEN 1 ELSE 0 END
+         ELSE 0 END AS sort_order
+  FROM p2
+),
+kept AS (
+  SELECT * FROM p3
+  WHERE symbol IS NOT NULL AND y IS NOT NULL AND (fiscal_year IS NOT NULL OR kind = 'ttm')
+  QUALIFY row_number() OVER (PARTITION BY symbol, year_label ORDER BY source_file DESC, source_row DESC) = 1
+)
+SELECT symbol, year_label, fiscal_year, sort_order, equity_capital, reserves, borrowings, other_liabilities, total_liabilities, fixed_assets, cwip, investments, other_asset, total_assets, debt_to_equity, equity_ratio
+FROM (SELECT *, CASE WHEN (coalesce(equity_capital, 0) + coalesce(reserves, 0)) > 0 THEN (sign(borrowings / (coalesce(equity_capital, 0) + coalesce(reserves, 0))) * floor(abs(borrowings / (coalesce(equity_capital, 0) + coalesce(reserves, 0))) * 10000.0 + 0.5 + 1e-7) / 10000.0) END AS debt_to_equity, CASE WHEN total_assets > 0 THEN (sign((coalesce(equity_capital, 0) + coalesce(reserves, 0)) / total_assets) * floor(abs((coalesce(equity_capital, 0) + coalesce(reserves, 0)) / total_assets) * 10000.0 + 0.5 + 1e-7) / 10000.0) END AS equity_ratio FROM kept) t), cf AS (WITH src AS (
+  SELECT upper((CASE WHEN regexp_replace(company_id, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(company_id, '^\s+|\s+$', '', 'g') END)) AS symbol, (CASE WHEN regexp_replace(year, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(year, '^\s+|\s+$', '', 'g') END) AS y,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(operating_activity, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(operating_activity, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(operating_activity, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(operating_activity, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS operating_activity,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(investing_activity, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(investing_activity, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(investing_activity, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(investing_activity, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS investing_activity,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(financing_activity, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(financing_activity, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(financing_activity, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(financing_activity, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS financing_activity,
+    (CASE WHEN regexp_full_match((CASE WHEN regexp_replace(net_cash_flow, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(net_cash_flow, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(net_cash_flow, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(net_cash_flow, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END) AS net_cash_flow,
+    source_file, source_row
+  FROM cashflow
+),
+p1 AS (
+  SELECT *,
+    CASE WHEN upper(y) = 'TTM' THEN 'ttm'
+         WHEN regexp_full_match(y, '[0-9]{4}\.5') THEN 'half'
+         WHEN regexp_full_match(y, '[0-9]{4}(\.0)?') THEN 'whole'
+         WHEN regexp_full_match(y, '[A-Za-z]{3}-[0-9]{2}') THEN 'dash'
+         WHEN regexp_full_match(y, '[A-Za-z]{3}\s+[0-9]{4}(\s+.*)?') THEN 'spaced'
+         ELSE 'other' END AS kind
+  FROM src
+),
+p2 AS (
+  SELECT *,
+    CASE kind WHEN 'half' THEN CAST(substr(y, 1, 4) AS INTEGER)
+              WHEN 'whole' THEN CAST(substr(y, 1, 4) AS INTEGER)
+              WHEN 'dash' THEN 2000 + CAST(substr(y, 5, 2) AS INTEGER)
+              WHEN 'spaced' THEN CAST(regexp_extract(y, '^[A-Za-z]{3}\s+([0-9]{4})', 1) AS INTEGER) END AS yr,
+    CASE kind WHEN 'half' THEN 9 WHEN 'whole' THEN 3 WHEN 'dash' THEN (CASE lower(substr(y, 1, 3)) WHEN 'jan' THEN 1 WHEN 'feb' THEN 2 WHEN 'mar' THEN 3 WHEN 'apr' THEN 4 WHEN 'may' THEN 5 WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'aug' THEN 8 WHEN 'sep' THEN 9 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dec' THEN 12 ELSE 3 END) WHEN 'spaced' THEN (CASE lower(substr(y, 1, 3)) WHEN 'jan' THEN 1 WHEN 'feb' THEN 2 WHEN 'mar' THEN 3 WHEN 'apr' THEN 4 WHEN 'may' THEN 5 WHEN 'jun' THEN 6 WHEN 'jul' THEN 7 WHEN 'aug' THEN 8 WHEN 'sep' THEN 9 WHEN 'oct' THEN 10 WHEN 'nov' THEN 11 WHEN 'dec' THEN 12 ELSE 3 END) END AS mo,
+    CASE WHEN kind = 'spaced' THEN trim(regexp_extract(y, '^[A-Za-z]{3}\s+[0-9]{4}(\s+.*)?$', 1)) ELSE '' END AS sfx
+  FROM p1
+),
+p3 AS (
+  SELECT *,
+    CASE kind WHEN 'ttm' THEN 'TTM'
+              WHEN 'half' THEN 'Sep ' || yr
+              WHEN 'whole' THEN 'Mar ' || yr
+              WHEN 'dash' THEN (upper(substr(y, 1, 1)) || lower(substr(y, 2, 2))) || ' ' || yr
+              WHEN 'spaced' THEN (upper(substr(y, 1, 1)) || lower(substr(y, 2, 2))) || ' ' || yr || CASE WHEN sfx <> '' THEN ' (' || sfx || ')' ELSE '' END
+              ELSE y END AS year_label,
+    CASE WHEN kind IN ('half', 'whole', 'dash', 'spaced') THEN CASE WHEN mo < 4 THEN yr ELSE yr + 1 END END AS fiscal_year,
+    CASE WHEN kind = 'ttm' THEN 999999
+         WHEN kind IN ('half', 'whole', 'dash', 'spaced') THEN yr * 100 + mo + CASE WHEN sfx <> '' THEN 1 ELSE 0 END
+         ELSE 0 END AS sort_order
+  FROM p2
+),
+kept AS (
+  SELECT * FROM p3
+  WHERE symbol IS NOT NULL AND y IS NOT NULL AND (fiscal_year IS NOT NULL OR kind = 'ttm')
+  QUALIFY row_number() OVER (PARTITION BY symbol, year_label ORDER BY source_file DESC, source_row DESC) = 1
+)
+SELECT symbol, year_label, fiscal_year, sort_order, operating_activity, investing_activity, financing_activity, net_cash_flow, free_cash_flow
+FROM (SELECT *, coalesce(operating_activity, 0) + coalesce(investing_activity, 0) AS free_cash_flow FROM kept) t), co AS (WITH c AS (
+  SELECT upper((CASE WHEN regexp_replace(symbol, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(symbol, '^\s+|\s+$', '', 'g') END)) AS symbol, (CASE WHEN regexp_replace(company_name, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(company_name, '^\s+|\s+$', '', 'g') END) AS company_name,
+    (CASE WHEN regexp_replace(company_logo, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(company_logo, '^\s+|\s+$', '', 'g') END) AS company_logo, (CASE WHEN regexp_replace(website, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(website, '^\s+|\s+$', '', 'g') END) AS website, (CASE WHEN regexp_replace(nse_profile, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(nse_profile, '^\s+|\s+$', '', 'g') END) AS nse_profile, (CASE WHEN regexp_replace(bse_profile, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(bse_profile, '^\s+|\s+$', '', 'g') END) AS bse_profile, (CASE WHEN regexp_replace(chart_link, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(chart_link, '^\s+|\s+$', '', 'g') END) AS chart_link, (CASE WHEN regexp_replace(about_company, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(about_company, '^\s+|\s+$', '', 'g') END) AS about_company,
+    (sign((CASE WHEN regexp_full_match((CASE WHEN regexp_replace(face_value, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(face_value, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(face_value, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(face_value, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END)) * floor(abs((CASE WHEN regexp_full_match((CASE WHEN regexp_replace(face_value, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(face_value, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(face_value, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(face_value, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END)) * 100.0 + 0.5 + 1e-7) / 100.0) AS face_value, (sign((CASE WHEN regexp_full_match((CASE WHEN regexp_replace(book_value, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(book_value, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(book_value, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(book_value, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END)) * floor(abs((CASE WHEN regexp_full_match((CASE WHEN regexp_replace(book_value, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(book_value, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(book_value, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(book_value, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END)) * 100.0 + 0.5 + 1e-7) / 100.0) AS book_value, (sign((CASE WHEN regexp_full_match((CASE WHEN regexp_replace(roce_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(roce_percentage, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(roce_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(roce_percentage, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END)) * floor(abs((CASE WHEN regexp_full_match((CASE WHEN regexp_replace(roce_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(roce_percentage, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(roce_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(roce_percentage, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END)) * 100.0 + 0.5 + 1e-7) / 100.0) AS roce_percentage, (sign((CASE WHEN regexp_full_match((CASE WHEN regexp_replace(roe_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(roe_percentage, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(roe_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(roe_percentage, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END)) * floor(abs((CASE WHEN regexp_full_match((CASE WHEN regexp_replace(roe_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(roe_percentage, '^\s+|\s+$', '', 'g') END), '-?[0-9]+(\.[0-9]+)?') THEN CAST((CASE WHEN regexp_replace(roe_percentage, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(roe_percentage, '^\s+|\s+$', '', 'g') END) AS DOUBLE) END)) * 100.0 + 0.5 + 1e-7) / 100.0) AS roe_percentage,
+    source_file, source_row
+  FROM companies
+), last AS (
+  SELECT * FROM c WHERE symbol IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY source_file DESC, source_row DESC) = 1
+), m AS (
+  SELECT upper((CASE WHEN regexp_replace(symbol, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(symbol, '^\s+|\s+$', '', 'g') END)) AS symbol, min((CASE WHEN regexp_replace(sector, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(sector, '^\s+|\s+$', '', 'g') END)) AS sector
+  FROM sector_map WHERE upper((CASE WHEN regexp_replace(symbol, '^\s+|\s+$', '', 'g') IN ('NULL','Null','null','nan','') THEN NULL ELSE regexp_replace(symbol, '^\s+|\s+$', '', 'g') END)) IS NOT NULL GROUP BY 1
+)
+SELECT last.symbol, company_name, coalesce(m.sector, 'Other') AS sector, company_logo, website, nse_profile,
+  bse_profile, chart_link, about_company, face_value, book_value, roce_percentage, roe_percentage
+FROM last LEFT JOIN m ON last.symbol = m.symbol),
+lp AS (SELECT symbol, arg_max(sales, (fiscal_year, sort_order, year_label)) FILTER (WHERE sales IS NOT NULL) AS sales, arg_max(net_profit, (fiscal_year, sort_order, year_label)) FILTER (WHERE net_profit IS NOT NULL) AS net_profit, arg_max(opm_pct, (fiscal_year, sort_order, year_label)) FILTER (WHERE opm_pct IS NOT NULL) AS opm_pct, arg_max(net_profit_margin_pct, (fiscal_year, sort_order, year_label)) FILTER (WHERE net_profit_margin_pct IS NOT NULL) AS net_profit_margin_pct, arg_max(interest_coverage, (fiscal_year, sort_order, year_label)) FILTER (WHERE interest_coverage IS NOT NULL) AS interest_coverage
+       FROM pl WHERE fiscal_year IS NOT NULL GROUP BY symbol),
+lb AS (SELECT symbol, arg_max(debt_to_equity, (fiscal_year, sort_order, year_label)) FILTER (WHERE debt_to_equity IS NOT NULL) AS debt_to_equity, arg_max(equity_ratio, (fiscal_year, sort_order, year_label)) FILTER (WHERE equity_ratio IS NOT NULL) AS equity_ratio
+       FROM bs WHERE fiscal_year IS NOT NULL GROUP BY symbol),
+lc AS (SELECT symbol, arg_max(operating_activity, (fiscal_year, sort_order, year_label)) FILTER (WHERE operating_activity IS NOT NULL) AS operating_activity, arg_max(free_cash_flow, (fiscal_year, sort_order, year_label)) FILTER (WHERE free_cash_flow IS NOT NULL) AS free_cash_flow
+       FROM cf WHERE fiscal_year IS NOT NULL GROUP BY symbol),
+lat AS (SELECT co.symbol, co.sector, co.roe_percentage, co.roce_percentage, lp.* EXCLUDE (symbol), lb.* EXCLUDE (symbol), lc.* EXCLUDE (symbol)
+        FROM co LEFT JOIN lp USING (symbol) LEFT JOIN lb USING (symbol) LEFT JOIN lc USING (symbol))
+SELECT 'sales' AS metric_a, 'sales' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE sales IS NOT NULL AND sales IS NOT NULL) >= 2 AND stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND sales IS NOT NULL) > 0 AND stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND sales IS NOT NULL) > 0
+         THEN covar_samp(sales, sales) FILTER (WHERE sales IS NOT NULL AND sales IS NOT NULL) / (stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND sales IS NOT NULL) * stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND sales IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'sales' AS metric_a, 'net_profit' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE sales IS NOT NULL AND net_profit IS NOT NULL) >= 2 AND stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND net_profit IS NOT NULL) > 0 AND stddev_samp(net_profit) FILTER (WHERE sales IS NOT NULL AND net_profit IS NOT NULL) > 0
+         THEN covar_samp(sales, net_profit) FILTER (WHERE sales IS NOT NULL AND net_profit IS NOT NULL) / (stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND net_profit IS NOT NULL) * stddev_samp(net_profit) FILTER (WHERE sales IS NOT NULL AND net_profit IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'sales' AS metric_a, 'opm_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE sales IS NOT NULL AND opm_pct IS NOT NULL) >= 2 AND stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND opm_pct IS NOT NULL) > 0 AND stddev_samp(opm_pct) FILTER (WHERE sales IS NOT NULL AND opm_pct IS NOT NULL) > 0
+         THEN covar_samp(sales, opm_pct) FILTER (WHERE sales IS NOT NULL AND opm_pct IS NOT NULL) / (stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND opm_pct IS NOT NULL) * stddev_samp(opm_pct) FILTER (WHERE sales IS NOT NULL AND opm_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'sales' AS metric_a, 'net_profit_margin_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE sales IS NOT NULL AND net_profit_margin_pct IS NOT NULL) >= 2 AND stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE sales IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0
+         THEN covar_samp(sales, net_profit_margin_pct) FILTER (WHERE sales IS NOT NULL AND net_profit_margin_pct IS NOT NULL) / (stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND net_profit_margin_pct IS NOT NULL) * stddev_samp(net_profit_margin_pct) FILTER (WHERE sales IS NOT NULL AND net_profit_margin_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'sales' AS metric_a, 'interest_coverage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE sales IS NOT NULL AND interest_coverage IS NOT NULL) >= 2 AND stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND interest_coverage IS NOT NULL) > 0 AND stddev_samp(interest_coverage) FILTER (WHERE sales IS NOT NULL AND interest_coverage IS NOT NULL) > 0
+         THEN covar_samp(sales, interest_coverage) FILTER (WHERE sales IS NOT NULL AND interest_coverage IS NOT NULL) / (stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND interest_coverage IS NOT NULL) * stddev_samp(interest_coverage) FILTER (WHERE sales IS NOT NULL AND interest_coverage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'sales' AS metric_a, 'debt_to_equity' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE sales IS NOT NULL AND debt_to_equity IS NOT NULL) >= 2 AND stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND debt_to_equity IS NOT NULL) > 0 AND stddev_samp(debt_to_equity) FILTER (WHERE sales IS NOT NULL AND debt_to_equity IS NOT NULL) > 0
+         THEN covar_samp(sales, debt_to_equity) FILTER (WHERE sales IS NOT NULL AND debt_to_equity IS NOT NULL) / (stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND debt_to_equity IS NOT NULL) * stddev_samp(debt_to_equity) FILTER (WHERE sales IS NOT NULL AND debt_to_equity IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'sales' AS metric_a, 'equity_ratio' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE sales IS NOT NULL AND equity_ratio IS NOT NULL) >= 2 AND stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND equity_ratio IS NOT NULL) > 0 AND stddev_samp(equity_ratio) FILTER (WHERE sales IS NOT NULL AND equity_ratio IS NOT NULL) > 0
+         THEN covar_samp(sales, equity_ratio) FILTER (WHERE sales IS NOT NULL AND equity_ratio IS NOT NULL) / (stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND equity_ratio IS NOT NULL) * stddev_samp(equity_ratio) FILTER (WHERE sales IS NOT NULL AND equity_ratio IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'sales' AS metric_a, 'roe_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE sales IS NOT NULL AND roe_percentage IS NOT NULL) >= 2 AND stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND roe_percentage IS NOT NULL) > 0 AND stddev_samp(roe_percentage) FILTER (WHERE sales IS NOT NULL AND roe_percentage IS NOT NULL) > 0
+         THEN covar_samp(sales, roe_percentage) FILTER (WHERE sales IS NOT NULL AND roe_percentage IS NOT NULL) / (stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND roe_percentage IS NOT NULL) * stddev_samp(roe_percentage) FILTER (WHERE sales IS NOT NULL AND roe_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'sales' AS metric_a, 'roce_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE sales IS NOT NULL AND roce_percentage IS NOT NULL) >= 2 AND stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND roce_percentage IS NOT NULL) > 0 AND stddev_samp(roce_percentage) FILTER (WHERE sales IS NOT NULL AND roce_percentage IS NOT NULL) > 0
+         THEN covar_samp(sales, roce_percentage) FILTER (WHERE sales IS NOT NULL AND roce_percentage IS NOT NULL) / (stddev_samp(sales) FILTER (WHERE sales IS NOT NULL AND roce_percentage IS NOT NULL) * stddev_samp(roce_percentage) FILTER (WHERE sales IS NOT NULL AND roce_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit' AS metric_a, 'sales' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit IS NOT NULL AND sales IS NOT NULL) >= 2 AND stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND sales IS NOT NULL) > 0 AND stddev_samp(sales) FILTER (WHERE net_profit IS NOT NULL AND sales IS NOT NULL) > 0
+         THEN covar_samp(net_profit, sales) FILTER (WHERE net_profit IS NOT NULL AND sales IS NOT NULL) / (stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND sales IS NOT NULL) * stddev_samp(sales) FILTER (WHERE net_profit IS NOT NULL AND sales IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit' AS metric_a, 'net_profit' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit IS NOT NULL AND net_profit IS NOT NULL) >= 2 AND stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND net_profit IS NOT NULL) > 0 AND stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND net_profit IS NOT NULL) > 0
+         THEN covar_samp(net_profit, net_profit) FILTER (WHERE net_profit IS NOT NULL AND net_profit IS NOT NULL) / (stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND net_profit IS NOT NULL) * stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND net_profit IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit' AS metric_a, 'opm_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit IS NOT NULL AND opm_pct IS NOT NULL) >= 2 AND stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND opm_pct IS NOT NULL) > 0 AND stddev_samp(opm_pct) FILTER (WHERE net_profit IS NOT NULL AND opm_pct IS NOT NULL) > 0
+         THEN covar_samp(net_profit, opm_pct) FILTER (WHERE net_profit IS NOT NULL AND opm_pct IS NOT NULL) / (stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND opm_pct IS NOT NULL) * stddev_samp(opm_pct) FILTER (WHERE net_profit IS NOT NULL AND opm_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit' AS metric_a, 'net_profit_margin_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit IS NOT NULL AND net_profit_margin_pct IS NOT NULL) >= 2 AND stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0
+         THEN covar_samp(net_profit, net_profit_margin_pct) FILTER (WHERE net_profit IS NOT NULL AND net_profit_margin_pct IS NOT NULL) / (stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND net_profit_margin_pct IS NOT NULL) * stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit IS NOT NULL AND net_profit_margin_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit' AS metric_a, 'interest_coverage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit IS NOT NULL AND interest_coverage IS NOT NULL) >= 2 AND stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND interest_coverage IS NOT NULL) > 0 AND stddev_samp(interest_coverage) FILTER (WHERE net_profit IS NOT NULL AND interest_coverage IS NOT NULL) > 0
+         THEN covar_samp(net_profit, interest_coverage) FILTER (WHERE net_profit IS NOT NULL AND interest_coverage IS NOT NULL) / (stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND interest_coverage IS NOT NULL) * stddev_samp(interest_coverage) FILTER (WHERE net_profit IS NOT NULL AND interest_coverage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit' AS metric_a, 'debt_to_equity' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit IS NOT NULL AND debt_to_equity IS NOT NULL) >= 2 AND stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND debt_to_equity IS NOT NULL) > 0 AND stddev_samp(debt_to_equity) FILTER (WHERE net_profit IS NOT NULL AND debt_to_equity IS NOT NULL) > 0
+         THEN covar_samp(net_profit, debt_to_equity) FILTER (WHERE net_profit IS NOT NULL AND debt_to_equity IS NOT NULL) / (stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND debt_to_equity IS NOT NULL) * stddev_samp(debt_to_equity) FILTER (WHERE net_profit IS NOT NULL AND debt_to_equity IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit' AS metric_a, 'equity_ratio' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit IS NOT NULL AND equity_ratio IS NOT NULL) >= 2 AND stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND equity_ratio IS NOT NULL) > 0 AND stddev_samp(equity_ratio) FILTER (WHERE net_profit IS NOT NULL AND equity_ratio IS NOT NULL) > 0
+         THEN covar_samp(net_profit, equity_ratio) FILTER (WHERE net_profit IS NOT NULL AND equity_ratio IS NOT NULL) / (stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND equity_ratio IS NOT NULL) * stddev_samp(equity_ratio) FILTER (WHERE net_profit IS NOT NULL AND equity_ratio IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit' AS metric_a, 'roe_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit IS NOT NULL AND roe_percentage IS NOT NULL) >= 2 AND stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND roe_percentage IS NOT NULL) > 0 AND stddev_samp(roe_percentage) FILTER (WHERE net_profit IS NOT NULL AND roe_percentage IS NOT NULL) > 0
+         THEN covar_samp(net_profit, roe_percentage) FILTER (WHERE net_profit IS NOT NULL AND roe_percentage IS NOT NULL) / (stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND roe_percentage IS NOT NULL) * stddev_samp(roe_percentage) FILTER (WHERE net_profit IS NOT NULL AND roe_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit' AS metric_a, 'roce_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit IS NOT NULL AND roce_percentage IS NOT NULL) >= 2 AND stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND roce_percentage IS NOT NULL) > 0 AND stddev_samp(roce_percentage) FILTER (WHERE net_profit IS NOT NULL AND roce_percentage IS NOT NULL) > 0
+         THEN covar_samp(net_profit, roce_percentage) FILTER (WHERE net_profit IS NOT NULL AND roce_percentage IS NOT NULL) / (stddev_samp(net_profit) FILTER (WHERE net_profit IS NOT NULL AND roce_percentage IS NOT NULL) * stddev_samp(roce_percentage) FILTER (WHERE net_profit IS NOT NULL AND roce_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'opm_pct' AS metric_a, 'sales' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE opm_pct IS NOT NULL AND sales IS NOT NULL) >= 2 AND stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND sales IS NOT NULL) > 0 AND stddev_samp(sales) FILTER (WHERE opm_pct IS NOT NULL AND sales IS NOT NULL) > 0
+         THEN covar_samp(opm_pct, sales) FILTER (WHERE opm_pct IS NOT NULL AND sales IS NOT NULL) / (stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND sales IS NOT NULL) * stddev_samp(sales) FILTER (WHERE opm_pct IS NOT NULL AND sales IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'opm_pct' AS metric_a, 'net_profit' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE opm_pct IS NOT NULL AND net_profit IS NOT NULL) >= 2 AND stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND net_profit IS NOT NULL) > 0 AND stddev_samp(net_profit) FILTER (WHERE opm_pct IS NOT NULL AND net_profit IS NOT NULL) > 0
+         THEN covar_samp(opm_pct, net_profit) FILTER (WHERE opm_pct IS NOT NULL AND net_profit IS NOT NULL) / (stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND net_profit IS NOT NULL) * stddev_samp(net_profit) FILTER (WHERE opm_pct IS NOT NULL AND net_profit IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'opm_pct' AS metric_a, 'opm_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE opm_pct IS NOT NULL AND opm_pct IS NOT NULL) >= 2 AND stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND opm_pct IS NOT NULL) > 0 AND stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND opm_pct IS NOT NULL) > 0
+         THEN covar_samp(opm_pct, opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND opm_pct IS NOT NULL) / (stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND opm_pct IS NOT NULL) * stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND opm_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'opm_pct' AS metric_a, 'net_profit_margin_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE opm_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL) >= 2 AND stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE opm_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0
+         THEN covar_samp(opm_pct, net_profit_margin_pct) FILTER (WHERE opm_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL) / (stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL) * stddev_samp(net_profit_margin_pct) FILTER (WHERE opm_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'opm_pct' AS metric_a, 'interest_coverage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE opm_pct IS NOT NULL AND interest_coverage IS NOT NULL) >= 2 AND stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND interest_coverage IS NOT NULL) > 0 AND stddev_samp(interest_coverage) FILTER (WHERE opm_pct IS NOT NULL AND interest_coverage IS NOT NULL) > 0
+         THEN covar_samp(opm_pct, interest_coverage) FILTER (WHERE opm_pct IS NOT NULL AND interest_coverage IS NOT NULL) / (stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND interest_coverage IS NOT NULL) * stddev_samp(interest_coverage) FILTER (WHERE opm_pct IS NOT NULL AND interest_coverage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'opm_pct' AS metric_a, 'debt_to_equity' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE opm_pct IS NOT NULL AND debt_to_equity IS NOT NULL) >= 2 AND stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND debt_to_equity IS NOT NULL) > 0 AND stddev_samp(debt_to_equity) FILTER (WHERE opm_pct IS NOT NULL AND debt_to_equity IS NOT NULL) > 0
+         THEN covar_samp(opm_pct, debt_to_equity) FILTER (WHERE opm_pct IS NOT NULL AND debt_to_equity IS NOT NULL) / (stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND debt_to_equity IS NOT NULL) * stddev_samp(debt_to_equity) FILTER (WHERE opm_pct IS NOT NULL AND debt_to_equity IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'opm_pct' AS metric_a, 'equity_ratio' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE opm_pct IS NOT NULL AND equity_ratio IS NOT NULL) >= 2 AND stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND equity_ratio IS NOT NULL) > 0 AND stddev_samp(equity_ratio) FILTER (WHERE opm_pct IS NOT NULL AND equity_ratio IS NOT NULL) > 0
+         THEN covar_samp(opm_pct, equity_ratio) FILTER (WHERE opm_pct IS NOT NULL AND equity_ratio IS NOT NULL) / (stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND equity_ratio IS NOT NULL) * stddev_samp(equity_ratio) FILTER (WHERE opm_pct IS NOT NULL AND equity_ratio IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'opm_pct' AS metric_a, 'roe_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE opm_pct IS NOT NULL AND roe_percentage IS NOT NULL) >= 2 AND stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND roe_percentage IS NOT NULL) > 0 AND stddev_samp(roe_percentage) FILTER (WHERE opm_pct IS NOT NULL AND roe_percentage IS NOT NULL) > 0
+         THEN covar_samp(opm_pct, roe_percentage) FILTER (WHERE opm_pct IS NOT NULL AND roe_percentage IS NOT NULL) / (stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND roe_percentage IS NOT NULL) * stddev_samp(roe_percentage) FILTER (WHERE opm_pct IS NOT NULL AND roe_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'opm_pct' AS metric_a, 'roce_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE opm_pct IS NOT NULL AND roce_percentage IS NOT NULL) >= 2 AND stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND roce_percentage IS NOT NULL) > 0 AND stddev_samp(roce_percentage) FILTER (WHERE opm_pct IS NOT NULL AND roce_percentage IS NOT NULL) > 0
+         THEN covar_samp(opm_pct, roce_percentage) FILTER (WHERE opm_pct IS NOT NULL AND roce_percentage IS NOT NULL) / (stddev_samp(opm_pct) FILTER (WHERE opm_pct IS NOT NULL AND roce_percentage IS NOT NULL) * stddev_samp(roce_percentage) FILTER (WHERE opm_pct IS NOT NULL AND roce_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit_margin_pct' AS metric_a, 'sales' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND sales IS NOT NULL) >= 2 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND sales IS NOT NULL) > 0 AND stddev_samp(sales) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND sales IS NOT NULL) > 0
+         THEN covar_samp(net_profit_margin_pct, sales) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND sales IS NOT NULL) / (stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND sales IS NOT NULL) * stddev_samp(sales) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND sales IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit_margin_pct' AS metric_a, 'net_profit' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit IS NOT NULL) >= 2 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit IS NOT NULL) > 0 AND stddev_samp(net_profit) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit IS NOT NULL) > 0
+         THEN covar_samp(net_profit_margin_pct, net_profit) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit IS NOT NULL) / (stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit IS NOT NULL) * stddev_samp(net_profit) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit_margin_pct' AS metric_a, 'opm_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND opm_pct IS NOT NULL) >= 2 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND opm_pct IS NOT NULL) > 0 AND stddev_samp(opm_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND opm_pct IS NOT NULL) > 0
+         THEN covar_samp(net_profit_margin_pct, opm_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND opm_pct IS NOT NULL) / (stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND opm_pct IS NOT NULL) * stddev_samp(opm_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND opm_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit_margin_pct' AS metric_a, 'net_profit_margin_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL) >= 2 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0
+         THEN covar_samp(net_profit_margin_pct, net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL) / (stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL) * stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND net_profit_margin_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit_margin_pct' AS metric_a, 'interest_coverage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND interest_coverage IS NOT NULL) >= 2 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND interest_coverage IS NOT NULL) > 0 AND stddev_samp(interest_coverage) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND interest_coverage IS NOT NULL) > 0
+         THEN covar_samp(net_profit_margin_pct, interest_coverage) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND interest_coverage IS NOT NULL) / (stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND interest_coverage IS NOT NULL) * stddev_samp(interest_coverage) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND interest_coverage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit_margin_pct' AS metric_a, 'debt_to_equity' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND debt_to_equity IS NOT NULL) >= 2 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND debt_to_equity IS NOT NULL) > 0 AND stddev_samp(debt_to_equity) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND debt_to_equity IS NOT NULL) > 0
+         THEN covar_samp(net_profit_margin_pct, debt_to_equity) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND debt_to_equity IS NOT NULL) / (stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND debt_to_equity IS NOT NULL) * stddev_samp(debt_to_equity) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND debt_to_equity IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit_margin_pct' AS metric_a, 'equity_ratio' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND equity_ratio IS NOT NULL) >= 2 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND equity_ratio IS NOT NULL) > 0 AND stddev_samp(equity_ratio) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND equity_ratio IS NOT NULL) > 0
+         THEN covar_samp(net_profit_margin_pct, equity_ratio) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND equity_ratio IS NOT NULL) / (stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND equity_ratio IS NOT NULL) * stddev_samp(equity_ratio) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND equity_ratio IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit_margin_pct' AS metric_a, 'roe_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roe_percentage IS NOT NULL) >= 2 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roe_percentage IS NOT NULL) > 0 AND stddev_samp(roe_percentage) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roe_percentage IS NOT NULL) > 0
+         THEN covar_samp(net_profit_margin_pct, roe_percentage) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roe_percentage IS NOT NULL) / (stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roe_percentage IS NOT NULL) * stddev_samp(roe_percentage) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roe_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'net_profit_margin_pct' AS metric_a, 'roce_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roce_percentage IS NOT NULL) >= 2 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roce_percentage IS NOT NULL) > 0 AND stddev_samp(roce_percentage) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roce_percentage IS NOT NULL) > 0
+         THEN covar_samp(net_profit_margin_pct, roce_percentage) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roce_percentage IS NOT NULL) / (stddev_samp(net_profit_margin_pct) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roce_percentage IS NOT NULL) * stddev_samp(roce_percentage) FILTER (WHERE net_profit_margin_pct IS NOT NULL AND roce_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'interest_coverage' AS metric_a, 'sales' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE interest_coverage IS NOT NULL AND sales IS NOT NULL) >= 2 AND stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND sales IS NOT NULL) > 0 AND stddev_samp(sales) FILTER (WHERE interest_coverage IS NOT NULL AND sales IS NOT NULL) > 0
+         THEN covar_samp(interest_coverage, sales) FILTER (WHERE interest_coverage IS NOT NULL AND sales IS NOT NULL) / (stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND sales IS NOT NULL) * stddev_samp(sales) FILTER (WHERE interest_coverage IS NOT NULL AND sales IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'interest_coverage' AS metric_a, 'net_profit' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit IS NOT NULL) >= 2 AND stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit IS NOT NULL) > 0 AND stddev_samp(net_profit) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit IS NOT NULL) > 0
+         THEN covar_samp(interest_coverage, net_profit) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit IS NOT NULL) / (stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit IS NOT NULL) * stddev_samp(net_profit) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'interest_coverage' AS metric_a, 'opm_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE interest_coverage IS NOT NULL AND opm_pct IS NOT NULL) >= 2 AND stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND opm_pct IS NOT NULL) > 0 AND stddev_samp(opm_pct) FILTER (WHERE interest_coverage IS NOT NULL AND opm_pct IS NOT NULL) > 0
+         THEN covar_samp(interest_coverage, opm_pct) FILTER (WHERE interest_coverage IS NOT NULL AND opm_pct IS NOT NULL) / (stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND opm_pct IS NOT NULL) * stddev_samp(opm_pct) FILTER (WHERE interest_coverage IS NOT NULL AND opm_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'interest_coverage' AS metric_a, 'net_profit_margin_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) >= 2 AND stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0
+         THEN covar_samp(interest_coverage, net_profit_margin_pct) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) / (stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) * stddev_samp(net_profit_margin_pct) FILTER (WHERE interest_coverage IS NOT NULL AND net_profit_margin_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'interest_coverage' AS metric_a, 'interest_coverage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE interest_coverage IS NOT NULL AND interest_coverage IS NOT NULL) >= 2 AND stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND interest_coverage IS NOT NULL) > 0 AND stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND interest_coverage IS NOT NULL) > 0
+         THEN covar_samp(interest_coverage, interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND interest_coverage IS NOT NULL) / (stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND interest_coverage IS NOT NULL) * stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND interest_coverage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'interest_coverage' AS metric_a, 'debt_to_equity' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE interest_coverage IS NOT NULL AND debt_to_equity IS NOT NULL) >= 2 AND stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND debt_to_equity IS NOT NULL) > 0 AND stddev_samp(debt_to_equity) FILTER (WHERE interest_coverage IS NOT NULL AND debt_to_equity IS NOT NULL) > 0
+         THEN covar_samp(interest_coverage, debt_to_equity) FILTER (WHERE interest_coverage IS NOT NULL AND debt_to_equity IS NOT NULL) / (stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND debt_to_equity IS NOT NULL) * stddev_samp(debt_to_equity) FILTER (WHERE interest_coverage IS NOT NULL AND debt_to_equity IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'interest_coverage' AS metric_a, 'equity_ratio' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE interest_coverage IS NOT NULL AND equity_ratio IS NOT NULL) >= 2 AND stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND equity_ratio IS NOT NULL) > 0 AND stddev_samp(equity_ratio) FILTER (WHERE interest_coverage IS NOT NULL AND equity_ratio IS NOT NULL) > 0
+         THEN covar_samp(interest_coverage, equity_ratio) FILTER (WHERE interest_coverage IS NOT NULL AND equity_ratio IS NOT NULL) / (stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND equity_ratio IS NOT NULL) * stddev_samp(equity_ratio) FILTER (WHERE interest_coverage IS NOT NULL AND equity_ratio IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'interest_coverage' AS metric_a, 'roe_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE interest_coverage IS NOT NULL AND roe_percentage IS NOT NULL) >= 2 AND stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND roe_percentage IS NOT NULL) > 0 AND stddev_samp(roe_percentage) FILTER (WHERE interest_coverage IS NOT NULL AND roe_percentage IS NOT NULL) > 0
+         THEN covar_samp(interest_coverage, roe_percentage) FILTER (WHERE interest_coverage IS NOT NULL AND roe_percentage IS NOT NULL) / (stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND roe_percentage IS NOT NULL) * stddev_samp(roe_percentage) FILTER (WHERE interest_coverage IS NOT NULL AND roe_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'interest_coverage' AS metric_a, 'roce_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE interest_coverage IS NOT NULL AND roce_percentage IS NOT NULL) >= 2 AND stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND roce_percentage IS NOT NULL) > 0 AND stddev_samp(roce_percentage) FILTER (WHERE interest_coverage IS NOT NULL AND roce_percentage IS NOT NULL) > 0
+         THEN covar_samp(interest_coverage, roce_percentage) FILTER (WHERE interest_coverage IS NOT NULL AND roce_percentage IS NOT NULL) / (stddev_samp(interest_coverage) FILTER (WHERE interest_coverage IS NOT NULL AND roce_percentage IS NOT NULL) * stddev_samp(roce_percentage) FILTER (WHERE interest_coverage IS NOT NULL AND roce_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'debt_to_equity' AS metric_a, 'sales' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE debt_to_equity IS NOT NULL AND sales IS NOT NULL) >= 2 AND stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND sales IS NOT NULL) > 0 AND stddev_samp(sales) FILTER (WHERE debt_to_equity IS NOT NULL AND sales IS NOT NULL) > 0
+         THEN covar_samp(debt_to_equity, sales) FILTER (WHERE debt_to_equity IS NOT NULL AND sales IS NOT NULL) / (stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND sales IS NOT NULL) * stddev_samp(sales) FILTER (WHERE debt_to_equity IS NOT NULL AND sales IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'debt_to_equity' AS metric_a, 'net_profit' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit IS NOT NULL) >= 2 AND stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit IS NOT NULL) > 0 AND stddev_samp(net_profit) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit IS NOT NULL) > 0
+         THEN covar_samp(debt_to_equity, net_profit) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit IS NOT NULL) / (stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit IS NOT NULL) * stddev_samp(net_profit) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'debt_to_equity' AS metric_a, 'opm_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE debt_to_equity IS NOT NULL AND opm_pct IS NOT NULL) >= 2 AND stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND opm_pct IS NOT NULL) > 0 AND stddev_samp(opm_pct) FILTER (WHERE debt_to_equity IS NOT NULL AND opm_pct IS NOT NULL) > 0
+         THEN covar_samp(debt_to_equity, opm_pct) FILTER (WHERE debt_to_equity IS NOT NULL AND opm_pct IS NOT NULL) / (stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND opm_pct IS NOT NULL) * stddev_samp(opm_pct) FILTER (WHERE debt_to_equity IS NOT NULL AND opm_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'debt_to_equity' AS metric_a, 'net_profit_margin_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit_margin_pct IS NOT NULL) >= 2 AND stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0
+         THEN covar_samp(debt_to_equity, net_profit_margin_pct) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit_margin_pct IS NOT NULL) / (stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit_margin_pct IS NOT NULL) * stddev_samp(net_profit_margin_pct) FILTER (WHERE debt_to_equity IS NOT NULL AND net_profit_margin_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'debt_to_equity' AS metric_a, 'interest_coverage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE debt_to_equity IS NOT NULL AND interest_coverage IS NOT NULL) >= 2 AND stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND interest_coverage IS NOT NULL) > 0 AND stddev_samp(interest_coverage) FILTER (WHERE debt_to_equity IS NOT NULL AND interest_coverage IS NOT NULL) > 0
+         THEN covar_samp(debt_to_equity, interest_coverage) FILTER (WHERE debt_to_equity IS NOT NULL AND interest_coverage IS NOT NULL) / (stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND interest_coverage IS NOT NULL) * stddev_samp(interest_coverage) FILTER (WHERE debt_to_equity IS NOT NULL AND interest_coverage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'debt_to_equity' AS metric_a, 'debt_to_equity' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE debt_to_equity IS NOT NULL AND debt_to_equity IS NOT NULL) >= 2 AND stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND debt_to_equity IS NOT NULL) > 0 AND stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND debt_to_equity IS NOT NULL) > 0
+         THEN covar_samp(debt_to_equity, debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND debt_to_equity IS NOT NULL) / (stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND debt_to_equity IS NOT NULL) * stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND debt_to_equity IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'debt_to_equity' AS metric_a, 'equity_ratio' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE debt_to_equity IS NOT NULL AND equity_ratio IS NOT NULL) >= 2 AND stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND equity_ratio IS NOT NULL) > 0 AND stddev_samp(equity_ratio) FILTER (WHERE debt_to_equity IS NOT NULL AND equity_ratio IS NOT NULL) > 0
+         THEN covar_samp(debt_to_equity, equity_ratio) FILTER (WHERE debt_to_equity IS NOT NULL AND equity_ratio IS NOT NULL) / (stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND equity_ratio IS NOT NULL) * stddev_samp(equity_ratio) FILTER (WHERE debt_to_equity IS NOT NULL AND equity_ratio IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'debt_to_equity' AS metric_a, 'roe_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE debt_to_equity IS NOT NULL AND roe_percentage IS NOT NULL) >= 2 AND stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND roe_percentage IS NOT NULL) > 0 AND stddev_samp(roe_percentage) FILTER (WHERE debt_to_equity IS NOT NULL AND roe_percentage IS NOT NULL) > 0
+         THEN covar_samp(debt_to_equity, roe_percentage) FILTER (WHERE debt_to_equity IS NOT NULL AND roe_percentage IS NOT NULL) / (stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND roe_percentage IS NOT NULL) * stddev_samp(roe_percentage) FILTER (WHERE debt_to_equity IS NOT NULL AND roe_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'debt_to_equity' AS metric_a, 'roce_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE debt_to_equity IS NOT NULL AND roce_percentage IS NOT NULL) >= 2 AND stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND roce_percentage IS NOT NULL) > 0 AND stddev_samp(roce_percentage) FILTER (WHERE debt_to_equity IS NOT NULL AND roce_percentage IS NOT NULL) > 0
+         THEN covar_samp(debt_to_equity, roce_percentage) FILTER (WHERE debt_to_equity IS NOT NULL AND roce_percentage IS NOT NULL) / (stddev_samp(debt_to_equity) FILTER (WHERE debt_to_equity IS NOT NULL AND roce_percentage IS NOT NULL) * stddev_samp(roce_percentage) FILTER (WHERE debt_to_equity IS NOT NULL AND roce_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'equity_ratio' AS metric_a, 'sales' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE equity_ratio IS NOT NULL AND sales IS NOT NULL) >= 2 AND stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND sales IS NOT NULL) > 0 AND stddev_samp(sales) FILTER (WHERE equity_ratio IS NOT NULL AND sales IS NOT NULL) > 0
+         THEN covar_samp(equity_ratio, sales) FILTER (WHERE equity_ratio IS NOT NULL AND sales IS NOT NULL) / (stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND sales IS NOT NULL) * stddev_samp(sales) FILTER (WHERE equity_ratio IS NOT NULL AND sales IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'equity_ratio' AS metric_a, 'net_profit' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit IS NOT NULL) >= 2 AND stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit IS NOT NULL) > 0 AND stddev_samp(net_profit) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit IS NOT NULL) > 0
+         THEN covar_samp(equity_ratio, net_profit) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit IS NOT NULL) / (stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit IS NOT NULL) * stddev_samp(net_profit) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'equity_ratio' AS metric_a, 'opm_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE equity_ratio IS NOT NULL AND opm_pct IS NOT NULL) >= 2 AND stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND opm_pct IS NOT NULL) > 0 AND stddev_samp(opm_pct) FILTER (WHERE equity_ratio IS NOT NULL AND opm_pct IS NOT NULL) > 0
+         THEN covar_samp(equity_ratio, opm_pct) FILTER (WHERE equity_ratio IS NOT NULL AND opm_pct IS NOT NULL) / (stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND opm_pct IS NOT NULL) * stddev_samp(opm_pct) FILTER (WHERE equity_ratio IS NOT NULL AND opm_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'equity_ratio' AS metric_a, 'net_profit_margin_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit_margin_pct IS NOT NULL) >= 2 AND stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0
+         THEN covar_samp(equity_ratio, net_profit_margin_pct) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit_margin_pct IS NOT NULL) / (stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit_margin_pct IS NOT NULL) * stddev_samp(net_profit_margin_pct) FILTER (WHERE equity_ratio IS NOT NULL AND net_profit_margin_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'equity_ratio' AS metric_a, 'interest_coverage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE equity_ratio IS NOT NULL AND interest_coverage IS NOT NULL) >= 2 AND stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND interest_coverage IS NOT NULL) > 0 AND stddev_samp(interest_coverage) FILTER (WHERE equity_ratio IS NOT NULL AND interest_coverage IS NOT NULL) > 0
+         THEN covar_samp(equity_ratio, interest_coverage) FILTER (WHERE equity_ratio IS NOT NULL AND interest_coverage IS NOT NULL) / (stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND interest_coverage IS NOT NULL) * stddev_samp(interest_coverage) FILTER (WHERE equity_ratio IS NOT NULL AND interest_coverage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'equity_ratio' AS metric_a, 'debt_to_equity' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE equity_ratio IS NOT NULL AND debt_to_equity IS NOT NULL) >= 2 AND stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND debt_to_equity IS NOT NULL) > 0 AND stddev_samp(debt_to_equity) FILTER (WHERE equity_ratio IS NOT NULL AND debt_to_equity IS NOT NULL) > 0
+         THEN covar_samp(equity_ratio, debt_to_equity) FILTER (WHERE equity_ratio IS NOT NULL AND debt_to_equity IS NOT NULL) / (stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND debt_to_equity IS NOT NULL) * stddev_samp(debt_to_equity) FILTER (WHERE equity_ratio IS NOT NULL AND debt_to_equity IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'equity_ratio' AS metric_a, 'equity_ratio' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE equity_ratio IS NOT NULL AND equity_ratio IS NOT NULL) >= 2 AND stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND equity_ratio IS NOT NULL) > 0 AND stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND equity_ratio IS NOT NULL) > 0
+         THEN covar_samp(equity_ratio, equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND equity_ratio IS NOT NULL) / (stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND equity_ratio IS NOT NULL) * stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND equity_ratio IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'equity_ratio' AS metric_a, 'roe_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE equity_ratio IS NOT NULL AND roe_percentage IS NOT NULL) >= 2 AND stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND roe_percentage IS NOT NULL) > 0 AND stddev_samp(roe_percentage) FILTER (WHERE equity_ratio IS NOT NULL AND roe_percentage IS NOT NULL) > 0
+         THEN covar_samp(equity_ratio, roe_percentage) FILTER (WHERE equity_ratio IS NOT NULL AND roe_percentage IS NOT NULL) / (stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND roe_percentage IS NOT NULL) * stddev_samp(roe_percentage) FILTER (WHERE equity_ratio IS NOT NULL AND roe_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'equity_ratio' AS metric_a, 'roce_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE equity_ratio IS NOT NULL AND roce_percentage IS NOT NULL) >= 2 AND stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND roce_percentage IS NOT NULL) > 0 AND stddev_samp(roce_percentage) FILTER (WHERE equity_ratio IS NOT NULL AND roce_percentage IS NOT NULL) > 0
+         THEN covar_samp(equity_ratio, roce_percentage) FILTER (WHERE equity_ratio IS NOT NULL AND roce_percentage IS NOT NULL) / (stddev_samp(equity_ratio) FILTER (WHERE equity_ratio IS NOT NULL AND roce_percentage IS NOT NULL) * stddev_samp(roce_percentage) FILTER (WHERE equity_ratio IS NOT NULL AND roce_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roe_percentage' AS metric_a, 'sales' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roe_percentage IS NOT NULL AND sales IS NOT NULL) >= 2 AND stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND sales IS NOT NULL) > 0 AND stddev_samp(sales) FILTER (WHERE roe_percentage IS NOT NULL AND sales IS NOT NULL) > 0
+         THEN covar_samp(roe_percentage, sales) FILTER (WHERE roe_percentage IS NOT NULL AND sales IS NOT NULL) / (stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND sales IS NOT NULL) * stddev_samp(sales) FILTER (WHERE roe_percentage IS NOT NULL AND sales IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roe_percentage' AS metric_a, 'net_profit' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit IS NOT NULL) >= 2 AND stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit IS NOT NULL) > 0 AND stddev_samp(net_profit) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit IS NOT NULL) > 0
+         THEN covar_samp(roe_percentage, net_profit) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit IS NOT NULL) / (stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit IS NOT NULL) * stddev_samp(net_profit) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roe_percentage' AS metric_a, 'opm_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roe_percentage IS NOT NULL AND opm_pct IS NOT NULL) >= 2 AND stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND opm_pct IS NOT NULL) > 0 AND stddev_samp(opm_pct) FILTER (WHERE roe_percentage IS NOT NULL AND opm_pct IS NOT NULL) > 0
+         THEN covar_samp(roe_percentage, opm_pct) FILTER (WHERE roe_percentage IS NOT NULL AND opm_pct IS NOT NULL) / (stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND opm_pct IS NOT NULL) * stddev_samp(opm_pct) FILTER (WHERE roe_percentage IS NOT NULL AND opm_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roe_percentage' AS metric_a, 'net_profit_margin_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) >= 2 AND stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0
+         THEN covar_samp(roe_percentage, net_profit_margin_pct) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) / (stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) * stddev_samp(net_profit_margin_pct) FILTER (WHERE roe_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roe_percentage' AS metric_a, 'interest_coverage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roe_percentage IS NOT NULL AND interest_coverage IS NOT NULL) >= 2 AND stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND interest_coverage IS NOT NULL) > 0 AND stddev_samp(interest_coverage) FILTER (WHERE roe_percentage IS NOT NULL AND interest_coverage IS NOT NULL) > 0
+         THEN covar_samp(roe_percentage, interest_coverage) FILTER (WHERE roe_percentage IS NOT NULL AND interest_coverage IS NOT NULL) / (stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND interest_coverage IS NOT NULL) * stddev_samp(interest_coverage) FILTER (WHERE roe_percentage IS NOT NULL AND interest_coverage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roe_percentage' AS metric_a, 'debt_to_equity' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roe_percentage IS NOT NULL AND debt_to_equity IS NOT NULL) >= 2 AND stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND debt_to_equity IS NOT NULL) > 0 AND stddev_samp(debt_to_equity) FILTER (WHERE roe_percentage IS NOT NULL AND debt_to_equity IS NOT NULL) > 0
+         THEN covar_samp(roe_percentage, debt_to_equity) FILTER (WHERE roe_percentage IS NOT NULL AND debt_to_equity IS NOT NULL) / (stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND debt_to_equity IS NOT NULL) * stddev_samp(debt_to_equity) FILTER (WHERE roe_percentage IS NOT NULL AND debt_to_equity IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roe_percentage' AS metric_a, 'equity_ratio' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roe_percentage IS NOT NULL AND equity_ratio IS NOT NULL) >= 2 AND stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND equity_ratio IS NOT NULL) > 0 AND stddev_samp(equity_ratio) FILTER (WHERE roe_percentage IS NOT NULL AND equity_ratio IS NOT NULL) > 0
+         THEN covar_samp(roe_percentage, equity_ratio) FILTER (WHERE roe_percentage IS NOT NULL AND equity_ratio IS NOT NULL) / (stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND equity_ratio IS NOT NULL) * stddev_samp(equity_ratio) FILTER (WHERE roe_percentage IS NOT NULL AND equity_ratio IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roe_percentage' AS metric_a, 'roe_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roe_percentage IS NOT NULL AND roe_percentage IS NOT NULL) >= 2 AND stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND roe_percentage IS NOT NULL) > 0 AND stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND roe_percentage IS NOT NULL) > 0
+         THEN covar_samp(roe_percentage, roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND roe_percentage IS NOT NULL) / (stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND roe_percentage IS NOT NULL) * stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND roe_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roe_percentage' AS metric_a, 'roce_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roe_percentage IS NOT NULL AND roce_percentage IS NOT NULL) >= 2 AND stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND roce_percentage IS NOT NULL) > 0 AND stddev_samp(roce_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND roce_percentage IS NOT NULL) > 0
+         THEN covar_samp(roe_percentage, roce_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND roce_percentage IS NOT NULL) / (stddev_samp(roe_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND roce_percentage IS NOT NULL) * stddev_samp(roce_percentage) FILTER (WHERE roe_percentage IS NOT NULL AND roce_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roce_percentage' AS metric_a, 'sales' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roce_percentage IS NOT NULL AND sales IS NOT NULL) >= 2 AND stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND sales IS NOT NULL) > 0 AND stddev_samp(sales) FILTER (WHERE roce_percentage IS NOT NULL AND sales IS NOT NULL) > 0
+         THEN covar_samp(roce_percentage, sales) FILTER (WHERE roce_percentage IS NOT NULL AND sales IS NOT NULL) / (stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND sales IS NOT NULL) * stddev_samp(sales) FILTER (WHERE roce_percentage IS NOT NULL AND sales IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roce_percentage' AS metric_a, 'net_profit' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit IS NOT NULL) >= 2 AND stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit IS NOT NULL) > 0 AND stddev_samp(net_profit) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit IS NOT NULL) > 0
+         THEN covar_samp(roce_percentage, net_profit) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit IS NOT NULL) / (stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit IS NOT NULL) * stddev_samp(net_profit) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roce_percentage' AS metric_a, 'opm_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roce_percentage IS NOT NULL AND opm_pct IS NOT NULL) >= 2 AND stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND opm_pct IS NOT NULL) > 0 AND stddev_samp(opm_pct) FILTER (WHERE roce_percentage IS NOT NULL AND opm_pct IS NOT NULL) > 0
+         THEN covar_samp(roce_percentage, opm_pct) FILTER (WHERE roce_percentage IS NOT NULL AND opm_pct IS NOT NULL) / (stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND opm_pct IS NOT NULL) * stddev_samp(opm_pct) FILTER (WHERE roce_percentage IS NOT NULL AND opm_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roce_percentage' AS metric_a, 'net_profit_margin_pct' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) >= 2 AND stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0 AND stddev_samp(net_profit_margin_pct) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) > 0
+         THEN covar_samp(roce_percentage, net_profit_margin_pct) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) / (stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL) * stddev_samp(net_profit_margin_pct) FILTER (WHERE roce_percentage IS NOT NULL AND net_profit_margin_pct IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roce_percentage' AS metric_a, 'interest_coverage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roce_percentage IS NOT NULL AND interest_coverage IS NOT NULL) >= 2 AND stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND interest_coverage IS NOT NULL) > 0 AND stddev_samp(interest_coverage) FILTER (WHERE roce_percentage IS NOT NULL AND interest_coverage IS NOT NULL) > 0
+         THEN covar_samp(roce_percentage, interest_coverage) FILTER (WHERE roce_percentage IS NOT NULL AND interest_coverage IS NOT NULL) / (stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND interest_coverage IS NOT NULL) * stddev_samp(interest_coverage) FILTER (WHERE roce_percentage IS NOT NULL AND interest_coverage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roce_percentage' AS metric_a, 'debt_to_equity' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roce_percentage IS NOT NULL AND debt_to_equity IS NOT NULL) >= 2 AND stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND debt_to_equity IS NOT NULL) > 0 AND stddev_samp(debt_to_equity) FILTER (WHERE roce_percentage IS NOT NULL AND debt_to_equity IS NOT NULL) > 0
+         THEN covar_samp(roce_percentage, debt_to_equity) FILTER (WHERE roce_percentage IS NOT NULL AND debt_to_equity IS NOT NULL) / (stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND debt_to_equity IS NOT NULL) * stddev_samp(debt_to_equity) FILTER (WHERE roce_percentage IS NOT NULL AND debt_to_equity IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roce_percentage' AS metric_a, 'equity_ratio' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roce_percentage IS NOT NULL AND equity_ratio IS NOT NULL) >= 2 AND stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND equity_ratio IS NOT NULL) > 0 AND stddev_samp(equity_ratio) FILTER (WHERE roce_percentage IS NOT NULL AND equity_ratio IS NOT NULL) > 0
+         THEN covar_samp(roce_percentage, equity_ratio) FILTER (WHERE roce_percentage IS NOT NULL AND equity_ratio IS NOT NULL) / (stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND equity_ratio IS NOT NULL) * stddev_samp(equity_ratio) FILTER (WHERE roce_percentage IS NOT NULL AND equity_ratio IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roce_percentage' AS metric_a, 'roe_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roce_percentage IS NOT NULL AND roe_percentage IS NOT NULL) >= 2 AND stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND roe_percentage IS NOT NULL) > 0 AND stddev_samp(roe_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND roe_percentage IS NOT NULL) > 0
+         THEN covar_samp(roce_percentage, roe_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND roe_percentage IS NOT NULL) / (stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND roe_percentage IS NOT NULL) * stddev_samp(roe_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND roe_percentage IS NOT NULL)) END AS corr
+  FROM lat
+UNION ALL SELECT 'roce_percentage' AS metric_a, 'roce_percentage' AS metric_b,
+    CASE WHEN count(*) FILTER (WHERE roce_percentage IS NOT NULL AND roce_percentage IS NOT NULL) >= 2 AND stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND roce_percentage IS NOT NULL) > 0 AND stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND roce_percentage IS NOT NULL) > 0
+         THEN covar_samp(roce_percentage, roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND roce_percentage IS NOT NULL) / (stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND roce_percentage IS NOT NULL) * stddev_samp(roce_percentage) FILTER (WHERE roce_percentage IS NOT NULL AND roce_percentage IS NOT NULL)) END AS corr
+  FROM lat
