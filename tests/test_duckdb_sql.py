@@ -1,4 +1,4 @@
-"""Each query that has a reference SQL file beside the plans must return the same rows in DuckDB."""
+"""Each query with an SQL file beside the plans must return the same rows as that SQL run in DuckDB."""
 
 import math
 import os
@@ -29,7 +29,7 @@ def _close(a, b):
 
 @pytest.mark.parametrize("path", sorted(SQL_DIR.glob("*.sql")), ids=lambda p: p.stem)
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_query_matches_reference_sql(spark, data_dir, path, folder):
+def test_query_matches_its_sql(spark, data_dir, path, folder):
     root = os.path.join(data_dir, folder)
     con = duckdb.connect()
     for t in TABLES:
