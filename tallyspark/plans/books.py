@@ -139,6 +139,12 @@ class Books:
                                                                    self.master, preset))
         return cache[preset]
 
+    @cached_property
+    def clusters(self) -> DataFrame:
+        """k-means assignment at the best k over the cluster features."""
+        from tallyspark.operators import clustering
+        return self._keep(clustering.kmeans_clusters(self.features("cluster")))
+
     @cached_property
     def peers(self) -> DataFrame:
         """Exact five nearest peers by cosine similarity of the peer features."""

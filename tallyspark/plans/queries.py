@@ -529,12 +529,12 @@ def peer_sector_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return clustering.kmeans_clusters(_features_of(Books.of(spark, root), "cluster"))
+    return Books.of(spark, root).clusters
 
 
 def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
     b = Books.of(spark, root)
-    clusters = clustering.kmeans_clusters(_features_of(b, "cluster"))
+    clusters = b.clusters
     raw = similarity.raw_company_features(b.pl, b.bs, b.cf, b.parsed_growth, b.master, "cluster")
     return clustering.cluster_profiles(raw, clusters, b.master)
 

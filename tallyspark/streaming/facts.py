@@ -63,22 +63,27 @@ def stream_statement_upserts(spark: SparkSession, landing: str, table_root: str,
 
     The last row in load order (source_file, source_row) wins per (symbol,
     period), a later NULL overwriting an earlier value. Rows without a symbol
-    or a readable period are counted per batch in the rejects table.
+    or a readable period, and rows of companies missing from the master, are
+    counted per batch in the rejects table.
     """
     wh = Warehouse(spark, table_root)
     state_cols = clean.PL_COLUMNS + ["source_file", "source_row"]
 
+    known = master.select("symbol")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = clean.clean_profit_loss(batch, dedupe=False)
         rejected = batch.count() - rows.count()
+        unknown = rows.join(known, "symbol", "left_anti").count()
         current = wh.read(STATEMENT_TABLE, before=batch_id + 1, schema=rows.schema)
         merged = clean.dedupe_keep_last(current.unionByName(rows.select(*state_cols)), ["symbol", "year_label"])
         wh.write_version(STATEMENT_TABLE, merged.select(*state_cols), batch_id + 1)
-        note = spark.createDataFrame([(batch_id, rejected)], "batch_id long, rejected_rows long")
+        note = spark.createDataFrame([(batch_id, rejected, unknown)],
+                                     "batch_id long, rejected_rows long, unknown_company_rows long")
         wh.write_version("profit_loss_stream_rejects", note, batch_id + 1)
 
     _run(spark, landing, sheet_schema("profitandloss"), checkpoint, merge, files_per_batch)
     state = wh.read(STATEMENT_TABLE)
-    fact = state.join(master.select("symbol"), "symbol", "left_semi").select(*STREAM_COLUMNS)
+    fact = state.join(known, "symbol", "left_semi").select(*STREAM_COLUMNS)
     rejects = spark.read.parquet(f"{table_root.rstrip('/')}/profit_loss_stream_rejects")
     return fact, rejects
