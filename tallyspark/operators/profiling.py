@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.numeric import round_half_away
 from tallyspark.functions.ranking import with_global_position
 from tallyspark.operators.panel import annual_rows, latest_values
 

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import anomalies, clean, insights, scoring, similarity, trends
+from tallyspark.operators import anomalies, clean, insights, scoring, trends
 from tallyspark.plans.books import Books
 from tallyspark.sources.warehouse import Warehouse, create_warehouse
 

@@ -1,6 +1,5 @@
 """Cleaning, latest values, growth and scores on small hand-made statements."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.operators import clean, growth, panel, scoring
