@@ -30,8 +30,8 @@ from tallyspark.llm.words import as_bytes, mix, sliced, text_bytes
 
 # The split pattern published with the rank files; _split_points states the same rules for arrays.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SHARDS = 2048
-BLOCK_BYTES = 16 << 20
+BLOCK_PIECES = 1_500_000
+SLICE_BYTES = 1 << 20
 LETTER, NUMBER, OTHER, SPACE, END = range(5)
 
 
@@ -125,41 +125,44 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array,
     pieces, counts, kept, size = [], [], [], 0
     for batch in batches:
         done = 0
-        for part in sliced(batch.column("text")):
+        for part in sliced(batch.column("text"), SLICE_BYTES):
             found, per_text = split_pieces(part, classes)
             pieces.append(found.dictionary_encode())
             counts.append(per_text)
             kept.append(batch.column("kept").slice(done, len(part)))
             done += len(part)
-            size += len(found) * 5
-            if size >= BLOCK_BYTES:
+            size += len(found)
+            if size >= BLOCK_PIECES:
                 yield block()
                 pieces, counts, kept, size = [], [], [], 0
     if counts:
         yield block()
 
 
-def _shards(words: pa.Array) -> np.ndarray:
+def _shards(words: pa.Array, shards: int) -> np.ndarray:
     """The shard of each (non-empty) word, from a hash of its bytes."""
     _, offsets, data = words.buffers()
     ends = np.frombuffer(offsets, np.int64)[:len(words) + 1]
-    place = np.arange(int(ends[-1])) - np.repeat(ends[:-1], np.diff(ends))
-    letters = np.frombuffer(data, np.uint8)[:len(place)].astype(np.uint64)
-    return (mix(np.add.reduceat(mix(letters + (place.astype(np.uint64) << np.uint64(8))), ends[:-1])) % np.uint64(SHARDS)).astype(np.int32)
+    place = np.arange(int(ends[-1]), dtype=np.uint64) - np.repeat(ends[:-1], np.diff(ends)).astype(np.uint64)
+    place <<= np.uint64(8)
+    place += np.frombuffer(data, np.uint8)[:len(place)]
+    return (mix(np.add.reduceat(mix(place), ends[:-1])) % np.uint64(shards)).astype(np.int32)
 
 
-def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_lists(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     """One row per block and shard with the block's words that belong to the shard."""
     for key, words, *_ in _blocks(batches):
         if len(words):
-            shard = _shards(words)
-            order = np.argsort(shard, kind="stable").astype("<u4")
+            shard = _shards(words, shards)
+            order = np.argsort(shard, kind="stable")
             cuts = np.flatnonzero(np.diff(shard[order], prepend=-1, append=-1))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(shard[order[cuts[:-1]]]), pa.array(np.full(len(cuts) - 1, key, np.int64)),
-                pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * 4).astype(np.int32)), pa.py_buffer(order)]),
-                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), words.take(pa.array(order)).cast(pa.binary())),
-            ], names=["shard", "block", "slots", "words"])
+            rows = []
+            for a, b in zip(cuts, cuts[1:]):
+                own = as_bytes(words.take(pa.array(order[a:b])))
+                rows.append((int(shard[order[a]]), key, _pack(order[a:b]), _pack(np.array(list(map(len, own)))),
+                             zstandard.compress(b"".join(own), 3)))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
+                pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))], names=["shard", "block", "slots", "lengths", "words"])
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,8 +188,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> D
         encoding, known = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=table.value, special_tokens={}), {}
         for batch in batches:
             for row in range(len(batch)):
-                found = []
-                for word in as_bytes(batch.column("words")[row].values.cast(pa.large_binary())):
+                found, at = [], 0
+                words = zstandard.decompress(batch.column("words")[row].as_py())
+                for length in _unpack(batch.column("lengths")[row].as_py()).tolist():
+                    word, at = words[at:at + length], at + length
                     ids = known.get(word)
                     if ids is None:
                         ids = known[word] = encoding.encode_ordinary(word.decode())
@@ -195,7 +200,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> D
                     batch.column("block").slice(row, 1), batch.column("slots").slice(row, 1),
                     pa.array([_pack(np.array([len(x) for x in found]))], pa.binary()),
                     pa.array([_pack(np.array([i for x in found for i in x]))], pa.binary())], names=["block", "slots", "sizes", "ids"])
-                if len(known) > 1_000_000:
+                if len(known) > 200_000:
                     known.clear()
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,7 +212,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> D
                 if block != at:
                     at, lists, start = block, [], None
                 if places is None:
-                    lists.append((np.frombuffer(slots, "<u4"), _unpack(sizes), _unpack(ids)))
+                    lists.append((_unpack(slots), _unpack(sizes), _unpack(ids)))
                     continue
                 places, counts = _unpack(places), _unpack(counts)
                 if start is None:
@@ -216,7 +221,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> D
                     raise ValueError("the input gave other rows when it was read again")
                 rows = batch.column("kept")[row].values
                 first = np.concatenate([[0], np.cumsum(counts.astype(np.int64))])
-                step = max(1, len(counts) * 1_000_000 // max(len(places), 1))
+                step = max(1, len(counts) * 500_000 // max(len(places), 1))
                 for a in range(0, len(counts), step):
                     b = min(a + step, len(counts))
                     own = places[first[a]:first[b]]
@@ -227,7 +232,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> D
                     yield pa.RecordBatch.from_arrays([rows.slice(a, b - a), packed, pa.array(np.diff(ends), pa.int64())],
                                                      names=["kept", "token_ids", "n_tokens"])
 
-    encoded = (source.mapInArrow(_word_lists, "shard int, block bigint, slots binary, words array<binary>")
+    shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    encoded = (source.mapInArrow(lambda batches: _word_lists(batches, shards),
+                                 "shard int, block bigint, slots binary, lengths binary, words binary")
                .repartition("shard").mapInArrow(encode, "block bigint, slots binary, sizes binary, ids binary"))
     sequences = source.mapInArrow(_sequences, f"block bigint, places binary, counts binary, kept array<{kept_type}>")
     return (encoded.unionByName(sequences, allowMissingColumns=True)
