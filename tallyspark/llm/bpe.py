@@ -30,7 +30,7 @@ from tallyspark.llm.words import as_bytes, mix, sliced, text_bytes
 
 # The split pattern published with the rank files; _split_points states the same rules for arrays.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_PIECES = 1_500_000
+BLOCK_PIECES = 800_000
 SLICE_BYTES = 1 << 20
 LETTER, NUMBER, OTHER, SPACE, END = range(5)
 
@@ -42,12 +42,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _class_table() -> np.ndarray:
+    """The class of every code point that a text can hold."""
     table = np.full(0x110000, OTHER, np.uint8)
-    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
-        for m in regex.finditer(pattern, text):
-            skip = [0x800 * (x > 0xD800) for x in m.span()]  # surrogates are not in the text
-            table[m.start() + skip[0] + 0x800 * (m.start() == 0xD800): m.end() + skip[1]] = kind
+    for base in (x for x in range(0, 0x110000, 0x800) if x != 0xD800):  # surrogates are in no text
+        text = "".join(map(chr, range(base, base + 0x800)))
+        for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+            for m in regex.finditer(pattern, text):
+                table[base + m.start():base + m.end()] = kind
     return table
 
 
@@ -133,8 +134,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array,
             done += len(part)
             size += len(found)
             if size >= BLOCK_PIECES:
-                yield block()
+                done_block = block()
                 pieces, counts, kept, size = [], [], [], 0
+                pa.default_memory_pool().release_unused()
+                yield done_block
     if counts:
         yield block()
 
