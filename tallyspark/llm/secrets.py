@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.shipping import ship_by_value
+from tallyspark.session import stable_checkpoint
 
 KINDS = ("assign", "access", "hex", "format")
 # Patterns of the base kinds. An assignment whose value is too short is skipped as a whole;
@@ -155,7 +156,8 @@ def base_secrets(text: Column) -> Column:
 
 def learn_formats(docs: DataFrame, max_examples: int = 2000, min_examples: int = 20) -> list[Automaton]:
     """One automaton per base kind that has enough labelled credentials in ``docs``."""
-    labelled = docs.select(F.explode(base_secrets(F.col("text"))).alias("s")).select("s.kind", "s.value").distinct()
+    labelled = stable_checkpoint(
+        docs.select(F.explode(base_secrets(F.col("text"))).alias("s")).select("s.kind", "s.value").distinct())
     automata = []
     for kind in KINDS[:3]:
         rows = labelled.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(max_examples).collect()
