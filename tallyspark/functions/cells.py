@@ -14,7 +14,7 @@ NULL_TOKENS = ["NULL", "Null", "null", "nan", ""]
 
 # A number in a sheet: optional minus, digits, optional fraction. Anything else
 # ("12d", "1,234.50", "--", "(45.2)") is unreadable and becomes NULL.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*$"
 
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -36,8 +36,7 @@ def clean_cell(c: str | Column) -> Column:
 
 def parse_number(c: str | Column) -> Column:
     """Double from a text cell; NULL unless it reads as a plain decimal number."""
-    t = clean_cell(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    return F.regexp_extract(_col(c), NUMBER_PATTERN, 1).try_cast("double")
 
 
 def symbol_of(c: str | Column) -> Column:

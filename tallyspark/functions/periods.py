@@ -34,6 +34,8 @@ _MONTH_FIRST = r"^([A-Za-z]{3})(-[0-9]{2}|\s+[0-9]{4}(\s+.*)?)$"
 _DASH_YEAR = r"^[A-Za-z]{3}-([0-9]{2})$"
 _SPACE_YEAR = r"^[A-Za-z]{3}\s+([0-9]{4})(\s+.*)?$"
 
+_PERIOD = r"^(?:[Tt][Tt][Mm]|[0-9]{4}(?:\.[05])?|[A-Za-z]{3}(?:-[0-9]{2}|\s+[0-9]{4}(?:\s+.*)?))$"
+
 PERIOD_FIELDS = ["year_label", "fiscal_year", "sort_order", "is_ttm", "is_half_year"]
 
 
@@ -46,6 +48,14 @@ def _fiscal_year(year: Column, month: Column) -> Column:
     return F.when(month < 4, year).otherwise(year + 1)
 
 
+def is_period(text: str) -> Column:
+    """Whether the trimmed text names a fiscal year or the trailing twelve months.
+
+    One pattern, so that a filter on it stays small when it is pushed to the scan.
+    """
+    return F.col(text).rlike(_PERIOD)
+
+
 def with_period(df: DataFrame, text: str, prefix: str = "") -> DataFrame:
     """Add the parsed period of the trimmed text column ``text``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tallyspark.functions.cells import clean_cell, parse_number, symbol_of
 from tallyspark.functions.numeric import ratio, round_half_away
-from tallyspark.functions.periods import PERIOD_FIELDS, with_period
+from tallyspark.functions.periods import PERIOD_FIELDS, is_period, with_period
 
 
 
@@ -114,8 +114,8 @@ def _statement_rows(raw: DataFrame, numbers: dict[str, str], dedupe: bool = True
         *[parse_number(src).alias(dst) for dst, src in numbers.items()],
         "source_file", "source_row",
     )
-    typed = with_period(texts, "_year").drop("_year", "is_half_year")
-    kept = typed.filter(F.col("symbol").isNotNull() & (F.col("fiscal_year").isNotNull() | F.col("is_ttm")))
+    texts = texts.filter(F.col("symbol").isNotNull() & is_period("_year"))
+    kept = with_period(texts, "_year").drop("_year", "is_half_year")
     if not dedupe:
         return kept.drop("is_ttm")
     return dedupe_keep_last(kept.drop("is_ttm"), ["symbol", "year_label"]).drop("source_file", "source_row")
@@ -174,6 +174,8 @@ def build_dim_year(*sheets: DataFrame, existing: DataFrame | None = None) -> Dat
     label) order; labels already in ``existing`` keep their id. year_date is
     31 March of the fiscal year. The set of distinct labels is small and
     bounded by the period vocabulary, so numbering it in one window is cheap.
+    Spellings that give one label can differ in is_half_year ('2024.5' and
+    'Sep 2024'); the label is half-year if any of its spellings is.
     """
     cells = None
     for sheet in sheets:
@@ -181,8 +183,8 @@ def build_dim_year(*sheets: DataFrame, existing: DataFrame | None = None) -> Dat
         cells = part if cells is None else cells.unionByName(part)
     periods = (
         with_period(cells.filter(F.col("t").isNotNull()).distinct(), "t")
-        .select(*PERIOD_FIELDS)
-        .dropDuplicates(["year_label"])
+        .groupBy("year_label")
+        .agg(*[F.max(c).alias(c) for c in PERIOD_FIELDS if c != "year_label"])
     )
     periods = periods.withColumn(
         "year_date", F.when(F.col("fiscal_year").isNotNull(), F.make_date(F.col("fiscal_year"), F.lit(3), F.lit(31)))

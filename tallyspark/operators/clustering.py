@@ -1,6 +1,7 @@
 """Clustering and projection of company feature vectors.
 
-k-means uses MLlib (distributed Lloyd iterations). DBSCAN finds neighbours with
+k-means advances every k and restart together: an iteration is one pass that sends
+out all centres and brings back their members' sums. DBSCAN finds neighbours with
 the same bounded block-pair scheme as the exact peers and labels connected core
 points by iterative minimum-label propagation, cutting lineage with reliable
 checkpoints. PCA aggregates the (features x features) covariance in one pass,
@@ -9,60 +10,156 @@ so only a dims x dims matrix reaches the driver, whatever the company count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import round_half_away
+from tallyspark.functions.shipping import ship_by_value
 from tallyspark.operators.similarity import PRESETS
 from tallyspark.session import stable_checkpoint
 
+START_SAMPLE = 2000
 
-def kmeans_report(features: DataFrame, ks=range(2, 10), restarts: int = 2, seed: int = 42,
-                  max_iter: int = 100) -> tuple[DataFrame, dict]:
-    """Inertia and silhouette per k (best of ``restarts`` seeds by inertia).
 
-    Returns the per-k report and the fitted models keyed by k.
-    """
-    data = features.select("symbol", array_to_vector("features").alias("v"))
-    evaluator = ClusteringEvaluator(featuresCol="v", predictionCol="cluster")
-    rows, models = [], {}
-    for k in ks:
-        best = None
-        for r in range(restarts):
-            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, featuresCol="v", predictionCol="cluster").fit(data)
-            cost = model.summary.trainingCost
-            if best is None or cost < best[1]:
-                best = (model, cost)
-        model, cost = best
-        silhouette = evaluator.evaluate(model.transform(data))
-        rows.append((k, float(cost), float(silhouette)))
-        models[k] = model
-    spark = features.sparkSession
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double"), models
-
-
-def kmeans_clusters(features: DataFrame, ks=range(2, 10), restarts: int = 2, seed: int = 42) -> DataFrame:
+def _squared(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.maximum((points ** 2).sum(1)[:, None] - 2 * points @ centres.T + (centres ** 2).sum(1), 0.0)
+
+
+def _start_centres(points: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """k-means++: each centre is drawn in proportion to its squared distance from those before."""
+    chosen = [points[rng.integers(len(points))]]
+    while len(chosen) < k:
+        far = _squared(points, np.array(chosen)).min(axis=1)
+        chosen.append(points[rng.choice(len(points), p=far / far.sum()) if far.sum() > 0 else rng.integers(len(points))])
+    return np.array(chosen)
+
+
+def _fit_all(features: DataFrame, ks: list[int], restarts: int, seed: int) -> dict[int, tuple[float, np.ndarray]]:
+    """Per k, the lowest inertia over all restarts and its centres; ``features`` must be cheap to read again."""
+    sample = features.orderBy(F.xxhash64("symbol"), "symbol").limit(START_SAMPLE).select("features").toPandas()
+    if sample.empty:
+        return {}
+    points, rng = np.stack(sample["features"]), np.random.default_rng(seed)
+    models = [_start_centres(points, k, rng) for k in ks for _ in range(restarts)]
+    inertia, moving = [np.inf] * len(models), set(range(len(models)))
+    dims = points.shape[1]
+    while moving:
+        sent = features.sparkSession.sparkContext.broadcast({m: models[m] for m in moving})
+
+        def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                if len(frame):
+                    x, rows = np.stack(frame["features"]), []
+                    for m, centres in sent.value.items():
+                        distance = _squared(x, centres)
+                        nearest = distance.argmin(axis=1)
+                        member = np.eye(len(centres))[nearest]
+                        sums = np.column_stack([member.sum(0), member.T @ distance.min(axis=1), member.T @ x])
+                        rows += [(m, c, *sums[c]) for c in np.flatnonzero(sums[:, 0])]
+                    yield pd.DataFrame(rows, columns=["m", "c", *[f"s{i}" for i in range(dims + 2)]])
+
+        sums = [f"s{i}" for i in range(dims + 2)]
+        found = (features.select("features").mapInPandas(gather, "m int, c int, " + ", ".join(f"{s} double" for s in sums))
+                 .groupBy("m", "c").agg(*[F.sum(s).alias(s) for s in sums]).toPandas())
+        for m, rows in found.groupby("m"):
+            values, new = rows[sums].to_numpy(), models[m].copy()
+            new[rows["c"].to_numpy()] = values[:, 2:] / values[:, :1]
+            cost = values[:, 1].sum()
+            if np.abs(new - models[m]).max() < 1e-6 or cost > inertia[m] * (1 - 1e-6):
+                moving.discard(m)
+            inertia[m], models[m] = min(cost, inertia[m]), new
+        sent.unpersist()
+    best = {}
+    for m, (cost, centres) in enumerate(zip(inertia, models)):
+        k = ks[m // restarts]
+        if k not in best or cost < best[k][0]:
+            best[k] = (float(cost), centres)
+    return best
+
+
+def _assign(features: DataFrame, models: dict[int, np.ndarray]) -> DataFrame:
+    """(symbol, features, labels): the nearest centre under each model, in the models' order."""
+    sent = list(models.values())
+
+    def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                x = np.stack(frame["features"])
+                yield frame.assign(labels=list(np.column_stack([_squared(x, c).argmin(axis=1) for c in sent]).astype(np.int32)))
+
+    return features.select("symbol", "features").mapInPandas(label, "symbol string, features array<double>, labels array<int>")
+
+
+def _silhouettes(assigned: DataFrame, sizes: list[int], block_size: int = 1024) -> list[float]:
+    """Mean silhouette of each labelling by plain Euclidean distance. Exact, so every company is
+    compared with all others, in blocks; only sums per company and cluster leave a task."""
+    n_blocks = max(1, -(-assigned.count() // block_size))
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    width = int(starts[-1])
+    blocks = assigned.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks))).groupBy("block").agg(
+        F.collect_list("symbol").alias("symbols"), F.collect_list("features").alias("x"), F.collect_list("labels").alias("labels"))
+    left = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))))
+    right = blocks.select(F.col("block").alias("other"), F.col("x").alias("y"), F.col("labels").alias("other_labels"))
+
+    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for r in frame.itertuples():
+                distance = np.sqrt(_squared(np.stack(r.x), np.stack(r.y)))
+                member = np.eye(width)[np.stack(r.other_labels) + starts[:-1]].sum(axis=1)
+                yield pd.DataFrame({"symbol": r.symbols, "d": list(distance @ member)})
+
+    parts = left.join(right, "other").select("symbols", "x", "y", "other_labels").mapInPandas(sums, "symbol string, d array<double>")
+    totals = parts.groupBy("symbol").agg(F.array(*[F.sum(F.col("d")[i]) for i in range(width)]).alias("d")).join(
+        assigned.select("symbol", "labels"), "symbol")
+    counts = assigned.agg(*[F.count_if(F.col("labels")[m] == c) for m, size in enumerate(sizes) for c in range(size)]).first()
+    scores = []
+    for m, size in enumerate(sizes):
+        own = F.col("labels")[m]
+        count = F.array(*[F.lit(counts[int(starts[m]) + c]) for c in range(size)])
+        a = F.get(F.col("d"), own + int(starts[m])) / F.nullif(F.get(count, own) - 1, F.lit(0))
+        b = F.least(*[F.when((own != c) & F.lit(counts[int(starts[m]) + c] > 0), F.col("d")[int(starts[m]) + c] / max(counts[int(starts[m]) + c], 1))
+                      for c in range(size)], F.lit(None).cast("double"))
+        scores.append(F.avg(F.coalesce((b - a) / F.nullif(F.greatest(a, b), F.lit(0.0)), F.lit(0.0))))
+    return [float(x or 0.0) for x in totals.agg(*scores).first()]
+
+
+def _best_fit(features: DataFrame, ks, restarts: int, seed: int) -> tuple[list[tuple], DataFrame | None, int]:
+    """(k, inertia, silhouette, chosen) per k, the assignment of all k, and the chosen one's place in it."""
+    fits = _fit_all(features, list(ks), restarts, seed)
+    if not fits:
+        return [], None, 0
+    assigned = stable_checkpoint(_assign(features, {k: centres for k, (_, centres) in fits.items()}))
+    silhouettes = _silhouettes(assigned, list(fits))
+    at = int(np.argmax(silhouettes))
+    return [(k, fits[k][0], s, i == at) for i, (k, s) in enumerate(zip(fits, silhouettes))], assigned, at
+
+
+def kmeans_report(features: DataFrame, ks=range(2, 10), restarts: int = 10, seed: int = 42) -> DataFrame:
+    """Inertia and silhouette per k (best of ``restarts`` starts), and which k is chosen."""
+    rows, _, _ = _best_fit(features, ks, restarts, seed)
+    return features.sparkSession.createDataFrame(rows, "k int, inertia double, silhouette double, chosen boolean")
+
+
+def kmeans_clusters(features: DataFrame, ks=range(2, 10), restarts: int = 10, seed: int = 42) -> DataFrame:
     """Cluster assignment at the k with the best silhouette, with that k's inertia and silhouette.
 
     Clusters are renumbered by their smallest member symbol, so numbering is
     stable across runs with the same assignment.
     """
-    report, models = kmeans_report(features, ks, restarts, seed)
-    best = report.orderBy(F.col("silhouette").desc(), F.col("k")).first()
-    model = models[best["k"]]
-    data = features.select("symbol", array_to_vector("features").alias("v"))
-    assigned = model.transform(data).select("symbol", "cluster")
-    firsts = assigned.groupBy("cluster").agg(F.min("symbol").alias("_first"))
+    rows, assigned, at = _best_fit(features, ks, restarts, seed)
+    if assigned is None:
+        return features.sparkSession.createDataFrame([], "symbol string, cluster int, k int, inertia double, silhouette double")
+    k, inertia, silhouette, _ = rows[at]
+    assigned = assigned.select("symbol", F.col("labels")[at].alias("label"))
     # At most max(ks) clusters: numbering them in one window is bounded.
-    order = firsts.select("cluster", F.dense_rank().over(Window.orderBy("_first")).alias("_stable"))
-    out = assigned.join(order, "cluster").select(
-        "symbol", (F.col("_stable") - 1).cast("int").alias("cluster"), F.lit(best["k"]).alias("k"),
-        F.lit(best["inertia"]).alias("inertia"), F.lit(best["silhouette"]).alias("silhouette"))
-    return out
+    order = assigned.groupBy("label").agg(F.min("symbol").alias("_first")).select(
+        "label", (F.dense_rank().over(Window.orderBy("_first")) - 1).alias("cluster"))
+    return assigned.join(order, "label").select("symbol", F.col("cluster").cast("int").alias("cluster"), F.lit(k).alias("k"),
+                                                F.lit(inertia).alias("inertia"), F.lit(silhouette).alias("silhouette"))
 
 
 def cluster_profiles(raw_features: DataFrame, clusters: DataFrame, master: DataFrame,
@@ -85,9 +182,12 @@ def cluster_profiles(raw_features: DataFrame, clusters: DataFrame, master: DataF
 
 
 def cluster_sector_counts(clusters: DataFrame, master: DataFrame) -> DataFrame:
-    """Companies per (sector, cluster)."""
-    return clusters.join(master.select("symbol", "sector"), "symbol").groupBy("sector", "cluster").agg(
-        F.count(F.lit(1)).alias("company_count"))
+    """Companies per sector and cluster; a sector and a cluster without a common company count 0."""
+    known = stable_checkpoint(clusters.join(master.select("symbol", "sector"), "symbol").select("sector", "cluster"))
+    numbers = known.agg(F.collect_set("cluster").alias("c"))  # as many as k at most
+    grid = known.select("sector").distinct().select("sector", F.explode(numbers.scalar()).alias("cluster"))
+    counts = known.groupBy("sector", "cluster").agg(F.count(F.lit(1)).alias("companies"))
+    return grid.join(counts, ["sector", "cluster"], "left").withColumn("companies", F.coalesce("companies", F.lit(0)))
 
 
 def _dist2(a: Column, b: Column) -> Column:
@@ -113,7 +213,7 @@ def neighbour_pairs(features: DataFrame, eps: float, block_size: int = 256) -> D
     return found.select(F.col("x.symbol").alias("symbol"), F.explode("x.near").alias("other"))
 
 
-def dbscan_clusters(features: DataFrame, eps: float = 1.5, min_samples: int = 3, max_rounds: int = 100) -> DataFrame:
+def dbscan_clusters(features: DataFrame, eps: float = 1.5, min_samples: int = 3) -> DataFrame:
     """Density clusters named by the smallest core symbol; non-core points near a core
     join the smallest such cluster; the rest is noise (NULL cluster_key)."""
     pairs = stable_checkpoint(neighbour_pairs(features, eps))
@@ -122,16 +222,16 @@ def dbscan_clusters(features: DataFrame, eps: float = 1.5, min_samples: int = 3,
     core_edges = (pairs.join(core, "symbol", "left_semi")
                   .join(core.withColumnRenamed("symbol", "other"), "other", "left_semi"))
     labels = core.withColumn("label", F.col("symbol"))
-    for _ in range(max_rounds):
+    while True:
         proposed = core_edges.join(labels.withColumnRenamed("symbol", "other").withColumnRenamed("label", "_l"), "other") \
             .groupBy("symbol").agg(F.min("_l").alias("_new"))
-        updated = labels.join(proposed, "symbol", "left").select(
-            "symbol", F.least(F.col("label"), F.coalesce("_new", F.col("label"))).alias("label"))
-        updated = stable_checkpoint(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "symbol").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+        # The label is itself a core point of the cluster: what it has reached is taken over,
+        # so the reach of labels doubles each round.
+        ahead = labels.select(F.col("symbol").alias("label"), F.col("label").alias("_ahead"))
+        updated = stable_checkpoint(labels.join(proposed, "symbol").join(ahead, "label").select(
+            "symbol", F.least("label", "_new", "_ahead").alias("label"), F.col("label").alias("_old")))
+        labels = updated.select("symbol", "label")
+        if updated.filter("label != _old").isEmpty():
             break
     core_labels = labels.withColumn("is_core", F.lit(True))
     border = (pairs.join(core.withColumnRenamed("symbol", "other"), "other", "left_semi")
@@ -174,3 +274,6 @@ def pca_projection(features: DataFrame, k: int = 2) -> DataFrame:
                                                     lambda x, v: x * v), F.lit(0.0), lambda acc, x: acc + x)
         cols[f"evr{c + 1}"] = F.lit(float(values[order[c]] / total) if total > 0 else 0.0)
     return features.select("symbol", *[e.alias(name) for name, e in cols.items()])
+
+
+ship_by_value(__name__)

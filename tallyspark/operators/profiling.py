@@ -151,8 +151,8 @@ def growth_normality(values: DataFrame, column: str = "sales_yoy_pct", low: floa
     kept = values.filter(x.isNotNull() & (x > low) & (x < high))
     agg = kept.agg(F.count(x).alias("n"), F.median(x).alias("median"), F.skewness(x).alias("g1"),
                    F.kurtosis(x).alias("g2"))
-    n = F.col("n").cast("double")
-    g1, g2 = F.col("g1"), F.col("g2")
+    n = F.when(F.col("n") >= 8, F.col("n").cast("double"))  # the test needs 8 values; with fewer all of it is null
+    g1, g2 = F.when(F.col("n") >= 8, F.col("g1")), F.when(F.col("n") >= 8, F.col("g2"))
     y = g1 * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
     beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
     w2 = -1.0 + F.sqrt(2.0 * (beta2 - 1.0))

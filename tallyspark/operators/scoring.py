@@ -17,6 +17,7 @@ from tallyspark.functions.numeric import minmax_score, ratio, round_half_away, w
 from tallyspark.functions.ranking import with_average_rank
 from tallyspark.operators.clean import health_label
 from tallyspark.operators.panel import annual_rows, history_order, latest_values, yoy_growth
+from tallyspark.session import stable_checkpoint
 
 # Overall-score weights per dimension, in display order.
 DIMENSION_WEIGHTS = {
@@ -129,9 +130,10 @@ def score_trend(pl: DataFrame) -> DataFrame:
 
     Percentile = average 1-based rank (ties share the mean rank) / companies * 100.
     """
-    slopes = trend_slopes(pl)
+    slopes = stable_checkpoint(trend_slopes(pl))
     companies = slopes.agg(F.count(F.lit(1))).scalar()
-    ranked = with_average_rank(with_average_rank(slopes, "sales_slope", "_rs"), "profit_slope", "_rp")
+    by_profit = with_average_rank(slopes.select("symbol", "profit_slope"), "profit_slope", "_rp").drop("profit_slope")
+    ranked = with_average_rank(slopes, "sales_slope", "_rs").join(by_profit, "symbol")
     pct_s = ranked["_rs"] / companies * 100.0
     pct_p = ranked["_rp"] / companies * 100.0
     return ranked.select("symbol", "sales_slope", "profit_slope",
@@ -154,13 +156,11 @@ def dimension_scores(pl: DataFrame, bs: DataFrame, cf: DataFrame, growth: DataFr
     return out
 
 
-def health_scores(pl: DataFrame, bs: DataFrame, cf: DataFrame, growth: DataFrame, master: DataFrame,
-                  as_of: datetime | str, dims: DataFrame | None = None) -> DataFrame:
-    """Weighted overall score and label per known company for one run time ``as_of``.
+def health_scores(scores: DataFrame, master: DataFrame, as_of: datetime | str) -> DataFrame:
+    """Weighted overall score and label per known company, from its dimension scores, for one run time ``as_of``.
 
     A missing dimension counts as 50; dimension columns hold the filled values.
     """
-    scores = dims if dims is not None else dimension_scores(pl, bs, cf, growth)
     scores = scores.join(master.select("symbol"), "symbol", "left_semi")
     filled = scores.select("symbol", *[F.coalesce(F.col(c), F.lit(MISSING_SCORE)).alias(c) for c in SCORE_COLUMNS])
     overall = round_half_away(

@@ -129,6 +129,17 @@ def statement_history(statement: DataFrame, master: DataFrame, kind: str = "pl")
                        *STATEMENT_VALUES[kind])
 
 
+def full_history(statement: DataFrame, master: DataFrame, symbols: list[str] | None = None) -> DataFrame:
+    """Every value of a statement's known companies, numbered like statement_history."""
+    w = Window.partitionBy("symbol").orderBy("sort_order", "year_label")
+    rows = statement.join(master.select("symbol"), "symbol", "left_semi")
+    if symbols is not None:
+        rows = rows.filter(F.col("symbol").isin(symbols))
+    lead = ["symbol", "year_label", "fiscal_year"]
+    return rows.select("symbol", F.row_number().over(w).cast("int").alias("pos"), "year_label", "fiscal_year",
+                       *[c for c in rows.columns if c not in (*lead, "sort_order")])
+
+
 def company_analysis(growth: DataFrame) -> DataFrame:
     """Growth rows numbered per company by the period text (10Y, 3Y, 5Y, TTM)."""
     w = Window.partitionBy("symbol").orderBy("period")

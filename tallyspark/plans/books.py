@@ -1,23 +1,25 @@
 """One cleaned, lazily built view of a landing folder.
 
 ``Books`` wires the operators together: raw sheets -> clean tables -> growth
--> scores. Each property builds its DataFrame plan once per ``Books`` object
-(plans are reused, not cached data), so queries that share inputs share the
-same plan objects and Spark can reuse exchanges within one query.
+-> scores. Every object reads the landed files anew, and its clean tables are
+plans over Parquet, so a query reads only the columns it needs. Facts that need the
+same tables many times take them from ``run``: there each table is written once as
+Parquet, in a new folder under the shared checkpoint folder, when it is first needed.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators import clean, growth, scoring
+from tallyspark.operators import clean, growth, scoring, similarity
 from tallyspark.sources import prices
 from tallyspark.sources.tables import RawTables
-from tallyspark.session import stable_checkpoint
+from tallyspark.session import scratch_folder
 
 # Default run time of a score run when the caller gives none.
 DEFAULT_AS_OF = "2025-01-02 02:00:00"
@@ -27,49 +29,28 @@ class Books:
     """Cleaned tables and derived facts of one landing folder ``root``.
 
     ``statement_filter`` optionally restricts the statement rows (for example
-    to fiscal years before a cut-off) for every derived fact. Use
-    :meth:`of` to share one instance (and its persisted tables) per session
-    and folder.
+    to fiscal years before a cut-off) for every derived fact. With ``staged``,
+    tables are written once and read back.
     """
 
-    _open: dict = {}
-
-    @classmethod
-    def of(cls, spark: SparkSession, root: str) -> "Books":
-        """The shared, unfiltered Books of ``root`` in this session."""
-        key = (spark.sparkContext.applicationId, root.rstrip("/"))
-        books = cls._open.get(key)
-        if books is None:
-            books = cls._open[key] = cls(spark, root)
-        return books
-
-    @classmethod
-    def release_all(cls) -> None:
-        """Unpersist every shared Books' tables and forget them."""
-        for books in cls._open.values():
-            books.release()
-        cls._open.clear()
-
-    def release(self) -> None:
-        for value in list(self.__dict__.values()):
-            if isinstance(value, DataFrame) and value.is_cached:
-                value.unpersist()
-        self.__dict__.clear()
-
-    def __init__(self, spark: SparkSession, root: str, statement_filter=None, persist: bool = True):
+    def __init__(self, spark: SparkSession, root: str, statement_filter=None, staged: bool = False):
         self.spark = spark
         self.root = root
         self.raw = RawTables(spark, root)
         self._filter = statement_filter
-        self._persist = persist
+        self._staged = staged
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialise a table that many plans reuse as a reliable checkpoint.
+    @cached_property
+    def run(self) -> "Books":
+        """The same tables, written once each for the run of one query or job."""
+        return self if self._staged else Books(self.spark, self.root, self._filter, staged=True)
 
-        The checkpoint lives in the shared checkpoint folder, survives lost
-        executors, and cuts the lineage, so every plan built on it stays small.
-        """
-        return stable_checkpoint(df) if self._persist else df
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self._staged:
+            return df
+        folder = scratch_folder(self.spark, "books")
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
     def _statements(self, df: DataFrame) -> DataFrame:
         return self._keep(df if self._filter is None else df.filter(self._filter))
@@ -116,40 +97,36 @@ class Books:
     def growth(self) -> DataFrame:
         return self._keep(growth.growth_analysis(self.pl, self.prices, self.master, self.parsed_growth))
 
+    def _write_ahead(self, *names: str) -> None:
+        """Write tables that do not depend on one another at the same time."""
+        with ThreadPoolExecutor(len(names)) as pool:
+            list(pool.map(lambda name: getattr(self, name), names))
+
     @cached_property
     def dimension_scores(self) -> DataFrame:
-        return self._keep(scoring.dimension_scores(self.pl, self.bs, self.cf, self.growth))
+        run = self.run
+        run._write_ahead("master", "pl", "bs", "cf", "parsed_growth", "prices")
+        return run._keep(scoring.dimension_scores(run.pl, run.bs, run.cf, run.growth))
 
     def scores(self, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
         """health_scores for one run time."""
-        return scoring.health_scores(self.pl, self.bs, self.cf, self.growth, self.master, as_of,
-                                     dims=self.dimension_scores)
+        return scoring.health_scores(self.dimension_scores, self.run.master, as_of)
 
     @cached_property
     def latest_scores(self) -> DataFrame:
         """Each company's latest score run (a single run at the default time)."""
-        return self._keep(self.scores())
+        return self.scores()
 
     def features(self, preset: str = "peer") -> DataFrame:
-        """Standardised company feature vectors of a preset (kept per preset)."""
-        cache = self.__dict__.setdefault("_features", {})
-        if preset not in cache:
-            from tallyspark.operators import similarity
-            cache[preset] = self._keep(similarity.company_features(self.pl, self.bs, self.cf, self.parsed_growth,
-                                                                   self.master, preset))
-        return cache[preset]
-
-    @cached_property
-    def clusters(self) -> DataFrame:
-        """k-means assignment at the best k over the cluster features."""
-        from tallyspark.operators import clustering
-        return self._keep(clustering.kmeans_clusters(self.features("cluster")))
+        """Standardised company feature vectors of a preset."""
+        run = self.run
+        run._write_ahead("master", "pl", "bs", "cf", "parsed_growth")
+        return run._keep(similarity.company_features(run.pl, run.bs, run.cf, run.parsed_growth, run.master, preset))
 
     @cached_property
     def peers(self) -> DataFrame:
         """Exact five nearest peers by cosine similarity of the peer features."""
-        from tallyspark.operators import similarity
-        return self._keep(similarity.cosine_peers(self.features("peer")))
+        return self.run._keep(similarity.cosine_peers(self.features("peer")))
 
 
 def latest_run(history: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def load_star(spark: SparkSession, raw_root: str, warehouse_root: str) -> DataFr
     Facts of unknown companies or periods are dropped. Dimensions keep their ids
     across reloads (new sectors and periods are numbered after the existing ones).
     """
-    b = Books.of(spark, raw_root)
+    b = Books(spark, raw_root).run
     wh = Warehouse(spark, warehouse_root)
     create_warehouse(spark, warehouse_root)
     wh.upsert("dim_company", b.master, ["symbol"])
@@ -61,7 +61,7 @@ def write_score_run(wh: Warehouse, scores: DataFrame, as_of: datetime | str) ->
 
 def nightly_scoring(spark: SparkSession, raw_root: str, warehouse_root: str, as_of: datetime | str) -> DataFrame:
     """Score every company for ``as_of``, replace that day's scores and the ML insights."""
-    b = Books.of(spark, raw_root)
+    b = Books(spark, raw_root).run
     wh = Warehouse(spark, warehouse_root)
     create_warehouse(spark, warehouse_root)
     scores = b.scores(as_of)
@@ -75,7 +75,7 @@ def nightly_scoring(spark: SparkSession, raw_root: str, warehouse_root: str, as_
 
 def refresh_warehouse(spark: SparkSession, raw_root: str, warehouse_root: str, as_of: datetime | str) -> DataFrame:
     """The whole nightly batch in dependency order; returns the six load checks."""
-    b = Books.of(spark, raw_root)
+    b = Books(spark, raw_root).run
     wh = Warehouse(spark, warehouse_root)
     load_star(spark, raw_root, warehouse_root)
     checks = clean.quality_checks(b.master, b.pl, b.bs, b.cf, wh.read("dim_year"), wh.read("dim_health_label"))

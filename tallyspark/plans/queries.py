@@ -21,53 +21,53 @@ from tallyspark.sources import sql_dump, warehouse
 
 def clean_company_master(spark: SparkSession, root: str) -> DataFrame:
     """dim_company: cleaned company master with sector."""
-    return Books.of(spark, root).master
+    return Books(spark, root).master
 
 
 def clean_profit_loss(spark: SparkSession, root: str) -> DataFrame:
     """Typed profit-and-loss rows per company and period."""
-    return Books.of(spark, root).pl
+    return Books(spark, root).pl
 
 
 def clean_balance_sheet(spark: SparkSession, root: str) -> DataFrame:
     """Typed balance-sheet rows per company and period."""
-    return Books.of(spark, root).bs
+    return Books(spark, root).bs
 
 
 def clean_cash_flow(spark: SparkSession, root: str) -> DataFrame:
     """Typed cash-flow rows per company and period."""
-    return Books.of(spark, root).cf
+    return Books(spark, root).cf
 
 
 def build_dim_year(spark: SparkSession, root: str) -> DataFrame:
     """The period dimension of the three statement sheets."""
-    return Books.of(spark, root).dim_year
+    return Books(spark, root).dim_year
 
 
 def parse_growth_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Parsed growth cells, one row per company and period."""
-    return Books.of(spark, root).parsed_growth
+    return Books(spark, root).parsed_growth
 
 
 def unpivot_pros_cons(spark: SparkSession, root: str) -> DataFrame:
     """Manual insights: one row per non-empty pro or con."""
-    return Books.of(spark, root).pros_cons
+    return Books(spark, root).pros_cons
 
 
 def load_report_links(spark: SparkSession, root: str) -> DataFrame:
     """Annual-report links of known companies."""
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return clean.load_report_links(b.raw.report_links, b.master)
 
 
 def build_lookup_dims(spark: SparkSession, root: str) -> DataFrame:
     """The sector dimension of a first build."""
-    return clean.build_sector_dim(Books.of(spark, root).master)
+    return clean.build_sector_dim(Books(spark, root).master)
 
 
 def orphan_report(spark: SparkSession, root: str) -> DataFrame:
     """Symbols the sheets mention that the company master lacks, with rows lost."""
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return clean.orphan_report(b.master, {
         "profitandloss": b.pl, "balancesheet": b.bs, "cashflow": b.cf, "analysis": b.parsed_growth,
         "prosandcons": b.pros_cons, "report_links": clean.report_link_rows(b.raw.report_links),
@@ -76,7 +76,7 @@ def orphan_report(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """The six load checks, reported as rows."""
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return clean.quality_checks(b.master, b.pl, b.bs, b.cf, b.dim_year, clean.health_bands(spark))
 
 
@@ -84,27 +84,27 @@ def quality_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per company, the last non-null value of each profit-and-loss measure."""
-    return panel.latest_snapshot(Books.of(spark, root).pl)
+    return panel.latest_snapshot(Books(spark, root).pl)
 
 
 def yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-on-year sales and profit growth per fiscal period."""
-    return panel.yoy_growth(Books.of(spark, root).pl)
+    return panel.yoy_growth(Books(spark, root).pl)
 
 
 def period_growth(spark: SparkSession, root: str) -> DataFrame:
     """Period-to-period sales and profit growth, TTM included."""
-    return panel.period_growth(Books.of(spark, root).pl)
+    return panel.period_growth(Books(spark, root).pl)
 
 
 def last_n_periods(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The last n statement rows per company."""
-    return panel.last_n_periods(Books.of(spark, root).pl, n)
+    return panel.last_n_periods(Books(spark, root).pl, n)
 
 
 def align_profit_and_cash(spark: SparkSession, root: str) -> DataFrame:
     """Net profit beside operating cash flow per company and fiscal year."""
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return panel.align_profit_and_cash(b.pl, b.cf, b.master)
 
 
@@ -112,102 +112,103 @@ def align_profit_and_cash(spark: SparkSession, root: str) -> DataFrame:
 
 def period_cagr(spark: SparkSession, root: str) -> DataFrame:
     """Sales and profit CAGR over 10, 5 and 3 years."""
-    return growth_ops.period_cagr(Books.of(spark, root).pl)
+    return growth_ops.period_cagr(Books(spark, root).pl)
 
 
 def ttm_growth(spark: SparkSession, root: str) -> DataFrame:
     """Growth from the last fiscal year to the trailing twelve months."""
-    return growth_ops.ttm_growth(Books.of(spark, root).pl)
+    return growth_ops.ttm_growth(Books(spark, root).pl)
 
 
 def roe_proxy(spark: SparkSession, root: str) -> DataFrame:
     """Return-on-equity proxy per company and period."""
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return growth_ops.roe_proxy(b.pl, b.master)
 
 
 def stock_cagr(spark: SparkSession, root: str) -> DataFrame:
     """Share-price CAGR over 10, 5 and 3 years."""
-    return growth_ops.stock_cagr(Books.of(spark, root).prices)
+    return growth_ops.stock_cagr(Books(spark, root).prices)
 
 
 def growth_analysis(spark: SparkSession, root: str) -> DataFrame:
     """The growth-analysis fact: parsed rows overwritten by computed ones."""
-    return Books.of(spark, root).growth
+    return Books(spark, root).growth
 
 
 def fallback_cagr(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard CAGR for companies without growth rows."""
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return growth_ops.fallback_cagr(b.pl, b.parsed_growth)
 
 
 def ingest_prices(spark: SparkSession, root: str) -> DataFrame:
     """The stock-price fact from landed quotes."""
-    return Books.of(spark, root).prices
+    return Books(spark, root).prices
 
 
 # --------------------------------------------------------------------------- scores
 
 def score_profitability(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.score_profitability(Books.of(spark, root).pl)
+    return scoring.score_profitability(Books(spark, root).pl)
 
 
 def score_growth(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return scoring.score_growth(b.pl, b.growth)
 
 
 def score_leverage(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.score_leverage(Books.of(spark, root).bs)
+    return scoring.score_leverage(Books(spark, root).bs)
 
 
 def score_cashflow(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return scoring.score_cashflow(b.cf, b.pl)
 
 
 def score_dividend(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.score_dividend(Books.of(spark, root).pl)
+    return scoring.score_dividend(Books(spark, root).pl)
 
 
 def score_trend(spark: SparkSession, root: str) -> DataFrame:
-    return scoring.score_trend(Books.of(spark, root).pl)
+    return scoring.score_trend(Books(spark, root).pl)
 
 
 def health_scores(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Weighted health score and label per company for one run time."""
-    return Books.of(spark, root).scores(as_of)
+    return Books(spark, root).scores(as_of)
 
 
 def score_contributions(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return scoring.score_contributions(Books.of(spark, root).scores(as_of))
+    return scoring.score_contributions(Books(spark, root).scores(as_of))
 
 
 def weight_sensitivity(spark: SparkSession, root: str, delta: float = 0.05) -> DataFrame:
-    return scoring.weight_sensitivity(Books.of(spark, root).latest_scores, delta)
+    return scoring.weight_sensitivity(Books(spark, root).latest_scores, delta)
 
 
 # --------------------------------------------------------------------------- insights
 
 def _features(b: Books) -> DataFrame:
+    b = b.run
     return insights.statement_features(b.pl, b.bs, b.cf, b.growth, b.master)
 
 
 def statement_strengths(spark: SparkSession, root: str) -> DataFrame:
-    return insights.statement_strengths(_features(Books.of(spark, root)))
+    return insights.statement_strengths(_features(Books(spark, root)))
 
 
 def statement_risks(spark: SparkSession, root: str) -> DataFrame:
-    return insights.statement_risks(_features(Books.of(spark, root)))
+    return insights.statement_risks(_features(Books(spark, root)))
 
 
 def score_insights(spark: SparkSession, root: str) -> DataFrame:
-    return insights.score_insights(Books.of(spark, root).latest_scores)
+    return insights.score_insights(Books(spark, root).latest_scores)
 
 
 def scorecard_insights(spark: SparkSession, root: str) -> DataFrame:
-    return insights.scorecard_insights(Books.of(spark, root).latest_scores)
+    return insights.scorecard_insights(Books(spark, root).latest_scores)
 
 
 # --------------------------------------------------------------------------- serving routes
@@ -215,8 +216,8 @@ def scorecard_insights(spark: SparkSession, root: str) -> DataFrame:
 def list_companies(spark: SparkSession, root: str, search: str | None = None, sector: str | None = None,
                    health_label: str | None = None, ordering: str = "symbol") -> DataFrame:
     """Filtered, ordered company list."""
-    b = Books.of(spark, root)
-    return serving.list_companies(b.master, b.latest_scores, search, sector, health_label, ordering)
+    b = Books(spark, root)
+    return serving.list_companies(b.master, b.latest_scores if health_label else None, search, sector, health_label, ordering)
 
 
 def paginate(spark: SparkSession, root: str, page: int = 2, size: int = 20) -> DataFrame:
@@ -225,7 +226,7 @@ def paginate(spark: SparkSession, root: str, page: int = 2, size: int = 20) -> D
 
 
 def company_detail(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
-    return serving.company_detail(Books.of(spark, root).master, symbols)
+    return serving.company_detail(Books(spark, root).master, symbols)
 
 
 def _peers(b: Books) -> DataFrame:
@@ -238,7 +239,7 @@ def _features_of(b: Books, preset: str) -> DataFrame:
 
 def company_profile(spark: SparkSession, root: str) -> DataFrame:
     """Nested profile per company: latest score, first pros and cons, ranked peers."""
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     feats = _features(b)
     machine = insights.statement_strengths(feats).unionByName(insights.statement_risks(feats))
     manual = clean.unpivot_pros_cons(b.raw.prosandcons, keep_order=True)
@@ -246,28 +247,40 @@ def company_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statement_history(spark: SparkSession, root: str, kind: str = "pl") -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     statement = {"pl": b.pl, "bs": b.bs, "cf": b.cf}[kind]
     return serving.statement_history(statement, b.master, kind)
 
 
+def balance_sheet_history(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    """All balance-sheet values of known companies in period order."""
+    b = Books(spark, root)
+    return serving.full_history(b.bs, b.master, symbols)
+
+
+def cash_flow_history(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    """All cash-flow values of known companies in period order."""
+    b = Books(spark, root)
+    return serving.full_history(b.cf, b.master, symbols)
+
+
 def company_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return serving.company_analysis(Books.of(spark, root).growth)
+    return serving.company_analysis(Books(spark, root).growth)
 
 
 def company_peers(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.company_peers(_peers(b), b.master)
 
 
 def leaderboard(spark: SparkSession, root: str, n: int = 20, sector: str | None = None) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.leaderboard(b.latest_scores, b.master, n, sector)
 
 
 # Symbols of the default comparison request: the first three of the master plus one unknown.
 def compare_companies(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     if symbols is None:
         symbols = [r["symbol"] for r in b.master.select("symbol").orderBy("symbol").limit(3).collect()]
         symbols = [s.lower() for s in symbols] + ["NOT-A-COMPANY"]
@@ -275,101 +288,101 @@ def compare_companies(spark: SparkSession, root: str, symbols: list[str] | None
 
 
 def sector_summary(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.sector_summary(b.latest_scores, b.master)
 
 
 def anomaly_feed(spark: SparkSession, root: str, method: str = "zscore", metric: str | None = None,
                  symbol: str | None = None, limit: int = 200) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.anomaly_feed(anomalies.zscore_anomalies(b.pl, b.bs, b.master), method, metric, symbol, limit)
 
 
 def health_overview(spark: SparkSession, root: str, label: str | None = None, sector: str | None = None) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.health_overview(b.latest_scores, b.master, label, sector)
 
 
 def company_kpis(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.company_kpis(b.pl, b.bs, b.cf, b.master)
 
 
 def leverage_overview(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.leverage_overview(b.pl, b.bs, b.master)
 
 
 def leverage_rankings(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.leverage_rankings(b.pl, b.bs, b.master, b.latest_scores)
 
 
 def dividend_overview(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.dividend_overview(b.pl, b.master)
 
 
 def shareholder_series(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.shareholder_series(b.pl, b.master)
 
 
 def top_bottom_n(spark: SparkSession, root: str, metric: str = "sales", n: int = 10) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     latest = panel.latest_snapshot(b.pl).join(b.master.select("symbol"), "symbol", "left_semi")
     return serving.top_bottom_n(latest, metric, n)
 
 
 def top_n_per_sector(spark: SparkSession, root: str, n: int | None = 4) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return serving.top_n_per_sector(b.latest_scores, b.master, n)
 
 
 # --------------------------------------------------------------------------- BI measures
 
 def revenue_measures(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return measures.revenue_measures(b.pl, b.master)
 
 
 def yoy_measures(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return measures.yoy_measures(b.pl, b.master)
 
 
 def cagr_measures(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return measures.cagr_measures(b.growth, b.master)
 
 
 def profitability_measures(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return measures.profitability_measures(b.pl, b.master)
 
 
 def roe_measures(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return measures.roe_measures(b.master, b.growth)
 
 
 def leverage_measures(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return measures.leverage_measures(b.bs, b.master)
 
 
 def latest_leverage_measures(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return measures.latest_leverage_measures(b.bs, b.master)
 
 
 def cash_measures(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return measures.cash_measures(b.cf, b.pl, b.master)
 
 
 def dividend_measures(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return measures.dividend_measures(b.pl, b.master)
 
 
@@ -380,15 +393,15 @@ def _latest(b: Books) -> DataFrame:
 
 
 def summary_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.summary_statistics(_latest(Books.of(spark, root)))
+    return profiling.summary_statistics(_latest(Books(spark, root)))
 
 
 def approx_summary_statistics(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.summary_statistics(_latest(Books.of(spark, root)), approximate=True)
+    return profiling.summary_statistics(_latest(Books(spark, root)), approximate=True)
 
 
 def histogram(spark: SparkSession, root: str, column: str = "sales", bins: int = 30) -> DataFrame:
-    return profiling.histogram(_latest(Books.of(spark, root)), column, bins)
+    return profiling.histogram(_latest(Books(spark, root)), column, bins)
 
 
 # Default bucket edges of the health-score distribution.
@@ -396,63 +409,63 @@ SCORE_EDGES = [0, 10, 20, 30, 40, 50, 60, 70, 80, 90, 101]
 
 
 def bucket_counts(spark: SparkSession, root: str, edges: list[float] = SCORE_EDGES) -> DataFrame:
-    return profiling.bucket_counts(Books.of(spark, root).latest_scores, "overall_score", edges)
+    return profiling.bucket_counts(Books(spark, root).latest_scores, "overall_score", edges)
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.correlation_matrix(_latest(Books.of(spark, root)))
+    return profiling.correlation_matrix(_latest(Books(spark, root)))
 
 
 def sector_medians(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.sector_medians(_latest(Books.of(spark, root)))
+    return profiling.sector_medians(_latest(Books(spark, root)))
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.null_profile(Books.of(spark, root).pl)
+    return profiling.null_profile(Books(spark, root).pl)
 
 
 def year_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.year_coverage(Books.of(spark, root).pl)
+    return profiling.year_coverage(Books(spark, root).pl)
 
 
 def iqr_outliers(spark: SparkSession, root: str, metric: str = "debt_to_equity") -> DataFrame:
-    return profiling.iqr_outliers(_latest(Books.of(spark, root)), metric)
+    return profiling.iqr_outliers(_latest(Books(spark, root)), metric)
 
 
 def growth_normality(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.growth_normality(panel.yoy_growth(Books.of(spark, root).pl))
+    return profiling.growth_normality(panel.yoy_growth(Books(spark, root).pl))
 
 
 def qq_points(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.qq_points(panel.yoy_growth(Books.of(spark, root).pl))
+    return profiling.qq_points(panel.yoy_growth(Books(spark, root).pl))
 
 
 def pivot_metric(spark: SparkSession, root: str, sector: str = "IT Services") -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return profiling.pivot_metric(b.pl, b.master, sector)
 
 
 def fcf_distribution(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return profiling.fcf_distribution(b.cf, b.master)
 
 
 def interest_coverage_risk(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return profiling.interest_coverage_risk(b.pl, b.master)
 
 
 def average_dividend_payout(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return profiling.average_dividend_payout(b.pl, b.master)
 
 
 def profit_leverage_quadrant(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.profit_leverage_quadrant(_latest(Books.of(spark, root)))
+    return profiling.profit_leverage_quadrant(_latest(Books(spark, root)))
 
 
 def label_distribution(spark: SparkSession, root: str, of: str = "health_label") -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     if of == "health_label":
         return profiling.label_distribution(b.latest_scores, "health_label")
     if of == "trend":
@@ -463,11 +476,11 @@ def label_distribution(spark: SparkSession, root: str, of: str = "health_label")
 
 
 def roe_spread(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
-    return profiling.roe_spread(Books.of(spark, root).growth, n)
+    return profiling.roe_spread(Books(spark, root).growth, n)
 
 
 def population_counts(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     tables = {"dim_company": b.master, "fact_profit_loss": b.known(b.pl), "fact_balance_sheet": b.known(b.bs),
               "fact_cash_flow": b.known(b.cf), "fact_analysis": b.growth, "fact_pros_cons": b.known(b.pros_cons),
               "fact_stock_price": b.prices}
@@ -477,12 +490,12 @@ def population_counts(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- anomalies
 
 def zscore_anomalies(spark: SparkSession, root: str, threshold: float = 2.5) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return anomalies.zscore_anomalies(b.pl, b.bs, b.master, threshold)
 
 
 def anomaly_timeline(spark: SparkSession, root: str, n: int = 8) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return anomalies.anomaly_timeline(anomalies.zscore_anomalies(b.pl, b.bs, b.master), b.pl, n)
 
 
@@ -496,88 +509,100 @@ def _anomaly_features(b: Books) -> DataFrame:
 
 
 def isolation_forest_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return _forest(Books.of(spark, root))
+    return _forest(Books(spark, root))
 
 
 def combine_anomaly_flags(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    b = Books.of(spark, root)
-    return anomalies.combine_anomaly_flags(anomalies.zscore_anomalies(b.pl, b.bs, b.master), _forest(b), as_of)
+    b = Books(spark, root)
+    return anomalies.combine_anomaly_flags(anomalies.zscore_anomalies(b.pl, b.bs, b.master), b.known(_forest(b)), as_of)
 
 
 def anomaly_method_overlap(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
-    return anomalies.anomaly_method_overlap(anomalies.zscore_anomalies(b.pl, b.bs, b.master), _forest(b))
+    b = Books(spark, root)
+    return anomalies.anomaly_method_overlap(anomalies.zscore_anomalies(b.pl, b.bs, b.master), b.known(_forest(b)))
 
 
 # --------------------------------------------------------------------------- features, peers, clusters
 
 def company_features(spark: SparkSession, root: str, preset: str = "peer") -> DataFrame:
-    return _features_of(Books.of(spark, root), preset)
+    return _features_of(Books(spark, root), preset)
 
 
 def cosine_peers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return similarity.cosine_peers(_features_of(Books.of(spark, root), "peer"), k)
+    return similarity.cosine_peers(_features_of(Books(spark, root), "peer"), k)
 
 
 def approx_cosine_peers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return similarity.approx_cosine_peers(_features_of(Books.of(spark, root), "peer"), k)
+    return similarity.approx_cosine_peers(_features_of(Books(spark, root), "peer"), k)
 
 
 def peer_sector_check(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return similarity.peer_sector_check(_peers(b), b.master)
 
 
 def kmeans_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return Books.of(spark, root).clusters
+    """Cluster of each company at the best number of clusters."""
+    return clustering.kmeans_clusters(Books(spark, root).features("cluster"))
+
+
+def kmeans_report(spark: SparkSession, root: str) -> DataFrame:
+    """Inertia and silhouette for every number of clusters tried."""
+    return clustering.kmeans_report(Books(spark, root).features("cluster"))
 
 
 def cluster_profiles(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
-    clusters = b.clusters
+    """Mean features of each cluster."""
+    b = Books(spark, root).run
     raw = similarity.raw_company_features(b.pl, b.bs, b.cf, b.parsed_growth, b.master, "cluster")
-    return clustering.cluster_profiles(raw, clusters, b.master)
+    return clustering.cluster_profiles(raw, clustering.kmeans_clusters(b.features("cluster")), b.master)
+
+
+def cluster_sector_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Companies per sector and cluster."""
+    b = Books(spark, root).run
+    return clustering.cluster_sector_counts(clustering.kmeans_clusters(b.features("cluster")), b.master)
 
 
 def dbscan_clusters(spark: SparkSession, root: str, eps: float = 1.5, min_samples: int = 3) -> DataFrame:
-    return clustering.dbscan_clusters(_features_of(Books.of(spark, root), "cluster"), eps, min_samples)
+    return clustering.dbscan_clusters(_features_of(Books(spark, root), "cluster"), eps, min_samples)
 
 
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
-    return clustering.pca_projection(_features_of(Books.of(spark, root), "cluster"))
+    return clustering.pca_projection(_features_of(Books(spark, root), "cluster"))
 
 
 # --------------------------------------------------------------------------- trends and forecasts
 
 def trend_labels(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return trends.trend_labels(b.pl, b.master)
 
 
 def sales_trend_fit(spark: SparkSession, root: str) -> DataFrame:
-    b = Books.of(spark, root)
+    b = Books(spark, root)
     return trends.sales_trend_fit(b.pl, b.master)
 
 
 def linear_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return trends.linear_forecast(Books.of(spark, root).pl)
+    return trends.linear_forecast(Books(spark, root).pl)
 
 
 def holt_forecast(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:
-    return trends.holt_forecast(Books.of(spark, root).pl, top_n)
+    return trends.holt_forecast(Books(spark, root).pl, top_n)
 
 
 # --------------------------------------------------------------------------- sources, sinks and jobs
 
 def ingest_sql_dump(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the complete INSERT statements of the filings dump."""
-    rows, _report = sql_dump.ingest_sql_dump(Books.of(spark, root).raw.dump_lines)
+    rows, _report = sql_dump.ingest_sql_dump(Books(spark, root).raw.dump_lines)
     return rows
 
 
 def export_sql_inserts(spark: SparkSession, root: str) -> DataFrame:
     """The manual pros and cons as reloadable INSERT statements (written to a scratch folder too)."""
-    pros_cons = Books.of(spark, root).pros_cons
+    pros_cons = Books(spark, root).pros_cons
     lines = sql_dump.export_sql_inserts(pros_cons, "fact_pros_cons", ["symbol", "is_pro", "text", "source"],
                                         keep=["symbol", "is_pro"])
     sql_dump.write_sql_inserts(lines, scratch_folder(spark, "pros-cons-sql"))
@@ -606,5 +631,5 @@ def nightly_scoring(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 
 def upsert_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Merge restated profit-and-loss rows into the originally loaded rows."""
-    target, batch = jobs.restatement_batches(Books.of(spark, root))
+    target, batch = jobs.restatement_batches(Books(spark, root))
     return jobs.upsert_restatements(target, batch)

@@ -100,7 +100,7 @@ def test_missing_dimensions_count_as_fifty(spark):
                                  "symbol string, profitability_score double, growth_score double, leverage_score double, "
                                  "cashflow_score double, dividend_score double, trend_score double")
     master = spark.createDataFrame([("A",)], "symbol string")
-    row = scoring.health_scores(None, None, None, None, master, "2025-01-01 00:00:00", dims=dims).first()
+    row = scoring.health_scores(dims, master, "2025-01-01 00:00:00").first()
     assert row["overall_score"] == 60.0 and row["health_label"] == "AVERAGE"
 
 
