@@ -1,9 +1,9 @@
 """Distribution profiles of the companies' latest figures.
 
 Statistics are single aggregates (partial on each map task, merged after the
-shuffle). Exact quantiles (``percentile``, ``median``) hold each group's values
-in one task, which is what an exact answer needs; the approximate variants use
-``percentile_approx`` sketches whose memory does not grow with the data.
+shuffle). Exact quantiles number the values of each group in ranges, so that no
+task holds a whole group; the approximate variants use ``percentile_approx``
+sketches, which need one pass only.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.ranking import with_global_position
+from tallyspark.functions.ranking import exact_quantiles, with_global_position
 from tallyspark.operators.panel import annual_rows, latest_values
+from tallyspark.session import stable_checkpoint
 
 SUMMARY_METRICS = ["sales", "net_profit", "opm_pct", "net_profit_margin_pct", "interest_coverage",
                    "debt_to_equity", "equity_ratio", "operating_activity", "free_cash_flow"]
@@ -29,13 +30,16 @@ def summary_statistics(latest: DataFrame, metrics: list[str] = SUMMARY_METRICS,
                        accuracy: int = 10000) -> DataFrame:
     """n, mean, sample sd, min, quartiles (linear interpolation), max per metric."""
     v = F.col("value")
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quart = F.percentile_approx(v, probs, accuracy) if approximate else F.percentile(v, probs)
-    agg = _long(latest, metrics).groupBy("metric").agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"),
-        F.min(v).alias("min"), quart.alias("_q"), F.max(v).alias("max"))
+    probs = [0.25, 0.5, 0.75]
+    long = _long(latest, metrics)
+    stats = [F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd"), F.min(v).alias("min"), F.max(v).alias("max")]
+    if approximate:  # one pass, so nothing is staged
+        agg = long.groupBy("metric").agg(*stats, F.percentile_approx(v, probs, accuracy).alias("q"))
+    else:
+        long = stable_checkpoint(long)
+        agg = long.groupBy("metric").agg(*stats).join(exact_quantiles(long, ["metric"], "value", probs), "metric")
     return agg.select("metric", "n", "mean", F.when(F.col("n") >= 2, F.col("sd")).alias("sd"), "min",
-                      F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max")
+                      F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max")
 
 
 def histogram(values: DataFrame, column: str, bins: int = 30) -> DataFrame:
@@ -100,13 +104,16 @@ def correlation_matrix(latest: DataFrame, metrics: list[str] = CORRELATION_METRI
 
 def sector_medians(latest: DataFrame) -> DataFrame:
     """Median latest margins, revenue and D/E per sector, with the count of known D/E."""
-    return latest.groupBy("sector").agg(
-        F.median("opm_pct").alias("median_opm_pct"),
-        F.median("net_profit_margin_pct").alias("median_net_margin_pct"),
-        F.median("sales").alias("median_sales"),
-        F.median("debt_to_equity").alias("median_debt_to_equity"),
-        F.count("debt_to_equity").alias("de_count"),
-    )
+    names = {"opm_pct": "median_opm_pct", "net_profit_margin_pct": "median_net_margin_pct", "sales": "median_sales",
+             "debt_to_equity": "median_debt_to_equity"}
+    latest = stable_checkpoint(latest.select("sector", *names))
+    long = latest.select("sector", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in names])))
+    medians = exact_quantiles(long, ["sector", "metric"], "value", [0.5]).groupBy(F.col("sector").alias("_sector")).agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("q")[0])).alias(name) for m, name in names.items()])
+    sectors = latest.groupBy("sector").agg(F.count("debt_to_equity").alias("de_count"))
+    joined = sectors.join(medians, F.col("sector").eqNullSafe(F.col("_sector")), "left")
+    return joined.select("sector", *names.values(), "de_count")
 
 
 NULL_PROFILE_METRICS = ["sales", "expenses", "operating_profit", "net_profit", "eps", "dividend_payout_pct", "interest"]
@@ -130,8 +137,8 @@ def year_coverage(pl: DataFrame) -> DataFrame:
 def iqr_outliers(latest: DataFrame, metric: str = "debt_to_equity", k: float = 1.5) -> DataFrame:
     """Companies strictly outside the interquartile fences of a latest figure."""
     x = F.col(metric)
-    present = latest.filter(x.isNotNull())
-    q = present.agg(F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias("q")).scalar()
+    present = stable_checkpoint(latest.filter(x.isNotNull()).select("symbol", x))
+    q = exact_quantiles(present, [], metric, [0.25, 0.75]).scalar()
     rows = present.select("symbol", x.alias("value")).withColumns({"q1": q[0], "q3": q[1]})
     iqr = F.col("q3") - F.col("q1")
     rows = rows.withColumns({"lower": F.col("q1") - k * iqr, "upper": F.col("q3") + k * iqr})
@@ -148,8 +155,8 @@ def growth_normality(values: DataFrame, column: str = "sales_yoy_pct", low: floa
     K2 = Z1^2 + Z2^2 and p = exp(-K2 / 2) (chi-square with 2 degrees of freedom).
     """
     x = F.col(column)
-    kept = values.filter(x.isNotNull() & (x > low) & (x < high))
-    agg = kept.agg(F.count(x).alias("n"), F.median(x).alias("median"), F.skewness(x).alias("g1"),
+    kept = stable_checkpoint(values.filter(x.isNotNull() & (x > low) & (x < high)).select(x))
+    agg = kept.agg(F.count(x).alias("n"), F.skewness(x).alias("g1"),
                    F.kurtosis(x).alias("g2"))
     n = F.when(F.col("n") >= 8, F.col("n").cast("double"))  # the test needs 8 values; with fewer all of it is null
     g1, g2 = F.when(F.col("n") >= 8, F.col("g1")), F.when(F.col("n") >= 8, F.col("g2"))
@@ -171,7 +178,8 @@ def growth_normality(values: DataFrame, column: str = "sales_yoy_pct", low: floa
     term2 = F.signum(denom) * F.pow((1.0 - 2.0 / a) / F.abs(denom), 1.0 / 3.0)
     z2 = (term1 - term2) / F.sqrt(2.0 / (9.0 * a))
     k2 = F.when((F.col("n") >= 8) & (denom != 0), z1 * z1 + z2 * z2)
-    staged = agg.withColumn("k2", k2)
+    median = exact_quantiles(kept, [], column, [0.5]).scalar()
+    staged = agg.withColumns({"k2": k2, "median": median[0]})
     return staged.select("n", "median", F.col("g1").alias("skewness"), F.col("g2").alias("excess_kurtosis"), "k2",
                          F.exp(-F.col("k2") / 2.0).alias("p_value"))
 
@@ -207,8 +215,9 @@ def normal_quantile(p: Column) -> Column:
 def qq_points(values: DataFrame, column: str = "sales_yoy_pct", low: float = -100.0, high: float = 200.0) -> DataFrame:
     """Normal Q-Q points (Filliben positions) with the least-squares line of value on quantile."""
     x = F.col(column)
-    kept = values.filter(x.isNotNull() & (x > low) & (x < high)).select(x.alias("value"))
-    numbered = with_global_position(kept, [F.col("value").asc()], "i")
+    kept = values.filter(x.isNotNull() & (x > low) & (x < high)).select(x.alias("value"), F.xxhash64(*values.columns).alias("_tie"))
+    # Gaps give many growth rates of exactly 0; the row's hash spreads equal values over tasks.
+    numbered = with_global_position(kept, [F.col("value").asc(), F.col("_tie").asc()], "i", kind="long")
     n = numbered.agg(F.count(F.lit(1))).scalar().cast("double")
     i = F.col("i").cast("double")
     mn = F.pow(F.lit(0.5), 1.0 / n)
@@ -263,9 +272,10 @@ def average_dividend_payout(pl: DataFrame, master: DataFrame) -> DataFrame:
 def profit_leverage_quadrant(latest: DataFrame) -> DataFrame:
     """Latest operating margin and D/E against the medians of both."""
     rows = latest.filter(F.col("opm_pct").isNotNull() & F.col("debt_to_equity").isNotNull())
-    m_opm = rows.agg(F.median("opm_pct")).scalar()
-    m_de = rows.agg(F.median("debt_to_equity")).scalar()
-    staged = rows.select("symbol", "opm_pct", "debt_to_equity", m_opm.alias("m_opm"), m_de.alias("m_de"))
+    rows = stable_checkpoint(rows.select("symbol", "opm_pct", "debt_to_equity"))
+    m_opm = exact_quantiles(rows, [], "opm_pct", [0.5]).scalar()
+    m_de = exact_quantiles(rows, [], "debt_to_equity", [0.5]).scalar()
+    staged = rows.select("symbol", "opm_pct", "debt_to_equity", m_opm[0].alias("m_opm"), m_de[0].alias("m_de"))
     return staged.withColumns({
         "margin": F.when(F.col("opm_pct") > F.col("m_opm"), "high").otherwise("low"),
         "leverage": F.when(F.col("debt_to_equity") > F.col("m_de"), "high").otherwise("low"),

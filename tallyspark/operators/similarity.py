@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import round_half_away
+from tallyspark.functions.ranking import exact_quantiles
 from tallyspark.functions.shipping import ship_by_value
+from tallyspark.session import stable_checkpoint
 
 # Feature order of the peer preset; the cluster preset drops the last one.
 PEER_FEATURES = ["opm_pct", "net_profit_margin_pct", "dividend_payout_pct", "debt_to_equity", "equity_ratio",
@@ -43,9 +45,11 @@ def raw_company_features(pl: DataFrame, bs: DataFrame, cf: DataFrame, parsed_gro
     symbols = pl.select("symbol").unionByName(bs.select("symbol")).unionByName(cf.select("symbol")).distinct()
     joined = (symbols.join(p, "symbol", "left").join(b, "symbol", "left").join(c, "symbol", "left")
               .join(g, "symbol", "left").join(master.select("symbol", "roe_percentage"), "symbol", "left"))
-    # One row of per-feature medians (bounded by the feature count) becomes literals.
-    medians = joined.agg(*[F.median(n).alias(n) for n in names]).first()
-    filled = joined.select("symbol", *[F.coalesce(F.col(n), F.lit(medians[n]).cast("double")).alias(n) for n in names])
+    joined = stable_checkpoint(joined.select("symbol", *names))
+    # One median per feature comes back and becomes a literal.
+    long = joined.select(F.inline(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names])))
+    medians = {r["feature"]: r["q"][0] for r in exact_quantiles(long, ["feature"], "value", [0.5]).collect()}
+    filled = joined.select("symbol", *[F.coalesce(F.col(n), F.lit(medians.get(n)).cast("double")).alias(n) for n in names])
     return filled
 
 
