@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import bpe, decontaminate, near_dups, outliers, pii
 from tallyspark.llm.queries import ranks_path
-from tallyspark.session import scratch_folder
+from tallyspark.session import scratch_folder, stable_checkpoint
 
 
 def _unused(docs: DataFrame, name: str) -> str:
@@ -31,11 +31,17 @@ def keep_usual_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each near-duplicate group, once."""
-    groups = near_dups.near_duplicate_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one row of each near-duplicate group, the one with the smallest doc_id.
+
+    Rows are told apart by a key of their own, so different texts stay under a null or
+    repeated doc_id. Rows without words are in no group, and all stay.
+    """
+    row = _unused(docs, "row")
+    keyed = stable_checkpoint(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_dups.near_duplicate_groups(keyed.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = keyed.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order)[row].alias(row))
+    return keyed.join(first.select(row), row, "left_semi").drop(row)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -70,3 +70,11 @@ def test_pipeline_stages_keep_clean_rows_and_columns(spark):
         assert stage(spark, docs.limit(0), folder).count() == 0
     last = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert last.count() == before and last.where("n_tokens * 4 != octet_length(token_ids)").count() == 0
+
+
+def test_different_texts_stay_under_null_and_repeated_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (8, texts[4]), (None, texts[4]), (7, texts[2])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(kept, key=lambda r: r["text"]) == [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])]
