@@ -9,7 +9,8 @@ density on that path is the threshold under which lists of links are left out
 
 Elements that are furniture by their meaning (navigation, forms, asides, scripts)
 or by a class, id or role that says so (adverts, cookie notices, reader comments)
-are removed before densities are computed.
+are removed before densities are computed. Such a name never removes a main or
+article element, nor one that contains them.
 
 Text is joined over inline elements; block elements and line breaks part it with
 one space. Null and empty pages, and pages without text, give an empty string.
@@ -34,11 +35,14 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "time", "tt", "u", "var", "wbr", "img", "br"}
 UNSEEN = {"script", "style", "noscript", "template", "head", "title", "iframe", "object", "svg", "canvas", "audio", "video",
           "button", "select", "textarea", "form", "nav", "footer", "aside", "menu", "dialog"}
-# Words in class, id or role that mark furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment-?list|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu"
-    r"|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|site-?header|social"
-    r"|sponsor\w*|subscribe|toolbar|widget|complementary)(?:$|[\s_-])", re.I)
+# Whole names in class, id or role that mark furniture: one of these words, alone or with words that only say which or where.
+_WORD = (r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|commentlist|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu"
+         r"|modal|nav[a-z]*|newsletter|notice|pagination|popup|promo[a-z]*|related|replies|search|share|sharing|sidebar"
+         r"|siteheader|site[_-]header|social|sponsor[a-z]*|subscribe|toolbar|widget|complementary)")
+_PLACE = (r"(?:area|bar|block|bottom|box|buttons?|container|form|global|inner|item|left|links?|list|main|media|mobile|outer|page|posts?|primary"
+          r"|right|secondary|section|signup|site|slot|top|unit|wrap|wrapper|[0-9]+)")
+FURNITURE = re.compile(rf"(?<!\S)(?:{_PLACE}[_-]+)*{_WORD}(?:[_-]+(?:{_WORD}|{_PLACE}))*(?!\S)", re.I)
+MARKS = ("article", "main")
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
              "option": {"option"}}
 CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4",
@@ -46,10 +50,11 @@ CLOSES_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset"
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "unseen", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "unseen", "named", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: "_Node | None", unseen: bool):
-        self.tag, self.parent, self.unseen, self.parts = tag, parent, unseen, []
+    def __init__(self, tag: str, parent: "_Node | None", unseen: bool, named: bool = False):
+        self.tag, self.parent, self.parts = tag, parent, []
+        self.unseen, self.named = unseen or named, named and not unseen  # named: unseen by its class, id or role alone
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
@@ -78,9 +83,14 @@ class _Tree(HTMLParser):
                 self.at = inside_p.parent
         words = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         inside_article = tag == "header" and self._within("article")
-        unseen = (tag in UNSEEN or tag == "header" and not inside_article or bool(words and FURNITURE.search(words))
-                  or any(k == "hidden" for k, _ in attrs))
-        node = _Node(tag, self.at, unseen)
+        unseen = tag in UNSEEN or tag == "header" and not inside_article or any(k == "hidden" for k, _ in attrs)
+        node = _Node(tag, self.at, unseen, bool(words and FURNITURE.search(words)))
+        if tag in MARKS:
+            around = node
+            while around is not None:
+                if around.named:
+                    around.unseen = around.named = False
+                around = around.parent
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node

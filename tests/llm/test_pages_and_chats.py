@@ -34,6 +34,9 @@ def test_archive_gives_back_every_page(spark):
     ("<div class='sidebar'>s</div><div id=c><h2>Head</h2><div><p>" + "long text here " * 20 + "</p><p>" + "more text " * 20
      + "</p></div></div><div class=comments><p>" + "reader words " * 90 + "</p></div><script>x='</p>'</script>",
      "Head " + ("long text here " * 20 + "more text " * 20).strip()),
+    ("<main class='content has-sidebar'><p>all of it</p></main>", "all of it"),
+    ("<div class='sidebar'><article class='post tag-social-media' id=menu><p>all of it</p></article></div><div class='site-footer'>f</div>", "all of it"),
+    ("<div class='no-comments'><p>all of it</p></div><div class='comment-list'>c</div><div role=navigation>n</div>", "all of it"),
 ])
 def test_page_text_is_the_article(html, text):
     assert density.main_text(html) == text
