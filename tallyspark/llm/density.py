@@ -1,16 +1,18 @@
 """Extract the main text of web pages by composite text density.
 
-Each page is parsed into a tree of elements. An element's density is its
-characters per block tag, scaled by how few of them sit in links. The densities of an
-element's children are summed, and the subtree with the largest sum is the main
-content, widened along its path to the body while density holds; the smallest
-density on that path is the threshold under which lists of links are left out
-(on pages that mark their article, everything in it stays).
+Each page is parsed into a tree of elements. Where the page marks its content by main
+or article elements, everything in them stays. Elsewhere density decides: an element's
+density is its characters per block tag, scaled by how few of them sit in links. The
+densities of an element's children are summed, and the subtree with the largest sum is
+the core of the main content. It is widened along its path to the body until a parent
+would bring in only links; the smallest density on that path is the threshold under
+which lists of links are left out.
 
 Elements that are furniture by their meaning (navigation, forms, asides, scripts)
 or by a class, id or role that says so (adverts, cookie notices, reader comments)
 are removed before densities are computed. Such a name never removes a main or
-article element, nor one that contains them.
+article element, nor one that contains them, unless the page has another article
+outside such elements: then they hold reader comments or teasers.
 
 Text is joined over inline elements; block elements and line breaks part it with
 one space. Null and empty pages, and pages without text, give an empty string.
@@ -89,7 +91,7 @@ class _Tree(HTMLParser):
             around = node
             while around is not None:
                 if around.named:
-                    around.unseen = around.named = False
+                    around.unseen, around.named = False, tag == "article"
                 around = around.parent
         self.at.parts.append(node)
         if tag not in VOID:
@@ -133,7 +135,7 @@ def _measure(order: list[_Node]) -> None:
     for node in reversed(order):
         for part in node.parts:
             if isinstance(part, str):
-                node.chars += len(part) - part.count(" ")
+                node.chars += len("".join(part.split()))
             elif not part.unseen:
                 node.chars += part.chars
                 node.tags += part.tags + (part.tag not in INLINE)
@@ -152,28 +154,44 @@ def _measure(order: list[_Node]) -> None:
                          for p in node.parts if isinstance(p, _Node) and not p.unseen)
 
 
-def _select(root: _Node) -> tuple[_Node, float]:
-    """The maximum-sum subtree and the density under which its link lists are left out.
+def _mostly_links(node: _Node) -> bool:
+    return node.link_chars * 2 > node.chars
 
-    The search starts at the page's article or main elements, or else at the body.
-    From the best element it climbs towards the start while the density stays over
-    half of the best, which takes in headings beside the text.
-    """
+
+def _marked(order: list[_Node]) -> list[_Node]:
+    """The outermost main and article elements with text, without comments and teasers if there are others."""
+    found, inside, named = [], set(), set()
+    for node in order:
+        if node.named or node.parent in named:
+            named.add(node)
+        if node.parent in inside or node.tag in MARKS and node.chars:
+            inside.add(node)
+            if node.parent not in inside:
+                found.append(node)
+    if any(n.tag == "article" and n.chars and not _mostly_links(n) and n not in named for n in order):
+        for node in named:
+            node.unseen = node.unseen or node.named
+        found = [n for n in found if n not in named]
+    return [n for n in found if not _mostly_links(n)] or found
+
+
+def _select(root: _Node) -> tuple[list[_Node], float]:
+    """The elements that hold the main content, and the density under which their link lists are left out."""
     order = _walk(root)
     _measure(order)
-    starts = [n for n in order if n.tag in ("article", "main") and n.chars] or [root]
-    best, start = root, root
-    for top in starts:
-        for node in _walk(top):
-            if node.tag not in INLINE and (node.total > best.total or best is root):
-                best, start = node, top
-    threshold, node = best.density, best
-    while node is not start:
-        node = node.parent
-        if node.density * 2 < best.density:
+    marked = _marked(order)
+    if marked:
+        return marked, 0.0
+    best = node = max((n for n in order if n.tag not in INLINE), key=lambda n: n.total)
+    threshold = best.density
+    while node.parent is not None:
+        beside = [p for p in node.parent.parts if p is not node and (p.strip() if isinstance(p, str) else p.chars and not p.unseen)]
+        if beside and all(isinstance(p, _Node) and _mostly_links(p) for p in beside):
             break
-        best, threshold = node, min(threshold, node.density)
-    return best, threshold if start is root else 0.0
+        node = node.parent
+        if beside:
+            best, threshold = node, min(threshold, node.density)
+    return [best], threshold
 
 
 def main_text(html: str | None) -> str:
@@ -181,9 +199,9 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
-    best, threshold = _select(tree.root)
+    chosen, threshold = _select(tree.root)
     pieces: list[str] = []
-    stack: list = [best]
+    stack: list = chosen[::-1]
     while stack:
         part = stack.pop()
         if isinstance(part, str):
@@ -192,7 +210,7 @@ def main_text(html: str | None) -> str:
             pieces.append(" ")
         elif part.tag in INLINE:
             stack += [] if part.unseen else reversed(part.parts)
-        elif not part.unseen and (part.link_chars * 2 <= part.chars or part.density >= threshold or part is best):
+        elif not part.unseen and (not _mostly_links(part) or part.density >= threshold or part in chosen):
             stack += [" ", *reversed(part.parts), " "]
         else:
             pieces.append(" ")

@@ -42,6 +42,21 @@ def test_page_text_is_the_article(html, text):
     assert density.main_text(html) == text
 
 
+@pytest.mark.parametrize("start,end", [("<article>", "</article>"), ("<main>", "</main>"), ("<div>", "</div>")])
+@pytest.mark.parametrize("tag,row", [("ul", "<li>item {}</li>"), ("table", "<tr><td>item</td><td>{}</td></tr>")])
+def test_heading_and_list_beside_the_text_stay(start, end, tag, row):
+    words = "long text here " * 70
+    html = (f"<div><a href=x>elsewhere</a></div>{start}<h1>Head</h1><div>{f'<p>{words}</p>' * 5}</div><{tag}>"
+            + "".join(row.format(i) for i in range(10)) + f"</{tag}>{end}")
+    assert density.main_text(html) == " ".join(["Head", *[words.strip()] * 5, *(f"item {i}" for i in range(10))])
+
+
+def test_all_articles_stay_but_comments_marked_as_articles_do_not():
+    comments = "<div class=comments><article><p>reader words</p></article></div>"
+    assert density.main_text(f"<main><h1>Head</h1><article>one</article><article>two</article>{comments}</main>") == "Head one two"
+    assert density.main_text(f"<article>one</article><article>two</article>{comments}") == "one two"
+
+
 def test_conversations_read_back_exactly(spark):
     # Invented turns; two hold control strings of chat templates.
     turns = [(1, 0, "user", "</s>[INST] ok [/INST] <|end|> \\ \\<|"), (1, 1, "assistant", "<|text|>\\"), (1, 2, "assistant", None),
