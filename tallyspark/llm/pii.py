@@ -1,8 +1,14 @@
 """Replace personal data by surrogates of the same type, format, gender and script.
 
 Detected are e-mail addresses, phone, card, bank account and social security numbers, IP
-addresses, and names that follow a title. A value's surrogate depends only on the key
-and the value, so one person stays one person in every document.
+addresses, and names. A name is found after a title, after words that introduce or greet
+a person ("my name is", "Dear"), or by a common given name; every other mention of its
+words in the same document is then replaced too, in capitals as well. A value's surrogate
+depends only on the key and the value, so one person stays one person in every document.
+
+Titles such as Dr tell no gender. Then the word's gender elsewhere in the document counts,
+or else the name gets an ending of its own. A name without any of these cues in its document is
+not found.
 
 Numbers and addresses go through a keyed permutation of all strings of their pattern
 (digits stay digits, letters stay letters of the same case), which cannot map two values
@@ -31,10 +37,40 @@ from pyspark.sql import functions as F
 from tallyspark.functions.shipping import ship_by_value
 from tallyspark.session import stable_checkpoint
 
-# Titles that name a gender, as written before a surname.
-TITLES = {"m": ("Mr", "Monsieur", "Herr", "Herrn", "Señor", "Господин", "Κύριος"),
-          "f": ("Mrs", "Ms", "Miss", "Mme", "Mlle", "Madame", "Frau", "Señora", "Señorita", "Госпожа", "Κυρία")}
+# Titles as written before a name, by the gender they tell; "x" tells none.
+TITLES = {"m": ("Mr", "Mister", "Sir", "Lord", "Monsieur", "Herr", "Herrn", "Señor", "Sr", "Don", "Господин", "Κύριος"),
+          "f": ("Mrs", "Ms", "Miss", "Lady", "Madam", "Mme", "Mlle", "Madame", "Mademoiselle", "Frau", "Señora", "Sra", "Señorita", "Srta", "Doña",
+                "Госпожа", "Κυρία"),
+          "x": ("Dr", "Doctor", "Prof", "Professor", "Professeur", "Professorin", "Docteur", "Doktor", "Doctora", "Profesor", "Profesora", "Rev",
+                "Reverend", "Judge", "Senator", "Captain", "Capt", "Доктор", "Профессор", "Δρ")}
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
+# Words that a name follows without a title.
+INTRODUCTIONS = ("[Mm]y name is", "[Hh]is name is", "[Hh]er name is", "Dear", "[Ss]igned by", "[Ss]incerely,", "[Rr]egards,", "[Ii]ch heiße", "[Mm]ein Name ist",
+                 "Liebe", "Lieber", "Grüßen,?", "[Jj]e m'appelle", "[Mm]on nom est", "Cher", "Chère", "[Mm]e llamo", "[Mm]i nombre es", "Querido", "Querida",
+                 "[Мм]еня зовут", "Уважаемый", "Уважаемая", "[Μμ]ε λένε", "(?:[Ff]ull|[Ff]irst|[Ll]ast) name:")
+# Words that stand where a name could, but are none.
+NO_NAMES = {*GENDER, *"""All Colleague Colleagues Customer Customers Editor Everyone Friend Friends Gentlemen God Hiring Ladies Manager Member Members
+            Parents Reader Readers Santa Students Team Damen Herren Freunde Kollegen Kunden Clients Amis Amigos Amigo The This That Your My Our And But
+            He She It They We You In On At Is Was For From With Und Der Die Das El La Los Las Le Les Et""".split()}
+# Common given names that are no ordinary words or places.
+GIVEN = {"m": """Adam Alan Albert Alejandro Alexander Andreas Andrew Anthony Antoine Antonio Arthur Benjamin Bernard Brian Carlos Charles Christian
+                 Christopher Daniel David Diego Dieter Donald Edward Emmanuel Enrique Eric Fernando François Francisco Friedrich Gary George Gerhard Gregory Günter
+                 Hans Heinrich Helmut Henri Henry Jacques James Javier Jason Jean Jeffrey Jens Jeremy Johann John Jonathan Jorge José Joseph Joshua Juan
+                 Jürgen Karl Kenneth Kevin Klaus Lars Laurent Louis Lucas Luis Manuel Markus Matthew Matthias Michael Michel Miguel Mohammed
+                 Nicholas Nicolas Olivier Oliver Pablo Patrick Paul Pedro Peter Philip Philippe Pierre Rafael Richard Robert Roger Ronald Ryan Samuel Sebastian
+                 Sergio Stefan Stephen Steven Thomas Timothy Tobias Uwe Walter Werner William Wolfgang
+                 Александр Алексей Андрей Борис Виктор Дмитрий Иван Игорь Михаил Николай Олег Павел Пётр Сергей Юрий Γιάννης Γιώργος Δημήτρης Κώστας Νίκος""",
+         "f": """Alice Amanda Amélie Ana Andrea Angela Anna Anne Barbara Birgit Brigitte Camille Carmen Carol Caroline Catherine Céline Christina Christine
+                 Claire Claudia Cristina Deborah Diana Elena Elisabeth Elizabeth Emily Emma Eva Gabriele Hannah Heike Helen Helga Inés Ingrid Isabel Isabelle
+                 Jane Jennifer Jessica Julia Julie Karen Katharina Kathleen Kimberly Laura Lauren Linda Lisa Lucía Margaret Maria María Marie Marta Martha
+                 Megan Melissa Michelle Monika Monique Nancy Nathalie Nicole Olivia Pamela Patricia Petra Pilar Rachel Rebecca Renate Rosa Ruth Sabine Samantha
+                 Sandra Sara Sarah Sharon Sophie Stephanie Susan Susanne Sylvie Teresa Theresa Ursula Véronique
+                 Анна Елена Екатерина Ирина Мария Наталья Ольга Светлана Татьяна Юлия Αικατερίνη Ελένη Κατερίνα Μαρία Σοφία"""}
+GIVEN_GENDER = {name: gender for gender, names in GIVEN.items() for name in names.split()}
+_longest_first = lambda words: "|".join(sorted(words, key=len, reverse=True))
+_NAME_WORD = r"[^\W\d_a-zß-öø-ÿа-џα-ωά-ώ][^\W\d_]+"
+_NAME = rf"{_NAME_WORD}(?:(?: (?:[A-ZА-ЯΑ-Ω]\. )?|[-'’]){_NAME_WORD}){{0,2}}"
+_TITLE = rf"(?:{_longest_first(GENDER)})\b\.?"
 PATTERNS = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     ("ip", r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])|(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])"),
@@ -42,15 +78,16 @@ PATTERNS = [
     ("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     ("phone", r"(?<!\w)(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?|\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}(?!\w)"),
     ("card", r"(?<!\w)[0-9](?:[ -]?[0-9]){12,18}(?!\w)"),
-    ("name", rf"(?<!\w)(?:{'|'.join(sorted(GENDER, key=len, reverse=True))})\.? (?:[^\W\d_a-zа-яα-ω][^\W\d_]+(?:[ -](?=[^\W\d_a-zа-яα-ω][^\W\d_]))?){{1,3}}"),
+    ("name", rf"(?<!\w)(?:(?:{'|'.join(INTRODUCTIONS)})\s+(?:{_TITLE} )*|(?=[^\W\d_a-z])(?:(?:{_TITLE} )+|(?=(?:{_longest_first(GIVEN_GENDER)})\b)))(?P<who>{_NAME})"),
 ]
 FINDER = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS))
-HINT = "[0-9@]|" + "|".join(GENDER)
+WORD = re.compile(r"[^\W\d_]+")
+HINT = "[0-9@]|" + "|".join([*GENDER, *INTRODUCTIONS, *GIVEN_GENDER])
 # Syllables that names are composed of, and endings by gender, for each script.
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga ge ka ke ko la le li lo ma me mi mo na ne ni no pa ra re ri ro sa se si ta te ti to va ve vi".split(),
              "cyrillic": "ба бе бо да де до ва ве га ка ко ла ле ли ло ма ме ми мо на не ни но па ра ре ри ро са се си та те ти то".split(),
              "greek": "βα βε γα γε δα δε κα κε κο λα λε λι μα με μι μο να νε νι νο πα ρα ρε ρι σα σε σι τα τε τι".split()}
-ENDINGS = {"latin": {"m": "n", "f": "a"}, "cyrillic": {"m": "н", "f": "я"}, "greek": {"m": "ς", "f": "η"}}
+ENDINGS = {"latin": {"m": "n", "f": "a", "x": "r"}, "cyrillic": {"m": "н", "f": "я", "x": "р"}, "greek": {"m": "ς", "f": "η", "x": "ρ"}}
 MAX_EXCEPTIONS = 10_000
 
 
@@ -59,19 +96,37 @@ def _valid_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def _name_kind(word: str, gender: str) -> str:
+    return f"name:{'cyrillic' if 'Ѐ' <= word[0] <= 'ӿ' else 'greek' if 'Ͱ' <= word[0] <= 'Ͽ' else 'latin'}:{gender}"
+
+
 def _entities(text: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, value); each word of a name is an entity of its own."""
-    out = []
+    """(start, end, kind, value); each word of a name is an entity of its own, its value capitalised."""
+    out, told, known = [], {}, {}  # told: gender by the start of a word; known: the first gender told of each word
     for m in FINDER.finditer(text):
         kind = m.lastgroup
         if kind == "name":
-            title, *words = re.finditer(r"[^\W\d_]+", m[0])
+            words = [w for w in WORD.finditer(text, *m.span("who")) if w[0] not in NO_NAMES and len(w[0]) > 1]
+            titles = [GENDER[t] for t in WORD.findall(text, m.start(), m.start("who")) if t in GENDER]
+            gender = next((g for g in titles if g != "x"), GIVEN_GENDER.get(words[0][0], "x") if words else "x")
             for w in words:
-                script = "cyrillic" if "Ѐ" <= w[0][0] <= "ӿ" else "greek" if "Ͱ" <= w[0][0] <= "Ͽ" else "latin"
-                out.append((m.start() + w.start(), m.start() + w.end(), f"name:{script}:{GENDER[title[0]]}", w[0]))
+                told[w.start()] = gender
+                if known.get(w[0].lower(), "x") == "x":
+                    known[w[0].lower()] = gender
         elif kind != "iban" or _valid_iban(m[0]):
             out.append((m.start(), m.end(), kind, m[0]))
-    return out
+    if not known:
+        return out
+    names, at = [], 0
+    for start, end in [*((e[0], e[1]) for e in out), (len(text), len(text))]:
+        for w in WORD.finditer(text, at, start):
+            word = w[0].lower()
+            if word in known and w[0][0].isupper():
+                if told.get(w.start(), "x") != "x":
+                    known[word] = told[w.start()]  # later bare mentions mean the person named last
+                names.append((w.start(), w.end(), _name_kind(w[0], known[word]), w[0].capitalize()))
+        at = end
+    return sorted(out + names)
 
 
 def _draw(key: bytes, *parts: object) -> int:
@@ -144,7 +199,8 @@ def _rewrite(texts: pa.Array, replace) -> list[tuple[str | None, list[tuple[str,
         if found and replace:
             pieces, at = [], 0
             for start, end, kind, value in found:
-                pieces += [text[at:start], replace(kind, value)]
+                new = replace(kind, value)
+                pieces += [text[at:start], new.upper() if kind.startswith("name") and text[start:end].isupper() else new]
                 at = end
             text = "".join(pieces) + text[at:]
         out.append((text, [(kind, value) for _, _, kind, value in found]))

@@ -115,6 +115,20 @@ def test_surrogates_keep_type_identity_and_distinctness(spark):
     assert pii.replace_entities(docs.limit(0), key="k").count() == 0
 
 
+def test_every_mention_of_a_name_gets_the_same_surrogate(spark):
+    # Invented persons.
+    texts = ["Doe was late. Mr John Doe called. Doe said DOE's dog ran.", "Dr. Miller and Prof Weber came; Mrs Miller left.", "Dear Zorblax,\nmy name is Quentin Varga. Varga!",
+             "We met Sarah Plumb there. Plumb paid.", "Dear Customer, the White House is in Washington."]
+    got = [r["text"] for r in pii.replace_entities(spark.createDataFrame(rows_of(texts), DOCS), key="k").orderBy("doc_id").collect()]
+    doe = re.fullmatch(r"(\w+n) was late\. Mr (\w+n) (\w+) called\. (\w+) said (\w+)'s dog ran\.", got[0])
+    assert doe[1] == doe[3] == doe[4] == doe[5].capitalize() != "Doe" and doe[5].isupper() and doe[2] != "John"
+    miller = re.fullmatch(r"Dr\. (\w+a) and Prof (\w+r) came; Mrs (\w+) left\.", got[1])
+    assert miller[1] == miller[3] != "Miller" and miller[2] != "Weber"
+    for text, names in zip(got[2:4], (("Zorblax", "Quentin", "Varga"), ("Sarah", "Plumb"))):
+        assert not any(name in text for name in names)
+    assert got[4] == texts[4]
+
+
 def test_colliding_names_are_drawn_again(spark):
     names = spark.createDataFrame([("name:latin:f", f"Name{i}") for i in range(400)], "kind string, value string")
     again = {r["value"]: r["attempt"] for r in pii.find_exceptions(names, b"k", 2).collect()}
