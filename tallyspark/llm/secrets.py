@@ -4,9 +4,10 @@ Three base patterns mark assignments (``token = "..."``), access keys and long
 hexadecimal strings. Their matches in the corpus are the labelled credentials from
 which one probabilistic automaton per kind is inferred: the examples form a prefix
 tree, whose states are merged while their continuation frequencies are
-statistically compatible. Every other token that mixes letters and digits is then scored by
-how much likelier its format is under an automaton than under chance, and kept
-as a ``format`` span when it wins clearly.
+statistically compatible. Every other token that mixes letters and digits, and is as long
+as the shortest labelled value (8 characters) or longer, is then scored by how much likelier
+its format is under an automaton than under chance, and kept as a ``format`` span when it
+wins clearly.
 
 The examples are a sample of at most ``max_examples`` distinct strings per kind,
 the ones with the smallest hashes; everything else covers all texts in full. Null texts
@@ -37,7 +38,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 # Cheap test for texts that can hold a base match or a token with a digit.
 HINT = r"[0-9]|(?i:password|passwd|secret|token|api_?key)|AKIA[A-Z]{12}|[a-f]{32}"
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+TOKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{MIN_VALUE},}}")
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 ALPHABET = 64
 

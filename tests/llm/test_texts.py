@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -97,6 +98,16 @@ def test_secret_formats_are_learned_from_examples(spark):
     assert secrets.learn_formats(docs.limit(0)) == []
 
 
+def test_short_secret_formats_are_found_outside_assignments():
+    # Invented credentials of 8 and 10 characters.
+    random.seed(4)
+    for n in (4, 6):
+        key = lambda: "qx" + "".join(random.choices("0123456789", k=n)) + "zk"
+        automata = [secrets.Automaton([key() for _ in range(200)])]
+        text = f"use {key()} or chapter12 of covid2019 with version-2"
+        assert [(s["kind"], s["start"], s["end"]) for s in secrets._spans(pa.array([text]), automata, 0.7).to_pylist()[0]] == [("format", 4, 8 + n)]
+
+
 def test_surrogates_keep_type_identity_and_distinctness(spark):
     # Invented persons and numbers.
     texts = [None, "", "Nothing personal in 2024.", "Mail ann.lee7@mail.example.org or +1 (212) 555-0187.", "Again: ann.lee7@mail.example.org, 10.20.30.40",
