@@ -4,7 +4,9 @@ Each text is described by a short vector of transformed statistics. For every
 (language, source) the minimum-covariance-determinant estimate of centre and
 spread is found by concentration steps: take the ``SUPPORT`` share of rows that
 are nearest by Mahalanobis distance, re-estimate from them, and repeat until no
-determinant shrinks. A text far from its group's centre is rejected. Everything is
+determinant shrinks. The covariance of the nearest rows is scaled up to that of all rows, and
+a text is rejected when its squared distance from its group's centre exceeds a chi-square
+quantile that one usual text in ``1 / REJECTED`` exceeds. Everything is
 DataFrame work; each step is one pass over a narrow table of statistics and
 aggregates partially, so one large source is no bottleneck.
 
@@ -16,6 +18,8 @@ that has fewer, none of its rows is rejected. Repeated rows count as often as th
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +32,28 @@ MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
 SUPPORT = 0.75
 FEATURES = ("log_word_length", "symbol_share", "duplicate_share", "repeated_share")
-# Smallest spread that counts, per feature: keeps groups without any symbols or repeats from rejecting the first one.
-FLOOR = (0.05, 0.05, 0.15, 0.15)
-CUTOFF = 30.0
+REJECTED = 0.001
+# Smallest spread that counts, per feature: keeps groups without any symbols or repeats from rejecting the first one. Each is small
+# enough for its feature to reject alone: in such a group, from 27% of lines or words repeated.
+FLOOR = (0.05, 0.05, 0.12, 0.12)
+
+
+def _chi_square(x: float, freedom: int) -> float:
+    """Distribution function for an even number of degrees of freedom."""
+    return 1 - math.exp(-x / 2) * sum((x / 2) ** k / math.factorial(k) for k in range(freedom // 2))
+
+
+def _chi_square_quantile(share: float, freedom: int) -> float:
+    low, high = 0.0, 1000.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if _chi_square(middle, freedom) < share else (low, middle)
+    return high
+
+
+CUTOFF = _chi_square_quantile(1 - REJECTED, len(FEATURES))
+# Covariance of all rows over that of their nearest SUPPORT share, for normal features.
+CONSISTENCY = SUPPORT / _chi_square(_chi_square_quantile(SUPPORT, len(FEATURES)), len(FEATURES) + 2)
 
 
 def text_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -119,7 +142,7 @@ def minimum_covariance_fits(rows: DataFrame) -> DataFrame:
         cut = near.groupBy("cell").agg(F.percentile_approx("d2", F.lit(SUPPORT), F.lit(1000)).alias("cut"))
         moments = near.join(cut, "cell").where("d2 <= cut").groupBy("cell").agg(
             *[F.avg(F.col("x")[i]).alias(f"c{i}") for i in d],
-            *[F.covar_pop(F.col("x")[i], F.col("x")[j]).alias(f"s{i}{j}") for i in d for j in range(i + 1)])
+            *[(CONSISTENCY * F.covar_pop(F.col("x")[i], F.col("x")[j])).alias(f"s{i}{j}") for i in d for j in range(i + 1)])
         new = stable_checkpoint(_with_cholesky(moments))
         if not first:  # a step that does not shrink a cell's determinant leaves its fit as it was
             both = fits.withColumnRenamed("fit", "old").join(new, "cell")

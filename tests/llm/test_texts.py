@@ -84,6 +84,20 @@ def test_outlier_statistics_equal_plain_counts_and_junk_is_rejected(spark):
     assert outliers.judge_texts(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_each_repeat_feature_rejects_alone(spark):
+    random.seed(6)
+    words = ["".join(random.choices("abcdefghij", k=random.randrange(2, 9))) for _ in range(400)]
+    line = lambda n: " ".join(random.choices(words, k=n))
+    usual = ["\n".join(line(6) for _ in range(20)) for _ in range(400)]
+    twice, run = line(5), line(12)
+    half = "\n".join(x for _ in range(10) for x in (line(7), twice))  # half of the lines, none long enough for a repeated run
+    runs = " ".join([run, line(60), run])  # a quarter of the words
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate([*usual, half, runs])], DOCS)
+    verdicts = [r["verdict"] for r in outliers.judge_texts(docs, ["doc_id"]).orderBy("doc_id").collect()]
+    assert not any(v["base_failed"] for v in verdicts) and [v["kept"] for v in verdicts[-2:]] == [False, False]
+    assert sum(v["kept"] for v in verdicts[:-2]) >= 396
+
+
 def test_secret_formats_are_learned_from_examples(spark):
     digest = lambda x: hashlib.sha1(str(x).encode()).hexdigest()
     # Invented credentials: none belongs to any service.
