@@ -201,3 +201,11 @@ def test_near_duplicate_groups_equal_brute_force(spark, width, percent):
                 group = [low if g == high else g for g in group]
     assert [got[i] for i in range(len(texts))] == group
     assert near_dups.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_members_of_a_bucket_are_linked_past_a_centre_unlike_them(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(words), " ".join([*words[:-1], "other"]), " ".join(f"v{i}" for i in range(60))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    members = spark.createDataFrame([(1, i, 56, 9 if i == 2 else 3) for i in range(3)], "key bigint, doc_id bigint, n bigint, company bigint")
+    assert sorted(near_dups._join_stars(members, docs, 5, 80).collect()) == [(0, 0), (1, 0)]
