@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.session import stable_checkpoint
+
 DUMP_TABLES = ["analysis", "prosandcons", "documents"]
 
 _START = r"^(INSERT|DROP|CREATE|LOCK|UNLOCK)\b|^--|^/\*"
@@ -120,5 +122,8 @@ def export_sql_inserts(df: DataFrame, table: str, columns: list[str], keep: list
 
 
 def write_sql_inserts(lines: DataFrame, path: str) -> None:
-    """Write the statements as one text file."""
-    lines.select("line").coalesce(1).write.mode("overwrite").text(path)
+    """Write the statements as one text file, in their order.
+
+    They are staged first, so that the one task that writes the file only copies finished lines.
+    """
+    stable_checkpoint(lines.select("line")).coalesce(1).write.mode("overwrite").text(path)

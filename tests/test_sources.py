@@ -1,5 +1,8 @@
 """SQL dump parsing, INSERT export round trip, price ingest and warehouse writes."""
 
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from tallyspark.sources import prices, sql_dump
 from tallyspark.sources.tables import PRICE_QUOTES_SCHEMA
 from tallyspark.sources.warehouse import Warehouse
@@ -91,3 +94,10 @@ def test_workbook_rows(spark, tmp_path):
     rows = ingest_workbooks(spark, str(tmp_path), ["id", "name", "extra"]).orderBy("source_row").collect()
     assert [(r["id"], r["name"], r["extra"], r["source_file"], r["source_row"]) for r in rows] == [
         ("7", "ABC", None, "a.xlsx", 3), ("x", None, "2.5", "a.xlsx", 4)]
+
+
+def test_insert_lines_are_made_in_parallel_and_written_to_one_file_in_order(spark, tmp_path):
+    task = F.udf(lambda i: f"{i} in task {TaskContext.get().partitionId()}")
+    sql_dump.write_sql_inserts(spark.range(0, 8, 1, 4).select(task("id").alias("line")), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("part-*")
+    assert file.read_text().splitlines() == [f"{i} in task {i // 2}" for i in range(8)]
