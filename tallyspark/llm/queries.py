@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, chat, classifier, decontaminate, density, near_dups, outliers, pii, secrets, warc
+from tallyspark.llm import bpe, chat, classifier, decontaminate, density, near_dups, outliers, phrases, pii, secrets, warc
 from tallyspark.session import scratch_folder
 
 
@@ -93,6 +93,11 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
 def chat_digests(messages: DataFrame) -> DataFrame:
     """Digests of the turns and of the text under the loss mask, read back from formatted conversations.
 

@@ -79,6 +79,12 @@ class Words:
         """Index of the first word of each row, with the total at the end."""
         return np.searchsorted(self.row, np.arange(len(self.offsets)))
 
+    def hash_of_code(self) -> np.ndarray:
+        """The hash of each word of the vocabulary."""
+        hashes = np.zeros(len(self.vocabulary), np.uint64)
+        hashes[self.code] = self.hash
+        return hashes
+
 
 def split_words(texts: pa.Array, table: np.ndarray, lower: bool = True) -> Words:
     data, offsets = text_bytes(texts)
