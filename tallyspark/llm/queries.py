@@ -6,12 +6,13 @@ the operators' own functions return texts, spans and files.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import bpe, chat, classifier, decontaminate, density, near_dups, outliers, phrases, pii, secrets, warc
+from tallyspark.llm import bpe, chat, classifier, decontaminate, density, near_dups, outliers, phrases, pii, secrets, url_rules, vector_codes, warc
 from tallyspark.session import scratch_folder
 
 
@@ -98,6 +99,25 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return phrases.collocations(_table(spark, folder, "documents"))
 
 
+# Sites and folders with their verdicts: (host, beginning of the path, verdict).
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of each page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(_table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "judged.*")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code and error of each embedding, the error of all with its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (codes.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+            .select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
 def chat_digests(messages: DataFrame) -> DataFrame:
     """Digests of the turns and of the text under the loss mask, read back from formatted conversations.
 
