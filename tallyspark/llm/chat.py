@@ -1,8 +1,8 @@
 """Write conversations of typed parts as training strings, and read them back.
 
 Each turn becomes ``<|turn|>role<|text|>body<|end|>``. A visitor goes through a
-message's parts in order: text is escaped and written, and each image, audio or
-document part becomes a numbered placeholder ``<|image:0|>``, with its
+message's parts in order: the text up to the next attachment is joined, escaped and written, so that a
+control string cannot hide in pieces, and each image, audio or document part becomes a numbered placeholder ``<|image:0|>``, with its
 reference and the number of tokens it expands to recorded beside the string.
 
 Control strings inside texts and roles, those of this template and of other
@@ -46,7 +46,7 @@ def text_part(text: Column) -> Column:
 
 def _visit(parts: Column) -> Column:
     """Flatten parts into (body, attachments); unknown kinds keep their text."""
-    empty = F.struct(F.array().cast("array<string>").alias("body"),
+    empty = F.struct(F.lit("").alias("body"), F.array().cast("array<string>").alias("texts"),
                      F.array().cast(f"array<{ATTACHMENT}>").alias("attachments"))
     rate = F.create_map(*[F.lit(x) for pair in TOKENS_PER_UNIT.items() for x in pair])
 
@@ -56,13 +56,15 @@ def _visit(parts: Column) -> Column:
         placeholder = F.concat(F.lit("<|"), part["kind"], F.lit(":"), slot.cast("string"), F.lit("|>"))
         record = F.struct(slot.alias("slot"), part["kind"].alias("kind"), part["ref"].alias("ref"),
                           F.ceil(F.coalesce(part["units"], F.lit(1.0)) * F.element_at(rate, part["kind"])).alias("tokens"))
+        text = F.coalesce(part["text"], F.lit(""))
         return F.struct(
-            F.concat(done["body"], F.array(F.when(attached, placeholder).otherwise(escape(part["text"])))).alias("body"),
+            F.when(attached, F.concat(done["body"], escape(F.array_join(done["texts"], "")), placeholder)).otherwise(done["body"]).alias("body"),
+            F.when(attached, F.array().cast("array<string>")).otherwise(F.concat(done["texts"], F.array(text))).alias("texts"),
             F.when(attached, F.concat(done["attachments"], F.array(record)))
             .otherwise(done["attachments"]).alias("attachments"))
 
     return F.aggregate(F.coalesce(parts, F.array().cast(f"array<{PART}>")), empty, step,
-                       lambda done: F.struct(F.array_join(done["body"], "").alias("body"),
+                       lambda done: F.struct(F.concat(done["body"], escape(F.array_join(done["texts"], ""))).alias("body"),
                                              done["attachments"].alias("attachments")))
 
 

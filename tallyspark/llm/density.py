@@ -1,12 +1,11 @@
 """Extract the main text of web pages by composite text density.
 
-Each page is parsed into a tree of elements. Where the page marks its content by main
-or article elements, everything in them stays. Elsewhere density decides: an element's
-density is its characters per block tag, scaled by how few of them sit in links. The
-densities of an element's children are summed, and the subtree with the largest sum is
-the core of the main content. It is widened along its path to the body until a parent
-would bring in only links; the smallest density on that path is the threshold under
-which lists of links are left out.
+Each page is parsed into a tree of elements. An element's density is its characters per
+block tag, scaled by how few of them sit in links. The densities of an element's children are
+summed, and the subtree with the largest sum is the core of the main content. Where the page
+marks what the core belongs to by main or article elements, all of these stays. Elsewhere the core is
+widened along its path to the body until a parent would bring in only links; the smallest
+density on that path is the threshold under which lists of links are left out.
 
 Elements that are furniture by their meaning (navigation, forms, asides, scripts)
 or by a class, id or role that says so (adverts, cookie notices, reader comments)
@@ -23,6 +22,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -65,11 +65,18 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("body", None, False)
+        self.open = Counter()  # elements not yet closed, by tag
+
+    def _leave(self, node):
+        """Close every open element up to and with ``node``."""
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "body"):
             while self.at.parent is not None and self.at.unseen:  # an unclosed head ends here
-                self.at = self.at.parent
+                self._leave(self.at)
             return
         closes = CLOSED_BY.get(tag)
         if closes or tag in CLOSES_P:
@@ -80,11 +87,11 @@ class _Tree(HTMLParser):
             while inside_p.parent is not None and inside_p.tag in INLINE:
                 inside_p = inside_p.parent
             if closes and node.tag in closes:
-                self.at = node.parent
+                self._leave(node)
             elif inside_p.tag == "p":
-                self.at = inside_p.parent
+                self._leave(inside_p)
         words = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        inside_article = tag == "header" and self._within("article")
+        inside_article = tag == "header" and self.open["article"] > 0
         unseen = tag in UNSEEN or tag == "header" and not inside_article or any(k == "hidden" for k, _ in attrs)
         node = _Node(tag, self.at, unseen, bool(words and FURNITURE.search(words)))
         if tag in MARKS:
@@ -96,26 +103,22 @@ class _Tree(HTMLParser):
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
-
-    def _within(self, tag: str) -> bool:
-        node = self.at
-        while node is not None and node.tag != tag:
-            node = node.parent
-        return node is not None
+            self.open[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID and self.at.tag == tag and tag not in ("html", "body"):
-            self.at = self.at.parent
+            self._leave(self.at)
 
     def handle_endtag(self, tag):
+        if not self.open[tag]:
+            return
         node = self.at
-        while node.parent is not None and node.tag != tag:
+        while node.tag != tag:
             if tag in INLINE and node.tag not in INLINE:  # a stray inline end tag closes no block
                 return
             node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        self._leave(node)
 
     def handle_data(self, data):
         self.at.parts.append(data)
@@ -154,6 +157,15 @@ def _measure(order: list[_Node]) -> None:
                          for p in node.parts if isinstance(p, _Node) and not p.unseen)
 
 
+def _around(node: _Node) -> set[_Node]:
+    """The elements that hold ``node``."""
+    out = set()
+    while node.parent is not None:
+        node = node.parent
+        out.add(node)
+    return out
+
+
 def _mostly_links(node: _Node) -> bool:
     return node.link_chars * 2 > node.chars
 
@@ -179,10 +191,11 @@ def _select(root: _Node) -> tuple[list[_Node], float]:
     """The elements that hold the main content, and the density under which their link lists are left out."""
     order = _walk(root)
     _measure(order)
-    marked = _marked(order)
-    if marked:
+    marked = _marked(order)  # hides comments and teasers
+    best = node = max((n for n in _walk(root) if n.tag not in INLINE), key=lambda n: n.total)
+    core = set(_walk(best)) | _around(best)
+    if any(n in core for n in marked):
         return marked, 0.0
-    best = node = max((n for n in order if n.tag not in INLINE), key=lambda n: n.total)
     threshold = best.density
     while node.parent is not None:
         beside = [p for p in node.parent.parts if p is not node and (p.strip() if isinstance(p, str) else p.chars and not p.unseen)]

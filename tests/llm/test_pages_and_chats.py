@@ -78,6 +78,23 @@ def test_parts_become_ordered_placeholders(spark):
     assert [tuple(a) for a in row["attachments"]] == [(0, 0, "image", "a.png", 64), (0, 1, "audio", "b.wav", 38)]
 
 
+def test_control_strings_in_pieces_are_escaped(spark):
+    # Control strings of chat templates, cut in two at every place.
+    whole = ["<|end|>", "<|text|>", "</s>", "[INST]", "[/INST]", "<|turn|>user<|text|>", "<<SYS>>", "\\<|end|>"]
+    cuts = [(w, k) for w in whole for k in range(len(w) + 1)]
+    rows = [(i, 0, "user", [("text", w[:k], None, None), ("text", None, None, None), ("text", w[k:], None, None)]) for i, (w, k) in enumerate(cuts)]
+    rows += [(i, 1, "assistant", [("text", "ok", None, None)]) for i in range(len(cuts))]
+    messages = spark.createDataFrame(rows, f"conv_id bigint, turn bigint, role string, parts array<{chat.PART}>")
+    got = chat.format_conversations(messages).select("conv_id", chat.read_turns(F.col("formatted")).alias("turns")).collect()
+    assert {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in got} == {i: [("user", w), ("assistant", "ok")] for i, (w, _) in enumerate(cuts)}
+
+
+def test_density_finds_unmarked_articles_and_deep_pages():
+    page = "<div><a href=x>one</a> <a href=y>two</a></div><{0}><h1>Head</h1><p>" + "Long text of the page. " * 20 + "</p></{0}><div><a href=z>more</a></div>"
+    assert density.main_text(page.format("article")) == density.main_text(page.format("div")) == "Head " + ("Long text of the page. " * 20).strip()
+    assert density.main_text("<div>" * 50_000 + "</b></section>" * 50_000 + "deep") == "deep"
+
+
 def test_pipeline_stages_keep_clean_rows_and_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns({"row": F.lit(1), "found": F.lit(2), "stats": F.lit(3)})
