@@ -15,7 +15,7 @@ Numbers and addresses go through a keyed permutation of all strings of their pat
 to one. Names are composed of syllables of their script, with an ending that fits the gender of
 the title. Before any text is changed, all distinct values of the corpus are checked:
 a surrogate that two values share, or that is itself a value in the corpus, is drawn
-again. Only these exceptions are broadcast; names get enough syllables to keep the
+again, a longer one if need be. Only these exceptions are broadcast; names get enough syllables to keep the
 expected number of them under a fixed bound.
 
 Null texts stay null, and texts without personal data stay as they are. An empty
@@ -72,7 +72,7 @@ _NAME_WORD = r"[^\W\d_a-zß-öø-ÿа-џα-ωά-ώ][^\W\d_]+"
 _NAME = rf"{_NAME_WORD}(?:(?: (?:[A-ZА-ЯΑ-Ω]\. )?|[-'’]){_NAME_WORD}){{0,2}}"
 _TITLE = rf"(?:{_longest_first(GENDER)})\b\.?"
 PATTERNS = [
-    ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
+    ("email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     ("ip", r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\w|\.[0-9])|(?<![\w:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     ("ssn", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
@@ -86,8 +86,11 @@ HINT = "[0-9@]|" + "|".join([*GENDER, *INTRODUCTIONS, *GIVEN_GENDER])
 # Syllables that names are composed of, and endings by gender, for each script.
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga ge ka ke ko la le li lo ma me mi mo na ne ni no pa ra re ri ro sa se si ta te ti to va ve vi".split(),
              "cyrillic": "ба бе бо да де до ва ве га ка ко ла ле ли ло ма ме ми мо на не ни но па ра ре ри ро са се си та те ти то".split(),
-             "greek": "βα βε γα γε δα δε κα κε κο λα λε λι μα με μι μο να νε νι νο πα ρα ρε ρι σα σε σι τα τε τι".split()}
-ENDINGS = {"latin": {"m": "n", "f": "a", "x": "r"}, "cyrillic": {"m": "н", "f": "я", "x": "р"}, "greek": {"m": "ς", "f": "η", "x": "ρ"}}
+             "greek": "βα βε γα γε δα δε κα κε κο λα λε λι μα με μι μο να νε νι νο πα ρα ρε ρι σα σε σι τα τε τι".split(),
+             "han": "安 白 春 德 东 飞 光 海 和 华 建 江 金 乐 林 龙 明 宁 平 青 仁 山 天 万 晓 新 星 永 玉 元 志 中".split()}
+ENDINGS = {"latin": {"m": "n", "f": "a", "x": "r"}, "cyrillic": {"m": "н", "f": "я", "x": "р"}, "greek": {"m": "ς", "f": "η", "x": "ρ"},
+           "han": {"m": "伟", "f": "芳", "x": "文"}}
+REDRAWS = 3  # surrogates of a value's own length that are tried before longer ones
 MAX_EXCEPTIONS = 10_000
 
 
@@ -97,7 +100,8 @@ def _valid_iban(text: str) -> bool:
 
 
 def _name_kind(word: str, gender: str) -> str:
-    return f"name:{'cyrillic' if 'Ѐ' <= word[0] <= 'ӿ' else 'greek' if 'Ͱ' <= word[0] <= 'Ͽ' else 'latin'}:{gender}"
+    script = "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "han" if "一" <= word[0] <= "鿿" else "latin"
+    return f"name:{script}:{gender}"
 
 
 def _entities(text: str) -> list[tuple[int, int, str, str]]:
@@ -121,7 +125,7 @@ def _entities(text: str) -> list[tuple[int, int, str, str]]:
     for start, end in [*((e[0], e[1]) for e in out), (len(text), len(text))]:
         for w in WORD.finditer(text, at, start):
             word = w[0].lower()
-            if word in known and w[0][0].isupper():
+            if word in known and not w[0][0].islower():  # some scripts have no capitals
                 if told.get(w.start(), "x") != "x":
                     known[word] = told[w.start()]  # later bare mentions mean the person named last
                 names.append((w.start(), w.end(), _name_kind(w[0], known[word]), w[0].capitalize()))
@@ -186,6 +190,11 @@ def surrogate(kind: str, value: str, key: bytes, syllables: int = 3, attempt: in
     body = value[fixed:len(value) - len(keep)]
     for _ in range(attempt + 1):
         body = _same_pattern(body, key, f"{kind}:{value[:fixed]}{keep}")
+    if attempt >= REDRAWS:  # few or no other strings have this pattern
+        number, letters = _draw(key, kind, value, attempt), "abcdefghijklmnopqrstuvwxyz" if kind == "email" else "0123456789"
+        for _ in range(attempt):
+            number, k = divmod(number, len(letters))
+            body += letters[k]
     return value[:fixed] + body + keep
 
 
