@@ -8,12 +8,15 @@ determinant shrinks. The covariance of the nearest rows is scaled up to that of
 a text is rejected when its squared distance from its group's centre exceeds a chi-square
 quantile that one usual text in ``1 / REJECTED`` exceeds. Everything is
 DataFrame work; each step is one pass over a narrow table of statistics and
-aggregates partially, so one large source is no bottleneck.
+aggregates partially, and the estimates go to the rows, so one large source is no bottleneck.
+
+A few rows say little about their group's spread. So each group has its own centre, but its spread is drawn towards
+the spread that rows have around their centres in all groups, as if ``PRIOR_ROWS`` such rows belonged to the group:
+small groups lean on it, and large ones hardly notice.
 
 Null texts count as empty. Rows that fail the base rules are rejected and take
-no part in the estimates. Null languages and sources form groups of their own;
-groups with fewer than ``min_rows`` rows share one pooled estimate, and if even
-that has fewer, none of its rows is rejected. Repeated rows count as often as they occur.
+no part in the estimates. Null languages and sources form groups of their own.
+Repeated rows count as often as they occur, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ REPEAT_WINDOW = 8
 SUPPORT = 0.75
 FEATURES = ("log_word_length", "symbol_share", "duplicate_share", "repeated_share")
 REJECTED = 0.001
+PRIOR_ROWS = 50
+# Most groups whose estimates are sent to all tasks, some 300 bytes each.
+BROADCAST_GROUPS = 200_000
 # Smallest spread that counts, per feature: keeps groups without any symbols or repeats from rejecting the first one. Each is small
 # enough for its feature to reject alone: in such a group, from 27% of lines or words repeated.
 FLOOR = (0.05, 0.05, 0.12, 0.12)
@@ -112,8 +118,9 @@ def _squared_distance(x: Column, fit: Column) -> Column:
 
 
 def _with_cholesky(moments: DataFrame) -> DataFrame:
-    """(cell, fit) from columns c0.. (centre) and s00, s10, s11.. (covariance)."""
+    """(cell, n, moments, fit) from columns c0.. (centre) and s00, s10, s11.. (covariance)."""
     d = len(FEATURES)
+    moments = moments.withColumn("moments", F.struct(*[c for c in moments.columns if c not in ("cell", "n")]))
     for i in range(d):
         for j in range(i + 1):
             rest = F.col(f"s{i}{j}") + (F.lit(FLOOR[i] ** 2) if i == j else 0.0)
@@ -122,52 +129,67 @@ def _with_cholesky(moments: DataFrame) -> DataFrame:
             moments = moments.withColumn(f"l{i}{j}", F.sqrt(F.greatest(rest, F.lit(FLOOR[i] ** 2 / 4))) if i == j
                                          else rest / F.col(f"l{j}{j}"))
     root = F.array(*[F.col(f"l{i}{j}") if j <= i else F.lit(0.0) for i in range(d) for j in range(d)])
-    return moments.select("cell", F.struct(
+    return moments.select("cell", "n", "moments", F.struct(
         F.array(*[F.col(f"c{i}") for i in range(d)]).alias("centre"), root.alias("root"),
         sum((2 * F.log(F.col(f"l{i}{i}")) for i in range(1, d)), 2 * F.log("l00")).alias("log_det")).alias("fit"))
 
 
+def _to_all(groups: DataFrame) -> DataFrame:
+    """One row per group, sent to all tasks unless there are too many."""
+    return F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups
+
+
 def minimum_covariance_fits(rows: DataFrame) -> DataFrame:
-    """(cell, fit) from rows (cell, x): centre and Cholesky root of each cell's tightest ``SUPPORT`` share."""
+    """(cell, n, moments) from rows (cell, x): centre c0.. and covariance s00, s10.. of each cell's tightest ``SUPPORT`` share of its n rows."""
     d = range(len(FEATURES))
     quartiles = rows.groupBy("cell").agg(*[
         F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.lit(1000)).alias(f"q{i}") for i in d])
     fits = stable_checkpoint(_with_cholesky(quartiles.select(
-        "cell", *[F.col(f"q{i}")[1].alias(f"c{i}") for i in d],
+        "cell", F.lit(0).cast("bigint").alias("n"), *[F.col(f"q{i}")[1].alias(f"c{i}") for i in d],
         *[(F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) if i == j else F.lit(0.0)).alias(f"s{i}{j}")
           for i in d for j in range(i + 1)])))
     first = True
     while True:
-        near = rows.join(fits, "cell").select("cell", "x", _squared_distance(F.col("x"), F.col("fit")).alias("d2"))
-        cut = near.groupBy("cell").agg(F.percentile_approx("d2", F.lit(SUPPORT), F.lit(1000)).alias("cut"))
-        moments = near.join(cut, "cell").where("d2 <= cut").groupBy("cell").agg(
+        near = rows.join(_to_all(fits), "cell").select("cell", "x", _squared_distance(F.col("x"), F.col("fit")).alias("d2"))
+        cut = stable_checkpoint(near.groupBy("cell").agg(F.percentile_approx("d2", F.lit(SUPPORT), F.lit(1000)).alias("cut"), F.count("*").alias("n")))
+        moments = near.join(_to_all(cut), "cell").where("d2 <= cut").groupBy("cell", "n").agg(
             *[F.avg(F.col("x")[i]).alias(f"c{i}") for i in d],
             *[(CONSISTENCY * F.covar_pop(F.col("x")[i], F.col("x")[j])).alias(f"s{i}{j}") for i in d for j in range(i + 1)])
         new = stable_checkpoint(_with_cholesky(moments))
         if not first:  # a step that does not shrink a cell's determinant leaves its fit as it was
-            both = fits.withColumnRenamed("fit", "old").join(new, "cell")
-            shrinks = F.col("fit.log_det") < F.col("old.log_det") - 1e-3
+            both = fits.select("cell", F.struct("n", "moments", "fit").alias("old")).join(new.select("cell", F.struct("n", "moments", "fit").alias("new")), "cell")
+            shrinks = F.col("new.fit.log_det") < F.col("old.fit.log_det") - 1e-3
             if both.where(shrinks).isEmpty():
                 return fits
-            new = stable_checkpoint(both.select("cell", F.when(shrinks, F.col("fit")).otherwise(F.col("old")).alias("fit")))
+            new = stable_checkpoint(both.select("cell", F.when(shrinks, F.col("new")).otherwise(F.col("old")).alias("kept")).select("cell", "kept.*"))
         fits, first = new, False
 
 
-def judge_texts(docs: DataFrame, keep: list[str], min_rows: int = 200) -> DataFrame:
-    """The columns in ``keep`` with the structs ``stats`` and ``verdict`` (base_failed, distance, kept)."""
-    rows = text_statistics(docs.withColumns({"__lang": F.col("lang"), "__source": F.col("source")}), [*keep, "__lang", "__source"])
-    rows = stable_checkpoint(rows.withColumn("__failed", base_failed(F.col("stats"))))
-    usable = rows.where(~F.col("__failed"))
-    cell = F.to_json(F.struct("__lang", "__source"))
-    large = usable.groupBy(cell.alias("cell")).count().where(F.col("count") >= min_rows).select("cell", F.lit(True).alias("large"))
-    usable = usable.withColumn("cell", cell).join(large, "cell", "left").withColumn("cell", F.when(F.col("large"), F.col("cell")).otherwise("pooled"))
-    vectors = stable_checkpoint(usable.select("cell", feature_vector(F.col("stats")).alias("x")))
-    sizes = vectors.groupBy("cell").count().where(F.col("count") >= min_rows)
-    fits = minimum_covariance_fits(vectors).join(sizes, "cell", "left_semi")
-    judged = (rows.withColumn("cell", cell).join(large, "cell", "left")
-              .withColumn("cell", F.when(F.col("large"), F.col("cell")).otherwise("pooled"))
-              .join(fits, "cell", "left"))
-    distance = F.when(~F.col("__failed"), _squared_distance(feature_vector(F.col("stats")), F.col("fit")))
-    return judged.select(*keep, "stats", F.struct(
-        F.col("__failed").alias("base_failed"), distance.alias("distance"),
-        (~F.col("__failed") & (F.coalesce(distance, F.lit(0.0)) <= CUTOFF)).alias("kept")).alias("verdict"))
+def group_fits(vectors: DataFrame) -> DataFrame:
+    """(cell, fit) from rows (cell, x): each group's centre and spread, the latter drawn towards that of all groups."""
+    own = minimum_covariance_fits(vectors)
+    from_centre = F.array(*[F.col("x")[i] - F.col(f"moments.c{i}") for i in range(len(FEATURES))])
+    apart = stable_checkpoint(vectors.join(_to_all(own), "cell").select(F.lit("all").alias("cell"), from_centre.alias("x")))
+    every = minimum_covariance_fits(apart).select("moments.*").first()
+    if every is None:
+        return own.select("cell", "fit")
+    share = F.col("n") / (F.col("n") + PRIOR_ROWS)
+    drawn = lambda c: share * F.col(f"moments.{c}") + (1 - share) * F.lit(every[c]) if c.startswith("s") else F.col(f"moments.{c}")
+    return _with_cholesky(own.select("cell", "n", *[drawn(c).alias(c) for c in every.asDict()])).select("cell", "fit")
+
+
+def judge_texts(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns in ``keep`` with the structs ``stats`` and ``verdict`` (base_failed, distance, kept).
+
+    They are staged together, so keep only what names the row.
+    """
+    cell = F.to_json(F.struct("lang", "source"))
+    rows = text_statistics(docs.select(F.struct(*keep).alias("row"), cell.alias("cell"), "text"), ["row", "cell"])
+    rows = stable_checkpoint(rows.withColumn("failed", base_failed(F.col("stats"))))
+    vectors = stable_checkpoint(rows.where("not failed").select("cell", feature_vector(F.col("stats")).alias("x")))
+    fits = stable_checkpoint(group_fits(vectors))
+    judged = rows.join(_to_all(fits), "cell", "left")
+    distance = F.when(~F.col("failed"), _squared_distance(feature_vector(F.col("stats")), F.col("fit")))
+    return judged.select("row.*", "stats", F.struct(
+        F.col("failed").alias("base_failed"), distance.alias("distance"),
+        (~F.col("failed") & (F.coalesce(distance, F.lit(0.0)) <= CUTOFF)).alias("kept")).alias("verdict"))

@@ -98,6 +98,16 @@ def test_each_repeat_feature_rejects_alone(spark):
     assert sum(v["kept"] for v in verdicts[:-2]) >= 396
 
 
+def test_small_groups_judge_by_their_own_centre(spark):
+    rng = random.Random(4)
+    text = lambda letters: "".join("x" * rng.randint(letters - 1, letters + 1) + chr(rng.randint(97, 122)) + " " for _ in range(200))
+    rows = [(i, text(5), "en", "a") for i in range(300)] + [(1000 + i, text(14), "xx", "b") for i in range(40)] + [(2000, text(14), "en", "a")]
+    docs = spark.createDataFrame(rows, DOCS).withColumns({"stats": F.lit(1), "cell": F.lit(2)})
+    got = {r["doc_id"]: r for r in outliers.judge_texts(docs, ["doc_id"]).collect()}
+    assert not got[2000]["verdict"]["kept"] and sum(r["verdict"]["kept"] for r in got.values()) == 340
+    assert outliers.judge_texts(docs, ["doc_id", "text"]).columns == ["doc_id", "text", "stats", "verdict"]
+
+
 def test_secret_formats_are_learned_from_examples(spark):
     digest = lambda x: hashlib.sha1(str(x).encode()).hexdigest()
     # Invented credentials: none belongs to any service.
@@ -154,6 +164,18 @@ def test_every_mention_of_a_name_gets_the_same_surrogate(spark):
     assert got[4] == texts[4]
 
 
+def test_surrogates_end_on_odd_values(spark):
+    # Invented addresses and numbers: one without a letter to change, all values of a short pattern, and very long runs.
+    every = " ".join(f"{i}@{k}.com" for i in range(10) for k in range(10))
+    texts = ["write to _@-.com now", every, "x" * 1_000_000, "7" * 1_000_000, "Mr 王小明 called. 王小明 paid.", "a@" + "b." * 200_000]
+    got = [r["text"] for r in pii.replace_entities(spark.createDataFrame(rows_of(texts), DOCS), key="k").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"write to _@-\w+\.com now", got[0])
+    assert len(set(got[1].split())) == 100 and not set(got[1].split()) & set(every.split())
+    assert got[2:4] == texts[2:4] and got[5] == texts[5]
+    name = re.fullmatch(r"Mr (\w+伟) called\. (\w+) paid\.", got[4])
+    assert name[1] == name[2] != "王小明"
+
+
 def test_colliding_names_are_drawn_again(spark):
     names = spark.createDataFrame([("name:latin:f", f"Name{i}") for i in range(400)], "kind string, value string")
     again = {r["value"]: r["attempt"] for r in pii.find_exceptions(names, b"k", 2).collect()}
