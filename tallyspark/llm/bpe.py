@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.shipping import ship_by_value
-from tallyspark.llm.words import as_bytes, mix, sliced, text_bytes
+from tallyspark.llm.words import as_bytes, mix, pack_numbers, sliced, text_bytes, unpack_numbers
 
 # The split pattern published with the rank files; _split_points states the same rules for arrays.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -93,17 +93,6 @@ def split_pieces(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.nda
     return pieces, np.bincount(row, minlength=len(texts))
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Compress small integers byte plane by byte plane."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.compress(planes.tobytes(), 3)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, np.ndarray, np.ndarray, list[pa.Array]]]:
     """(key, distinct pieces, the piece at each position, pieces per text, kept columns) of each block.
 
@@ -162,7 +151,7 @@ def _word_lists(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.R
             rows = []
             for a, b in zip(cuts, cuts[1:]):
                 own = as_bytes(words.take(pa.array(order[a:b])))
-                rows.append((int(shard[order[a]]), key, _pack(order[a:b]), _pack(np.array(list(map(len, own)))),
+                rows.append((int(shard[order[a]]), key, pack_numbers(order[a:b]), pack_numbers(np.array(list(map(len, own)))),
                              zstandard.compress(b"".join(own), 3)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                 pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()))], names=["shard", "block", "slots", "lengths", "words"])
@@ -172,8 +161,8 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for key, words, places, counts, kept in _blocks(batches):
         rows = pa.concat_arrays(kept)
         yield pa.RecordBatch.from_arrays([
-            pa.array([key], pa.int64()), pa.array([_pack(places)], pa.binary()),
-            pa.array([_pack(counts)], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
+            pa.array([key], pa.int64()), pa.array([pack_numbers(places)], pa.binary()),
+            pa.array([pack_numbers(counts)], pa.binary()), pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows),
         ], names=["block", "places", "counts", "kept"])
 
 
@@ -193,7 +182,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> D
             for row in range(len(batch)):
                 found, at = [], 0
                 words = zstandard.decompress(batch.column("words")[row].as_py())
-                for length in _unpack(batch.column("lengths")[row].as_py()).tolist():
+                for length in unpack_numbers(batch.column("lengths")[row].as_py()).tolist():
                     word, at = words[at:at + length], at + length
                     ids = known.get(word)
                     if ids is None:
@@ -201,8 +190,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> D
                     found.append(ids)
                 yield pa.RecordBatch.from_arrays([
                     batch.column("block").slice(row, 1), batch.column("slots").slice(row, 1),
-                    pa.array([_pack(np.array([len(x) for x in found]))], pa.binary()),
-                    pa.array([_pack(np.array([i for x in found for i in x]))], pa.binary())], names=["block", "slots", "sizes", "ids"])
+                    pa.array([pack_numbers(np.array([len(x) for x in found]))], pa.binary()),
+                    pa.array([pack_numbers(np.array([i for x in found for i in x]))], pa.binary())], names=["block", "slots", "sizes", "ids"])
                 if len(known) > 200_000:
                     known.clear()
 
@@ -215,9 +204,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], keep: list[str]) -> D
                 if block != at:
                     at, lists, start = block, [], None
                 if places is None:
-                    lists.append((_unpack(slots), _unpack(sizes), _unpack(ids)))
+                    lists.append((unpack_numbers(slots), unpack_numbers(sizes), unpack_numbers(ids)))
                     continue
-                places, counts = _unpack(places), _unpack(counts)
+                places, counts = unpack_numbers(places), unpack_numbers(counts)
                 if start is None:
                     start, length, flat = _id_table(lists)
                 if len(places) and (int(places.max()) >= len(length) or not length[places].all()):

@@ -26,19 +26,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.shipping import ship_by_value
-from tallyspark.llm.words import as_bytes, byte_table, mix, sliced, split_words, text_bytes
+from tallyspark.llm.words import byte_table, mix, pack_numbers, sliced, split_words, text_bytes, unpack_numbers
 from tallyspark.session import stable_checkpoint
 
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 BLANKS = b"\x20\x09"
 LONGEST = 4
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 # Suffixes that one task may hold at a time. Groups are filled to a quarter on average, and no prefix takes over an eighth.
 BUDGET = 4_000_000
+SHARES = 200  # parts of a language that are ranked on their own first
 UNKNOWN = "und"
 
 Heavy = dict[str, dict[bytes, int]]  # per language, the prefixes too large for one group, with their frequencies
@@ -85,8 +87,8 @@ def _summed(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _packed(rows: np.ndarray) -> list[np.ndarray]:
     """The columns as sort keys, two to a 64-bit number."""
-    wide = rows.astype(np.int64)
-    return [wide[:, k] << 32 | wide[:, k + 1] if k + 1 < wide.shape[1] else wide[:, k] for k in range(0, wide.shape[1], 2)]
+    wide = lambda k: rows[:, k].astype(np.int64)
+    return [wide(k) << 32 | rows[:, k + 1] if k + 1 < rows.shape[1] else wide(k) for k in range(0, rows.shape[1], 2)]
 
 
 def _new_from(rows: np.ndarray, depth: int) -> np.ndarray:
@@ -121,8 +123,8 @@ def _count_prefixes(docs: DataFrame, depth: int, heavy: Heavy) -> DataFrame:
     return (docs.mapInArrow(count, "lang string, phrase string, a bigint").groupBy("lang", "phrase").agg(F.sum("a").alias("a")))
 
 
-def _deal_suffixes(docs: DataFrame, groups: int, heavy: Heavy) -> DataFrame:
-    """The suffixes of the corpus in blocks, each of one language and group, with the words it uses."""
+def _deal_suffixes(docs: DataFrame, groups: dict[str, int], heavy: Heavy) -> DataFrame:
+    """The suffixes of the corpus in packed blocks, each of one language and group, with the words it uses."""
     def route(lang: str, vocabulary: list[bytes], hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
         key = hashes[rows[:, 0] - 1]
         split, wanted = np.ones(len(rows), bool), heavy.get(lang, {})
@@ -133,53 +135,42 @@ def _deal_suffixes(docs: DataFrame, groups: int, heavy: Heavy) -> DataFrame:
             split[at] = _within(rows[at], depth, vocabulary, wanted)
             following = np.append(hashes, np.uint64(0))[rows[:, depth] - 1]  # 0, the end of a piece, takes the last
             key = np.where(split, mix(key * np.uint64(3) + following), key)
-        return (mix(key) % np.uint64(groups)).astype(np.int64)
+        return (mix(key) % np.uint64(groups.get(lang, 1))).astype(np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, texts in _by_language(batch):
                 vocabulary, hashes, rows, counts = _suffixes(texts, LONGEST)
-                if not len(rows):
-                    continue
-                group = route(lang, vocabulary, hashes, rows)
+                group = route(lang, vocabulary, hashes, rows) if len(rows) else np.zeros(0, np.int64)
                 order = np.argsort(group, kind="stable")
-                group, rows, counts = group[order], rows[order], counts[order]
-                first = np.flatnonzero(np.diff(group, prepend=-1))
-                offsets = np.append(first, len(group)).astype(np.int32)
-                used = [np.unique(rows[a:b]) for a, b in zip(offsets, offsets[1:])]
-                used = [u[u > 0] for u in used]
-                listed = np.concatenate(used)
-                word_offsets = np.concatenate([[0], np.cumsum([len(u) for u in used])]).astype(np.int32)
-                words = pa.array(vocabulary, pa.binary()).take(pa.array(listed - 1))
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(c)) for c in [*rows.T.copy(), counts]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(first), pa.string()), pa.array(group[first]), pa.ListArray.from_arrays(word_offsets, words),
-                     pa.ListArray.from_arrays(word_offsets, pa.array(listed)), *lists],
-                    names=["lang", "part", "words", "places", *[f"w{k}" for k in range(LONGEST)], "counts"])
-
-    columns = ", ".join(f"w{k} array<int>" for k in range(LONGEST))
-    return docs.mapInArrow(deal, f"lang string, part bigint, words array<binary>, places array<int>, {columns}, counts array<bigint>")
-
-
-def _flat(table: pa.Table, name: str) -> np.ndarray:
-    return table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+                group = group[order]
+                blocks = []
+                for own in np.split(order, np.flatnonzero(np.diff(group)) + 1) if len(order) else []:
+                    used = np.flatnonzero(np.bincount(rows[own].ravel(), minlength=1))
+                    used = used[used > 0]
+                    place = np.zeros(len(vocabulary) + 1, np.int32)
+                    place[used] = np.arange(1, len(used) + 1)
+                    words = b" ".join([vocabulary[k - 1] for k in used.tolist()])
+                    blocks.append((zstandard.compress(words, 3), pack_numbers(place[rows[own]].T.ravel()), pack_numbers(counts[own])))
+                parts = group[np.flatnonzero(np.diff(group, prepend=-1))]
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(parts), pa.string()), pa.array(parts),
+                                                  *[pa.array([b[k] for b in blocks], pa.binary()) for k in range(3)]],
+                                                 names=["lang", "part", "words", "suffixes", "counts"])
+
+    return docs.mapInArrow(deal, "lang string, part bigint, words binary, suffixes binary, counts binary")
 
 
 def _read_subtrees(blocks: DataFrame, least: int, heavy: Heavy) -> DataFrame:
     """(lang, phrase, a) of all phrases that occur ``least`` times, but for the heavy prefixes."""
     def grow(key: tuple, table: pa.Table) -> pa.Table:
-        lang = key[0].as_py()
-        coded = table["words"].combine_chunks().flatten().cast(pa.large_binary()).dictionary_encode()
-        vocabulary, codes = as_bytes(coded.dictionary), coded.indices.to_numpy() + 1
-        places = _flat(table, "places")
-        rows = np.stack([_flat(table, f"w{k}") for k in range(LONGEST)], axis=1)
-        lookup, word, row = np.zeros(places.max() + 1, np.int32), 0, 0
-        for n_words, n_rows in zip(pc.list_value_length(table["words"]).to_pylist(), pc.list_value_length(table["w0"]).to_pylist()):
-            lookup[places[word:word + n_words]] = codes[word:word + n_words]
-            rows[row:row + n_rows] = lookup[rows[row:row + n_rows]]
-            word, row = word + n_words, row + n_rows
-        rows, leaves = _summed(rows, _flat(table, "counts"))
-        phrases, totals, split = [], [], heavy.get(lang, {})
+        lang, places, rows, leaves = key[0].as_py(), {}, [], []
+        for words, suffixes, counts in zip(table["words"], table["suffixes"], table["counts"]):
+            words = zstandard.decompress(words.as_py()).split(b" ")
+            place = np.array([0, *[places.setdefault(w, len(places) + 1) for w in words]], np.int32)
+            rows.append(place[unpack_numbers(suffixes.as_py())].reshape(LONGEST, -1).T)
+            leaves.append(unpack_numbers(counts.as_py()).astype(np.int64))
+        rows, leaves = _summed(np.concatenate(rows), np.concatenate(leaves))
+        vocabulary, phrases, totals, split = list(places), [], [], heavy.get(lang, {})
         for depth in range(1, LONGEST + 1):
             nodes = np.flatnonzero(_new_from(rows, depth))
             total = np.add.reduceat(leaves, nodes)
@@ -215,7 +206,8 @@ def count_phrases(docs: DataFrame, least: int, budget: int = BUDGET) -> tuple[Da
             break
         last = {lang: {p: a for p, a in phrases.items() if p.count(b" ") == depth - 2} for lang, phrases in heavy.items()}
         longer = _count_prefixes(docs, depth, last).where(F.col("a") > limit).collect()
-    groups = max(1, 4 * (totals.agg(F.sum("n")).first()[0] or 0) // budget)
+    # Languages that fit one group need no entry, so these are at most 4 * words / budget.
+    groups = {r["lang"]: 4 * r["n"] // budget + 1 for r in totals.where(F.col("n") * 4 >= budget).select("lang", "n").collect()}
     phrases = _read_subtrees(_deal_suffixes(docs, groups, heavy), least, heavy)
     if found:
         phrases = phrases.union(spark.createDataFrame(found, phrases.schema).where(F.col("a") >= least))
@@ -264,8 +256,7 @@ def collocations(docs: DataFrame, least: int = 30, inside_percent: int = 80, top
     scored = sides.select("lang", "phrase", "a", weakest.alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
     best_first = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # The best of each share hold the best of all; shares keep a large language out of one task.
-    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = scored.withColumn("share", F.pmod(F.hash("phrase"), F.lit(shares)))
+    shared = scored.withColumn("share", F.pmod(F.hash("phrase"), F.lit(SHARES)))
     for group in (["lang", "share"], ["lang"]):
         shared = shared.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*best_first)).cast("bigint")).where(F.col("rank") <= top)
     return shared.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

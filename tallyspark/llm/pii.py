@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions.shipping import ship_by_value
+from tallyspark.llm.words import give_back_memory
 from tallyspark.session import stable_checkpoint
 
 # Titles as written before a name, by the gender they tell; "x" tells none.
@@ -213,6 +214,7 @@ def _rewrite(texts: pa.Array, replace) -> list[tuple[str | None, list[tuple[str,
                 at = end
             text = "".join(pieces) + text[at:]
         out.append((text, [(kind, value) for _, _, kind, value in found]))
+    give_back_memory()
     return out
 
 

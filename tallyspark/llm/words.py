@@ -7,6 +7,7 @@ a few megabytes; one longer text makes a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 
 from tallyspark.functions.shipping import ship_by_value
 
@@ -44,6 +46,25 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[ends[0]: ends[-1]], ends - ends[0]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, which workers would otherwise hold on to between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Compress small integers byte plane by byte plane."""
+    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.compress(planes.tobytes(), 3)
+
+
+def unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+
+
 def sliced(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut a column into runs of rows with about ``limit`` bytes each."""
     if len(texts) == 0:
@@ -53,6 +74,7 @@ def sliced(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
     for start, end in zip(cuts, cuts[1:]):
         yield texts.slice(start, end - start)
+    give_back_memory()
 
 
 def as_bytes(values: pa.Array) -> list[bytes]:
