@@ -23,25 +23,41 @@ def _unused(docs: DataFrame, name: str) -> str:
     return name
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and its column's name.
+
+    Rows keep their numbers when ``docs`` is read again, as long as they come in the same order; those of files do.
+    """
+    row = _unused(docs, "row")
+    return docs.withColumn(row, F.monotonically_increasing_id()), row
+
+
+def _without(numbered: DataFrame, dropped: DataFrame, row: str) -> DataFrame:
+    """``numbered`` without the rows in ``dropped``; texts stay where they are while the dropped numbers are few enough to send out."""
+    dropped = stable_checkpoint(dropped.select(row))
+    small = dropped.count() <= near_dups.BROADCAST_IDS
+    return numbered.join(F.broadcast(dropped) if small else dropped, row, "left_anti").drop(row)
+
+
 def keep_usual_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that fail the base rules or are outliers for their language and source."""
-    row = _unused(docs, "row")
-    whole = docs.select(F.struct("*").alias(row), "text", "lang", "source")
-    return outliers.judge_texts(whole, [row]).where("verdict.kept").select(f"{row}.*")
+    numbered, row = _numbered(docs)
+    return _without(numbered, outliers.judge_texts(numbered, [row]).where("not verdict.kept"), row)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each near-duplicate group, the one with the smallest doc_id.
 
-    Rows are told apart by a key of their own, so different texts stay under a null or
+    Rows are told apart by a number of their own, so different texts stay under a null or
     repeated doc_id. Rows without words are in no group, and all stay.
     """
-    row = _unused(docs, "row")
-    keyed = stable_checkpoint(docs.withColumn(row, F.monotonically_increasing_id()))
-    groups = near_dups.near_duplicate_groups(keyed.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    numbered, row = _numbered(docs)
+    groups = near_dups.near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
+    shared = groups.groupBy("component_id").count().where("count > 1")
+    members = stable_checkpoint(groups.join(shared, "component_id").select(row, "component_id").join(numbered.select(row, "doc_id"), row))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
-    first = keyed.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(F.min(order)[row].alias(row))
-    return keyed.join(first.select(row), row, "left_semi").drop(row)
+    first = members.groupBy("component_id").agg(F.min(order)[row].alias(row))
+    return _without(numbered, members.join(first, row, "left_anti"), row)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
