@@ -34,6 +34,11 @@ def clean_cell(c: str | Column) -> Column:
     return F.when(t.isin(NULL_TOKENS), F.lit(None).cast("string")).otherwise(t)
 
 
+def exact_cell(c: str | Column) -> Column:
+    """The text as it is, outer white space included, or NULL for a missing cell or null token."""
+    return F.when(~strip_space(c).isin(NULL_TOKENS), _col(c))
+
+
 def parse_number(c: str | Column) -> Column:
     """Double from a text cell; NULL unless it reads as a plain decimal number."""
     return F.regexp_extract(_col(c), NUMBER_PATTERN, 1).try_cast("double")

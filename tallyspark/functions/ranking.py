@@ -48,32 +48,34 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "pos",
     return staged.withColumn(name, pos).drop("_row_id")
 
 
-def with_average_rank(df: DataFrame, value: str, name: str, buckets: int = 64) -> DataFrame:
+def with_average_rank(df: DataFrame, value: str, name: str, buckets: int = 64, by: tuple[str, ...] = ()) -> DataFrame:
     """Add the exact 1-based ascending rank of ``value``, ties sharing their mean rank.
 
+    Rows are ranked within each group of ``by``, which must name few distinct keys, such as runs.
     Rows with a NULL value get a NULL rank and do not count. Approximate
-    quantiles cut the values into at most ``buckets`` ranges (a bounded array,
+    quantiles cut a group's values into at most ``buckets`` ranges (a bounded array,
     used only to spread the work); per-bucket counts give each range's offset,
     and ranks inside a range come from a window partitioned by range. Ties never
     straddle two ranges, so the ranks are exact. Everything stays lazy.
     """
     v = F.col(value)
-    present = df.filter(v.isNotNull()).select(v.alias("_v"))
-    counts = present.groupBy("_v").agg(F.count(F.lit(1)).alias("_ties"))
+    group = F.struct(*by) if by else F.struct(F.lit(0).alias("_all"))
+    present = df.filter(v.isNotNull()).select(group.alias("_g"), v.alias("_v"))
+    counts = present.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_ties"))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.agg(F.percentile_approx("_v", probs, 10000).alias("_cuts")).scalar()
-    bucketed = (counts.withColumn("_cuts", cuts)
+    cuts = counts.groupBy("_g").agg(F.percentile_approx("_v", probs, 10000).alias("_cuts"))
+    bucketed = (counts.join(F.broadcast(cuts), "_g")
                 .withColumn("_b", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))))
                 .drop("_cuts"))
-    sizes = bucketed.groupBy("_b").agg(F.sum("_ties").alias("_n"))
-    # At most `buckets` rows: a running sum over them is cheap and bounded.
-    offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
-    inside = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (bucketed.join(F.broadcast(offsets), "_b")
+    sizes = bucketed.groupBy("_g", "_b").agg(F.sum("_ties").alias("_n"))
+    # At most `buckets` rows a group: a running sum over them is cheap and bounded.
+    offsets = sizes.select("_g", "_b", (F.sum("_n").over(Window.partitionBy("_g").orderBy("_b")) - F.col("_n")).alias("_off"))
+    inside = Window.partitionBy("_g", "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = (bucketed.join(F.broadcast(offsets), ["_g", "_b"])
               .withColumn("_below", F.coalesce(F.sum("_ties").over(inside), F.lit(0)))
-              .select(F.col("_v").alias(value),
+              .select(*[F.col(f"_g.{c}") for c in by], F.col("_v").alias(value),
                       (F.col("_off") + F.col("_below") + (F.col("_ties") + 1) / 2.0).alias(name)))
-    return df.join(ranked, on=value, how="left")
+    return df.join(ranked, on=[*by, value], how="left")
 
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str, probs: list[float], buckets: int = 64) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyspark.functions.cells import clean_cell, parse_number, symbol_of
+from tallyspark.functions.cells import clean_cell, exact_cell, parse_number, symbol_of
 from tallyspark.functions.numeric import ratio, round_half_away
 from tallyspark.functions.periods import PERIOD_FIELDS, is_period, with_period
 
@@ -88,7 +88,7 @@ def clean_company_master(companies: DataFrame, sector_map: DataFrame) -> DataFra
     typed = companies.select(
         symbol_of("symbol").alias("symbol"),
         clean_cell("company_name").alias("company_name"),
-        *[clean_cell(c).alias(c) for c in COMPANY_TEXT],
+        *[exact_cell(c).alias(c) for c in COMPANY_TEXT],
         *[round_half_away(parse_number(c), 2).alias(c) for c in COMPANY_NUMBERS],
         "source_file", "source_row",
     ).filter(F.col("symbol").isNotNull())
@@ -103,7 +103,7 @@ def clean_company_master(companies: DataFrame, sector_map: DataFrame) -> DataFra
 
 # --------------------------------------------------------------------------- periods
 
-def _statement_rows(raw: DataFrame, numbers: dict[str, str], dedupe: bool = True) -> DataFrame:
+def statement_rows(raw: DataFrame, numbers: dict[str, str], dedupe: bool = True) -> DataFrame:
     """Symbol, parsed period and typed numbers of a statement sheet, bad rows dropped.
 
     With ``dedupe`` False every kept row stays, with its load-order columns.
@@ -121,14 +121,20 @@ def _statement_rows(raw: DataFrame, numbers: dict[str, str], dedupe: bool = True
     return dedupe_keep_last(kept.drop("is_ttm"), ["symbol", "year_label"]).drop("source_file", "source_row")
 
 
+# The number columns read from each statement sheet, by their cleaned names.
+STATEMENT_NUMBERS = {
+    "profitandloss": {c: c for c in PL_AMOUNTS} | PL_PERCENTS,
+    "balancesheet": {c: c for c in BS_AMOUNTS},
+    "cashflow": {c: c for c in CF_AMOUNTS},
+}
+
+
 def clean_profit_loss(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed profit-and-loss rows per (symbol, year_label) with margins and coverage.
 
     With ``dedupe`` False all readable rows are kept with source_file and source_row.
     """
-    numbers = {c: c for c in PL_AMOUNTS}
-    numbers.update(PL_PERCENTS)
-    rows = _statement_rows(raw, numbers, dedupe)
+    rows = statement_rows(raw, STATEMENT_NUMBERS["profitandloss"], dedupe)
     sales = F.col("sales")
     return rows.withColumns({
         "net_profit_margin_pct": F.when(sales > 0, round_half_away(100.0 * ratio("net_profit", sales), 2)),
@@ -140,7 +146,7 @@ def clean_profit_loss(raw: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def clean_balance_sheet(raw: DataFrame) -> DataFrame:
     """Typed balance-sheet rows with debt-to-equity and equity ratio (4 decimals)."""
-    rows = _statement_rows(raw, {c: c for c in BS_AMOUNTS})
+    rows = statement_rows(raw, STATEMENT_NUMBERS["balancesheet"])
     equity = F.coalesce(F.col("equity_capital"), F.lit(0.0)) + F.coalesce(F.col("reserves"), F.lit(0.0))
     assets = F.col("total_assets")
     return rows.withColumns({
@@ -151,7 +157,7 @@ def clean_balance_sheet(raw: DataFrame) -> DataFrame:
 
 def clean_cash_flow(raw: DataFrame) -> DataFrame:
     """Typed cash-flow rows with free cash flow = operating + investing (NULL as 0)."""
-    rows = _statement_rows(raw, {c: c for c in CF_AMOUNTS})
+    rows = statement_rows(raw, STATEMENT_NUMBERS["cashflow"])
     fcf = F.coalesce(F.col("operating_activity"), F.lit(0.0)) + F.coalesce(F.col("investing_activity"), F.lit(0.0))
     return rows.withColumn("free_cash_flow", fcf).select(*CF_COLUMNS)
 
@@ -233,13 +239,17 @@ def _cell_value(cell: Column) -> Column:
     return F.when(v != "", v.cast("double"))
 
 
+def growth_period() -> Column:
+    """The period that a row of growth cells is about, from the first cell that names one."""
+    return F.coalesce(*[_cell_period(clean_cell(src)) for src in GROWTH_CELLS.values()])
+
+
 def parse_growth_metrics(raw: DataFrame) -> DataFrame:
     """Growth cells such as '10 Years: 21%' to one row per (symbol, period)."""
     cells = {dst: clean_cell(src) for dst, src in GROWTH_CELLS.items()}
-    period = F.coalesce(*[_cell_period(c) for c in cells.values()])
     typed = raw.select(
         symbol_of("company_id").alias("symbol"),
-        period.alias("period"),
+        growth_period().alias("period"),
         *[_cell_value(c).alias(dst) for dst, c in cells.items()],
         "source_file", "source_row",
     ).filter(F.col("symbol").isNotNull() & F.col("period").isNotNull())

@@ -81,21 +81,22 @@ def roe_proxy(pl: DataFrame, master: DataFrame, histories: DataFrame | None = No
 
     It divides by cumulative profit, not by equity, hence "proxy". Missing
     profits are skipped. Without k + 1 profits or with a denominator <= 0 the
-    company's stated ROE is used instead.
+    company's stated ROE is used instead. The trailing year has a row whatever
+    the length of the fiscal history, the other periods from two fiscal rows on.
     """
     h = histories if histories is not None else fiscal_histories(pl)
     has_ttm = pl.filter(F.col("fiscal_year").isNull()).select("symbol").distinct().withColumn("has_ttm", F.lit(True))
+    profits = F.filter(F.transform("h", lambda r: r["net_profit"]), lambda x: x.isNotNull())
     base = (
-        h.filter(F.col("n") >= 2)
-        .withColumn("p", F.filter(F.transform("h", lambda r: r["net_profit"]), lambda x: x.isNotNull()))
+        h.join(has_ttm, "symbol", "full")
+        .withColumns({"n": F.coalesce("n", F.lit(0)), "p": F.coalesce(profits, F.array().cast("array<double>"))})
         .withColumn("m", F.size("p"))
         .withColumn("c", F.transform("p", lambda x, i: _array_sum(F.slice("p", 1, i + 1))))
-        .join(has_ttm, "symbol", "left")
         .join(master.select("symbol", "roe_percentage"), "symbol", "left")
     )
     per = base.select("symbol", "n", "p", "m", "c", "has_ttm", "roe_percentage", F.inline(_periods(True)))
-    per = per.filter((F.col("period") != "TTM") | F.col("has_ttm").eqNullSafe(True))
-    k = F.when(F.col("period") == "TTM", F.lit(1)).otherwise(F.least(F.col("years"), F.col("n") - 1))
+    per = per.filter(F.when(F.col("period") == "TTM", F.col("has_ttm")).otherwise(F.col("n") >= 2))
+    k = F.when(F.col("period") == "TTM", F.lit(1)).otherwise(F.greatest(F.least(F.col("years"), F.col("n") - 1), F.lit(1)))
     start = F.greatest(F.col("m") - k + 1, F.lit(1))
     num = _array_sum(F.slice("p", start, k)) / k
     den = _array_sum(F.slice("c", start, k)) / k

@@ -8,7 +8,7 @@ is NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import ratio
@@ -49,6 +49,40 @@ def cagr_measures(growth: DataFrame, master: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("period") == "10Y", g)).alias("cagr_10y"))
 
 
+def _subtotals(rows: DataFrame, by: list[str], *measures: Column) -> DataFrame:
+    """Measures per company, per sector and for the market, from one aggregate: (level, member, *by, measures).
+
+    ``rows`` has symbol and sector. Every total comes from the rows themselves.
+    """
+    sets = [["symbol", *by], ["sector", *by], by]
+    out = rows.groupingSets(sets, "symbol", "sector", *by).agg(
+        F.grouping("symbol").alias("_no_symbol"), F.grouping("sector").alias("_no_sector"), *measures)
+    level = F.when(F.col("_no_symbol") == 0, "company").when(F.col("_no_sector") == 0, "sector").otherwise("market")
+    member = F.when(F.col("_no_symbol") == 0, F.col("symbol")).when(F.col("_no_sector") == 0, F.col("sector")).otherwise("all")
+    return out.withColumns({"level": level, "member": member}).drop("symbol", "sector", "_no_symbol", "_no_sector")
+
+
+def growth_measure_totals(pl: DataFrame, growth: DataFrame, master: DataFrame) -> DataFrame:
+    """Growth, CAGR and ROE per company, per sector and for the market, as a matrix with subtotals shows them.
+
+    Yearly growth compares a year's sum with that of the fiscal year before it; trailing-twelve-month rows form a
+    null year without growth. The other measures do not depend on the year and repeat.
+    """
+    yearly = _subtotals(with_sector(pl.select("symbol", "fiscal_year", "sales", "net_profit"), master), ["fiscal_year"],
+                        F.sum("sales").alias("_s"), F.sum("net_profit").alias("_p"))
+    # A member has one row a year, a few dozen in all.
+    order = Window.partitionBy("level", "member").orderBy("fiscal_year")
+    follows = F.lag("fiscal_year").over(order) == F.col("fiscal_year") - 1
+    change = lambda c: (ratio(c, F.when(follows, F.lag(c).over(order))) - 1.0) * 100.0
+    yearly = yearly.select("level", "member", "fiscal_year", change("_s").alias("revenue_yoy_pct"), change("_p").alias("profit_yoy_pct"))
+    in_period = lambda period, c: F.avg(F.when(F.col("period") == period, F.col(c)))
+    stated = _subtotals(with_sector(growth, master), [], *[in_period(p, "compounded_sales_growth_pct").alias(f"cagr_{p.lower()}") for p in ("3Y", "5Y", "10Y")],
+                        in_period("TTM", "roe_pct").alias("roe_last_year_pct"))
+    roe = _subtotals(master, [], F.avg("roe_percentage").alias("avg_roe_pct"))
+    out = yearly.join(stated, ["level", "member"], "left").join(roe, ["level", "member"], "left")
+    return out.select("level", "member", "fiscal_year", "revenue_yoy_pct", "profit_yoy_pct", "cagr_3y", "cagr_5y", "cagr_10y", "avg_roe_pct", "roe_last_year_pct")
+
+
 def profitability_measures(pl: DataFrame, master: DataFrame, by: list[str] = GRAIN) -> DataFrame:
     """Net margin, interest coverage and expense ratio as ratios of sums."""
     sums = with_sector(pl, master).groupBy(*by).agg(

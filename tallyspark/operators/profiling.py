@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.ranking import exact_quantiles, with_global_position
-from tallyspark.operators.panel import annual_rows, latest_values
+from tallyspark.operators.panel import annual_rows, latest_values, yoy_growth
 from tallyspark.session import stable_checkpoint
 
 SUMMARY_METRICS = ["sales", "net_profit", "opm_pct", "net_profit_margin_pct", "interest_coverage",
@@ -311,3 +311,20 @@ def population_counts(tables: dict[str, DataFrame], growth: DataFrame, prices: D
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("name", F.col("value").cast("long").alias("value"))
+
+
+def growth_heatmap(pl: DataFrame, years: range) -> DataFrame:
+    """Yearly sales growth, a row per company and a column ``fyYYYY`` per fiscal year.
+
+    Growth is measured over the whole history before years are chosen; full and part years of one fiscal year share their mean.
+    """
+    growth = yoy_growth(pl).filter(F.col("sales_yoy_pct").isNotNull()).join(pl.select("symbol", "year_label", "fiscal_year"), ["symbol", "year_label"])
+    chosen = growth.filter(F.col("fiscal_year").between(years[0], years[-1]))
+    return chosen.groupBy("symbol").agg(*[F.avg(F.when(F.col("fiscal_year") == y, F.col("sales_yoy_pct"))).alias(f"fy{y}") for y in years])
+
+
+def cagr_by_period(parsed: DataFrame, periods: tuple[str, ...] = ("3Y", "5Y", "10Y")) -> DataFrame:
+    """Stated sales growth, a row per company and a column per period."""
+    value = F.col("compounded_sales_growth_pct")
+    stated = parsed.filter(value.isNotNull() & F.col("period").isin(*periods))
+    return stated.groupBy("symbol").agg(*[F.max(F.when(F.col("period") == p, value)).alias(f"cagr_{p.lower()}") for p in periods])

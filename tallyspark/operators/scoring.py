@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.numeric import minmax_score, ratio, round_half_away, weighted_sum
 from tallyspark.functions.ranking import with_average_rank
 from tallyspark.operators.clean import health_label
+from tallyspark.operators.growth import period_cagr
 from tallyspark.operators.panel import annual_rows, history_order, latest_values, yoy_growth
 from tallyspark.session import stable_checkpoint
 
@@ -106,13 +107,13 @@ def score_dividend(pl: DataFrame) -> DataFrame:
     ]).alias("dividend_score"))
 
 
-def trend_slopes(pl: DataFrame, years_back: int = 3) -> DataFrame:
+def trend_slopes(pl: DataFrame, years_back: int = 3, newest: Column | None = None) -> DataFrame:
     """Least-squares slopes of sales and profit on row number over recent fiscal years.
 
-    Recent means fiscal_year >= (largest fiscal year of any company) - years_back.
+    Recent means fiscal_year >= ``newest`` (default: the largest fiscal year of any company) - years_back.
     """
     rows = annual_rows(pl)
-    newest = rows.agg(F.max("fiscal_year")).scalar()
+    newest = rows.agg(F.max("fiscal_year")).scalar() if newest is None else newest
     recent = rows.filter(F.col("fiscal_year") >= newest - years_back)
     w = Window.partitionBy("symbol").orderBy(*history_order())
     numbered = recent.withColumn("_x", (F.row_number().over(w) - 1).cast("double"))
@@ -125,30 +126,32 @@ def trend_slopes(pl: DataFrame, years_back: int = 3) -> DataFrame:
     )
 
 
-def score_trend(pl: DataFrame) -> DataFrame:
+def score_trend(pl: DataFrame, run: Column | None = None) -> DataFrame:
     """Mean of the percentile ranks, among all companies, of the sales and profit slopes.
 
-    Percentile = average 1-based rank (ties share the mean rank) / companies * 100.
+    Percentile = average 1-based rank (ties share the mean rank) / companies * 100. With ``run``, the
+    newest fiscal year of each row's scoring run, companies are compared within their run.
     """
-    slopes = stable_checkpoint(trend_slopes(pl))
-    companies = slopes.agg(F.count(F.lit(1))).scalar()
-    by_profit = with_average_rank(slopes.select("symbol", "profit_slope"), "profit_slope", "_rp").drop("profit_slope")
-    ranked = with_average_rank(slopes, "sales_slope", "_rs").join(by_profit, "symbol")
-    pct_s = ranked["_rs"] / companies * 100.0
-    pct_p = ranked["_rp"] / companies * 100.0
+    slopes = trend_slopes(pl, newest=run).withColumn("_run", F.lit(0) if run is None else run)
+    slopes = stable_checkpoint(slopes)
+    companies = slopes.groupBy("_run").agg(F.count(F.lit(1)).alias("_companies"))  # one row a run
+    by_profit = with_average_rank(slopes.select("symbol", "_run", "profit_slope"), "profit_slope", "_rp", by=("_run",))
+    ranked = (with_average_rank(slopes, "sales_slope", "_rs", by=("_run",)).join(by_profit.select("symbol", "_rp"), "symbol")
+              .join(F.broadcast(companies), "_run"))
+    percentile = lambda rank: F.col(rank) / F.col("_companies") * 100.0
     return ranked.select("symbol", "sales_slope", "profit_slope",
-                         round_half_away((pct_s + pct_p) / 2.0, 2).alias("trend_score"))
+                         round_half_away((percentile("_rs") + percentile("_rp")) / 2.0, 2).alias("trend_score"))
 
 
-def dimension_scores(pl: DataFrame, bs: DataFrame, cf: DataFrame, growth: DataFrame) -> DataFrame:
-    """All six dimension scores per company, outer-joined; a missing score stays NULL."""
+def dimension_scores(pl: DataFrame, bs: DataFrame, cf: DataFrame, growth: DataFrame, run: Column | None = None) -> DataFrame:
+    """All six dimension scores per company, outer-joined; a missing score stays NULL. ``run`` is as in ``score_trend``."""
     frames = [
         score_profitability(pl),
         score_growth(pl, growth),
         score_leverage(bs),
         score_cashflow(cf, pl),
         score_dividend(pl),
-        score_trend(pl).select("symbol", "trend_score"),
+        score_trend(pl, run).select("symbol", "trend_score"),
     ]
     out = frames[0]
     for frame in frames[1:]:
@@ -156,20 +159,42 @@ def dimension_scores(pl: DataFrame, bs: DataFrame, cf: DataFrame, growth: DataFr
     return out
 
 
+def overall_scores(scores: DataFrame, computed_at: Column) -> DataFrame:
+    """Weighted overall score and label from dimension scores per company; a missing dimension counts as 50."""
+    filled = scores.select("symbol", computed_at.alias("computed_at"), *[F.coalesce(F.col(c), F.lit(MISSING_SCORE)).alias(c) for c in SCORE_COLUMNS])
+    overall = round_half_away(
+        sum(F.col(f"{d}_score") * F.lit(w) for d, w in DIMENSION_WEIGHTS.items()), 2)
+    return filled.withColumn("overall_score", overall).withColumn("health_label", health_label("overall_score")).select(*HEALTH_COLUMNS)
+
+
 def health_scores(scores: DataFrame, master: DataFrame, as_of: datetime | str) -> DataFrame:
     """Weighted overall score and label per known company, from its dimension scores, for one run time ``as_of``.
 
     A missing dimension counts as 50; dimension columns hold the filled values.
     """
-    scores = scores.join(master.select("symbol"), "symbol", "left_semi")
-    filled = scores.select("symbol", *[F.coalesce(F.col(c), F.lit(MISSING_SCORE)).alias(c) for c in SCORE_COLUMNS])
-    overall = round_half_away(
-        sum(F.col(f"{d}_score") * F.lit(w) for d, w in DIMENSION_WEIGHTS.items()), 2)
-    out = filled.withColumns({
-        "overall_score": overall,
-        "computed_at": run_time(as_of),
-    }).withColumn("health_label", health_label("overall_score"))
-    return out.select(*HEALTH_COLUMNS)
+    return overall_scores(scores.join(master.select("symbol"), "symbol", "left_semi"), run_time(as_of))
+
+
+def scores_by_year(pl: DataFrame, bs: DataFrame, cf: DataFrame, master: DataFrame) -> DataFrame:
+    """What each fiscal year's scores would have been: one run per fiscal year of ``pl``, from the rows up to that year.
+
+    All runs are scored at once. A statement row belongs to the run of its own year and to those of
+    later years, and (run, company) takes the place of the company. The stated growth figures carry no dates, so
+    growth comes from the statements alone. A run is dated 31 March of its year.
+    """
+    years = annual_rows(pl).agg(F.array_sort(F.collect_set("fiscal_year")).alias("years"))  # one row, bounded by the calendar
+
+    def by_run(rows: DataFrame) -> DataFrame:
+        dated = annual_rows(rows).withColumn("_years", years.scalar())
+        later = F.filter("_years", lambda y: y >= F.col("fiscal_year"))
+        return dated.withColumn("_run", F.explode(later)).withColumn("symbol", F.struct(F.col("_run").alias("run"), "symbol")).drop("_years", "_run")
+
+    pl, bs, cf = by_run(pl), by_run(bs), by_run(cf)
+    growth = period_cagr(pl).select("symbol", "period", F.col("sales_cagr_pct").alias("compounded_sales_growth_pct"),
+                                    F.col("profit_cagr_pct").alias("compounded_profit_growth_pct"))
+    scored = dimension_scores(pl, bs, cf, growth, run=F.col("symbol.run"))
+    out = overall_scores(scored, F.make_timestamp(F.col("symbol.run"), F.lit(3), F.lit(31), F.lit(0), F.lit(0), F.lit(0)))
+    return out.withColumn("symbol", F.col("symbol.symbol")).join(master.select("symbol"), "symbol", "left_semi").select(*HEALTH_COLUMNS)
 
 
 def score_contributions(scores: DataFrame) -> DataFrame:

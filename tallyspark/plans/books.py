@@ -30,20 +30,20 @@ class Books:
 
     ``statement_filter`` optionally restricts the statement rows (for example
     to fiscal years before a cut-off) for every derived fact. With ``staged``,
-    tables are written once and read back.
+    tables are written once and read back. ``raw`` gives the landed tables if they are not Parquet under ``root``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, statement_filter=None, staged: bool = False):
+    def __init__(self, spark: SparkSession, root: str, statement_filter=None, staged: bool = False, raw: RawTables | None = None):
         self.spark = spark
         self.root = root
-        self.raw = RawTables(spark, root)
+        self.raw = raw or RawTables(spark, root)
         self._filter = statement_filter
         self._staged = staged
 
     @cached_property
     def run(self) -> "Books":
         """The same tables, written once each for the run of one query or job."""
-        return self if self._staged else Books(self.spark, self.root, self._filter, staged=True)
+        return self if self._staged else Books(self.spark, self.root, self._filter, staged=True, raw=self.raw)
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self._staged:
@@ -97,7 +97,7 @@ class Books:
     def growth(self) -> DataFrame:
         return self._keep(growth.growth_analysis(self.pl, self.prices, self.master, self.parsed_growth))
 
-    def _write_ahead(self, *names: str) -> None:
+    def write_ahead(self, *names: str) -> None:
         """Write tables that do not depend on one another at the same time."""
         with ThreadPoolExecutor(len(names)) as pool:
             list(pool.map(lambda name: getattr(self, name), names))
@@ -105,7 +105,7 @@ class Books:
     @cached_property
     def dimension_scores(self) -> DataFrame:
         run = self.run
-        run._write_ahead("master", "pl", "bs", "cf", "parsed_growth", "prices")
+        run.write_ahead("master", "pl", "bs", "cf", "parsed_growth", "prices")
         return run._keep(scoring.dimension_scores(run.pl, run.bs, run.cf, run.growth))
 
     def scores(self, as_of: datetime | str = DEFAULT_AS_OF) -> DataFrame:
@@ -120,7 +120,7 @@ class Books:
     def features(self, preset: str = "peer") -> DataFrame:
         """Standardised company feature vectors of a preset."""
         run = self.run
-        run._write_ahead("master", "pl", "bs", "cf", "parsed_growth")
+        run.write_ahead("master", "pl", "bs", "cf", "parsed_growth")
         return run._keep(similarity.company_features(run.pl, run.bs, run.cf, run.parsed_growth, run.master, preset))
 
     @cached_property

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators import (anomalies, clean, clustering, growth as growth_ops, insights, measures, panel,
-                                  profiling, scoring, serving, similarity, trends)
+from tallyspark.operators import (anomalies, audit, clean, clustering, growth as growth_ops, insights, measures, panel,
+                                  profiling, scoring, serving, similarity, trends, valuation)
 from tallyspark.plans import jobs
 from tallyspark.plans.books import DEFAULT_AS_OF, Books
 from tallyspark.session import scratch_folder
@@ -92,6 +92,23 @@ def yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     return panel.yoy_growth(Books(spark, root).pl)
 
 
+def growth_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sales growth per company, one column per fiscal year from 2016 to 2025."""
+    return profiling.growth_heatmap(Books(spark, root).pl, range(2016, 2026))
+
+
+def cagr_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Stated sales growth over 3, 5 and 10 years side by side."""
+    return profiling.cagr_by_period(Books(spark, root).parsed_growth)
+
+
+def valuation_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Price to earnings, price to book and dividend yield beside the sector's median."""
+    b = Books(spark, root).run
+    b.write_ahead("master", "pl", "prices")
+    return valuation.valuation_ratios(b.master, b.pl, b.prices)
+
+
 def period_growth(spark: SparkSession, root: str) -> DataFrame:
     """Period-to-period sales and profit growth, TTM included."""
     return panel.period_growth(Books(spark, root).pl)
@@ -351,6 +368,13 @@ def yoy_measures(spark: SparkSession, root: str) -> DataFrame:
     return measures.yoy_measures(b.pl, b.master)
 
 
+def growth_measure_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Growth, CAGR and ROE measures with totals per company, sector and market."""
+    b = Books(spark, root).run
+    b.write_ahead("master", "pl", "parsed_growth", "prices")
+    return measures.growth_measure_totals(b.pl, b.growth, b.master)
+
+
 def cagr_measures(spark: SparkSession, root: str) -> DataFrame:
     b = Books(spark, root)
     return measures.cagr_measures(b.growth, b.master)
@@ -584,6 +608,11 @@ def sales_trend_fit(spark: SparkSession, root: str) -> DataFrame:
     return trends.sales_trend_fit(b.pl, b.master)
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of the straight-line sales forecast on each company's past years."""
+    return trends.forecast_backtest(Books(spark, root).pl)
+
+
 def linear_forecast(spark: SparkSession, root: str) -> DataFrame:
     return trends.linear_forecast(Books(spark, root).pl)
 
@@ -609,6 +638,29 @@ def export_sql_inserts(spark: SparkSession, root: str) -> DataFrame:
     return lines
 
 
+def warehouse_counts_after_refresh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the nightly batch into a new warehouse folder and count the rows of all its tables."""
+    folder = scratch_folder(spark, "warehouse")
+    jobs.refresh_warehouse(spark, root, folder, as_of)
+    return jobs.warehouse_counts(spark, folder)
+
+
+def backfill_score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Score every past fiscal year into a new warehouse folder."""
+    return jobs.backfill_score_history(spark, root, scratch_folder(spark, "warehouse"))
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Landed statement and growth rows per file and outcome; rejected rows are quarantined."""
+    return jobs.audit_load(spark, root, scratch_folder(spark, "warehouse"))
+
+
+def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Figures that later filings changed, over all statement sheets."""
+    raw = Books(spark, root).raw
+    return audit.restatement_changes({name: getattr(raw, name) for name in clean.STATEMENT_NUMBERS})
+
+
 def create_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Declare the typed warehouse tables in a new folder; reports which were created."""
     return warehouse.create_warehouse(spark, scratch_folder(spark, "warehouse"))

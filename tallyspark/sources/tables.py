@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyspark.sources.csv_files import scan_csv
+
 _LINEAGE = [("source_file", T.StringType()), ("source_row", T.LongType())]
 
 SHEET_COLUMNS: dict[str, list[str]] = {
@@ -79,3 +81,16 @@ class RawTables:
         if name in RAW_SCHEMAS:
             return read_raw(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+class CsvSheets(RawTables):
+    """Landed tables whose sheets are CSV folders ``<csv_root>/<name>``; other tables are read as usual."""
+
+    def __init__(self, spark: SparkSession, csv_root: str, root: str):
+        super().__init__(spark, root)
+        self.csv_root = csv_root
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in SHEET_COLUMNS:
+            return scan_csv(self.spark, f"{self.csv_root}/{name}", RAW_SCHEMAS[name])
+        return super().__getattr__(name)

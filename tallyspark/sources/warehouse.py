@@ -1,11 +1,12 @@
-"""A Parquet warehouse of versioned tables with atomic replace, upsert and slice swap.
+"""A Parquet warehouse of versioned tables with atomic replace and upsert, and of tables kept in slices.
 
-Each table lives in ``<root>/<name>/v=<n>/``. A write builds the next version
+Tables in ``SLICED_BY`` are partitioned: replacing a slice, such as the scores of one run day, writes the
+files of that slice and leaves all others alone. Every other table lives in ``<root>/<name>/v=<n>/``. A write builds the next version
 in full (Spark's commit protocol writes ``_SUCCESS`` last) and readers take the
 highest committed version, so a reader never sees a half-written table and a
 failed write leaves the previous version in place. Every write is a pure
 function of its inputs, so rerunning a step after a failure gives the same
-table: upserts and slice swaps are idempotent.
+table: upserts and slice replacements are idempotent.
 """
 
 from __future__ import annotations
@@ -53,8 +54,12 @@ WAREHOUSE_SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables kept in one partition per value of a column.
+SLICED_BY = {"fact_ml_scores": "run_day", "fact_pros_cons": "source", "fact_anomaly_flags": "method"}
+
+
 class Warehouse:
-    """Versioned Parquet tables under one root folder."""
+    """Parquet tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -76,15 +81,18 @@ class Warehouse:
         return sorted(out)
 
     def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
+        return self._fs.exists(self._path(f"{self.root}/{name}")) if name in SLICED_BY else bool(self._versions(name))
 
     def read(self, name: str, before: int | None = None, schema: T.StructType | None = None) -> DataFrame:
         """The latest committed version of a table (empty with its schema if absent).
 
         With ``before``, the latest version numbered below it.
         """
-        versions = [v for v in self._versions(name) if before is None or v < before]
         schema = schema or WAREHOUSE_SCHEMAS.get(name)
+        if name in SLICED_BY:
+            rows = self.spark.read.schema(schema).parquet(f"{self.root}/{name}") if self.exists(name) else self.spark.createDataFrame([], schema)
+            return rows.select(*schema.fieldNames())
+        versions = [v for v in self._versions(name) if before is None or v < before]
         if not versions:
             if schema is None:
                 raise KeyError(name)
@@ -108,6 +116,8 @@ class Warehouse:
         """Declare an empty typed table if it is absent; True when created."""
         if self.exists(name):
             return False
+        if name in SLICED_BY:
+            return self._fs.mkdirs(self._path(f"{self.root}/{name}"))
         self._write(name, self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]))
         return True
 
@@ -115,10 +125,12 @@ class Warehouse:
         """Swap in ``df`` as the whole table."""
         self._write(name, df)
 
-    def replace_where(self, name: str, batch: DataFrame, column: str, value) -> None:
-        """Replace the rows whose ``column`` equals ``value`` by ``batch`` (also when it is empty)."""
-        kept = self.read(name).filter(~F.col(column).eqNullSafe(F.lit(value)))
-        self._write(name, kept.unionByName(batch.select(*kept.columns)))
+    def replace_slices(self, name: str, batch: DataFrame, values: list) -> None:
+        """Make ``batch`` the whole content of the slices ``values``, which may leave some empty; other slices' files stay."""
+        column, schema = SLICED_BY[name], WAREHOUSE_SCHEMAS[name]
+        rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        for value in values:
+            rows.filter(F.col(column) == F.lit(value)).drop(column).write.mode("overwrite").parquet(f"{self.root}/{name}/{column}={value}")
 
     def insert_if_absent(self, name: str, batch: DataFrame, keys: list[str]) -> None:
         """Add only batch rows whose keys the table does not hold."""
