@@ -11,6 +11,7 @@ so only a dims x dims matrix reaches the driver, whatever the company count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import round_half_away
+from tallyspark.functions.projection import principal_axes
 from tallyspark.functions.shipping import ship_by_value
 from tallyspark.operators.similarity import PRESETS
 from tallyspark.session import stable_checkpoint
@@ -194,22 +196,36 @@ def _dist2(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
 
 
+def candidate_blocks(features: DataFrame, eps: float, block_size: int = 256) -> DataFrame:
+    """(lm, rm): pairs of blocks whose members lie in the same or in touching cells of a grid.
+
+    The grid spans the first principal axes, with cells as wide as ``eps``. Projection never lengthens a
+    distance, so all neighbours within ``eps`` are in such pairs. Full cells are cut into several blocks.
+    """
+    axes = principal_axes(features, "features")
+    used = min(3, len(axes.vectors))
+    side = eps * (1 + 1e-9) or 1.0
+    places = [F.floor(axes.place(F.col("features"), a) / side) for a in range(used)] or [F.lit(0).cast("long")]
+    placed = stable_checkpoint(features.select("symbol", F.col("features").alias("u"), F.array(*places).alias("cell")))
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).alias("parts"))
+    blocks = stable_checkpoint(placed.join(sizes, "cell").groupBy("cell", F.pmod(F.xxhash64("symbol"), F.col("parts")).alias("part"))
+                               .agg(F.collect_list(F.struct("symbol", "u")).alias("m")))
+    steps = [F.array(*[F.lit(d).cast("long") for d in step]) for step in product((-1, 0, 1), repeat=len(places))]
+    around = F.transform(F.array(*steps), lambda step: F.zip_with("cell", step, lambda x, d: x + d))
+    left = (blocks.select(F.col("m").alias("lm"), F.explode(around).alias("cell")).join(sizes, "cell")
+            .select("lm", "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
+    return left.join(blocks.withColumnRenamed("m", "rm"), ["cell", "part"]).select("lm", "rm")
+
+
 def neighbour_pairs(features: DataFrame, eps: float, block_size: int = 256) -> DataFrame:
     """All (symbol, other) pairs at Euclidean distance <= eps, each point its own neighbour."""
-    count = features.agg(F.count(F.lit(1))).scalar()
-    n_blocks = F.greatest(F.lit(1), F.ceil(count / F.lit(block_size))).cast("long")
-    blocks = (features.withColumn("_block", F.pmod(F.xxhash64("symbol"), n_blocks))
-              .groupBy("_block").agg(F.collect_list(F.struct("symbol", F.col("features").alias("u"))).alias("m")))
-    left = blocks.select(F.col("m").alias("lm"), F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("rb"))
-    right = blocks.select(F.col("_block").alias("rb"), F.col("m").alias("rm"))
-    pairs = left.join(right, "rb")
     limit = eps * eps
 
     def near(m):
         close = F.filter(F.col("rm"), lambda r: _dist2(m["u"], r["u"]) <= limit)
         return F.struct(m["symbol"].alias("symbol"), F.transform(close, lambda r: r["symbol"]).alias("near"))
 
-    found = pairs.select(F.explode(F.transform("lm", near)).alias("x"))
+    found = candidate_blocks(features, eps, block_size).select(F.explode(F.transform("lm", near)).alias("x"))
     return found.select(F.col("x.symbol").alias("symbol"), F.explode("x.near").alias("other"))
 
 
@@ -249,30 +265,11 @@ def pca_projection(features: DataFrame, k: int = 2) -> DataFrame:
 
     Each component is signed so that its largest-magnitude entry is positive.
     """
-    first = features.select("features").first()
-    dims = len(first["features"]) if first else 0
-    f = F.col("features")
-    sums = [F.sum(f[i]).alias(f"s{i}") for i in range(dims)]
-    prods = [F.sum(f[i] * f[j]).alias(f"p{i}_{j}") for i in range(dims) for j in range(i, dims)]
-    row = features.agg(F.count(F.lit(1)).alias("n"), *sums, *prods).first()
-    n = row["n"]
-    mean = np.array([row[f"s{i}"] / n for i in range(dims)])
-    cov = np.zeros((dims, dims))
-    for i in range(dims):
-        for j in range(i, dims):
-            cov[i, j] = cov[j, i] = row[f"p{i}_{j}"] / n - mean[i] * mean[j]
-    values, vectors = np.linalg.eigh(cov)
-    order = np.argsort(values)[::-1]
-    total = values.sum()
-    cols = {}
+    axes, cols = principal_axes(features, "features"), {}
     for c in range(k):
-        vec = vectors[:, order[c]]
-        if vec[np.argmax(np.abs(vec))] < 0:
-            vec = -vec
-        centred = F.zip_with(f, F.array(*[F.lit(float(m)) for m in mean]), lambda x, m: x - m)
-        cols[f"pc{c + 1}"] = F.aggregate(F.zip_with(centred, F.array(*[F.lit(float(v)) for v in vec]),
-                                                    lambda x, v: x * v), F.lit(0.0), lambda acc, x: acc + x)
-        cols[f"evr{c + 1}"] = F.lit(float(values[order[c]] / total) if total > 0 else 0.0)
+        known = c < len(axes.vectors)
+        cols[f"pc{c + 1}"] = axes.place(F.col("features"), c) if known else F.lit(0.0)
+        cols[f"evr{c + 1}"] = F.lit(float(axes.shares[c]) if known else 0.0)
     return features.select("symbol", *[e.alias(name) for name, e in cols.items()])
 
 

@@ -1,22 +1,24 @@
 """Company feature vectors and cosine-similarity peers.
 
-Exact peers compare every pair, which is inherent to an exact answer, but never
-materialise or shuffle the pairs: companies are packed into blocks of at most
-``block_size`` unit vectors (bounded arrays), each block pair is joined once,
-and inside that task every company keeps only its best k candidates from the
-other block. Only k candidates per company per block cross the network before
-the final top-k. The approximate variant adds random-hyperplane hashing so that
+Exact peers are found in blocks of similar companies, at most about ``block_size`` unit vectors
+each. Every company first finds its k best peers within its block; the weakest of these is what another block
+has to beat. How similar two blocks' companies can be at most follows from the blocks' centres and
+radii, so pairs of blocks that cannot improve any list are skipped. The others are joined once, and only the best k
+candidates per company and block leave that task. The approximate variant adds random-hyperplane hashing so that
 only companies sharing a hash bucket in some table are compared.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.numeric import round_half_away
+from tallyspark.functions.projection import principal_axes
 from tallyspark.functions.ranking import exact_quantiles
 from tallyspark.functions.shipping import ship_by_value
 from tallyspark.session import stable_checkpoint
@@ -81,14 +83,6 @@ def unit_vectors(features: DataFrame) -> DataFrame:
     return staged.select("symbol", F.transform("features", lambda x: x / F.col("_norm")).alias("u"))
 
 
-def _pack(units: DataFrame, key: list[Column], block_size: int, count: Column) -> DataFrame:
-    """Pack rows into bounded blocks: (key..., block, members array<struct<symbol, u>>)."""
-    n_blocks = F.greatest(F.lit(1), F.ceil(count / F.lit(block_size)))
-    block = F.pmod(F.xxhash64("symbol"), n_blocks.cast("long"))
-    return (units.withColumn("_block", block)
-            .groupBy(*key, "_block").agg(F.collect_list(F.struct("symbol", "u")).alias("members")))
-
-
 def _final_top_k(candidates: DataFrame, k: int) -> DataFrame:
     """Candidates (symbol, peer, sim) to the k best per symbol, ties by peer symbol."""
     w = Window.partitionBy("symbol").orderBy(F.col("sim").desc(), F.col("peer_symbol").asc())
@@ -99,46 +93,102 @@ def _final_top_k(candidates: DataFrame, k: int) -> DataFrame:
 CANDIDATE_SCHEMA = "symbol string, peer_symbol string, sim double"
 
 
+def _best(names: np.ndarray, sims: np.ndarray, others: np.ndarray, k: int) -> list[tuple[str, str, float]]:
+    """(symbol, peer, similarity) of each row's k most similar columns, itself excluded."""
+    out = []
+    for name, row in zip(names, sims):
+        keep = others != name
+        order = np.lexsort((others[keep], -row[keep]))[:k]
+        out.extend((name, other, float(sim)) for other, sim in zip(others[keep][order], row[keep][order]))
+    return out
+
+
+def _members(block) -> tuple[np.ndarray, np.ndarray]:
+    return np.array([m["symbol"] for m in block], dtype=object), np.array([m["u"] for m in block], dtype=float)
+
+
 def _top_k_of_block_pairs(k: int):
-    """Per block pair, each left member's k most similar right members (self excluded),
-    by one matrix product of the two bounded blocks."""
+    """Per block pair, the k most similar right members of each left one, and the other way round where ``mirror`` is set,
+    by one matrix product. Similarities are compared at 12 decimals, so that equal ones tie in every block."""
     def run(batches):
         for pdf in batches:
             out = []
-            for left, right in zip(pdf["lm"], pdf["rm"]):
-                ls = [m["symbol"] for m in left]
-                rs = np.array([m["symbol"] for m in right], dtype=object)
-                lu = np.array([m["u"] for m in left], dtype=float)
-                ru = np.array([m["u"] for m in right], dtype=float)
-                sims = lu @ ru.T
-                for i, sym in enumerate(ls):
-                    row = sims[i]
-                    keep = rs != sym
-                    cand_s, cand_p = row[keep], rs[keep]
-                    if cand_s.size == 0:
-                        continue
-                    order = np.lexsort((cand_p, -cand_s))[:k]
-                    out.extend((sym, str(cand_p[j]), float(cand_s[j])) for j in order)
+            for left, right, mirror in zip(pdf["lm"], pdf["rm"], pdf["mirror"]):
+                (ls, lu), (rs, ru) = _members(left), _members(right)
+                sims = np.round(lu @ ru.T, 12)
+                out += _best(ls, sims, rs, k)
+                if mirror:
+                    out += _best(rs, sims.T, ls, k)
             yield pd.DataFrame(out, columns=["symbol", "peer_symbol", "sim"])
     return run
 
 
 def _explode_candidates(pairs: DataFrame, k: int) -> DataFrame:
-    return pairs.select("lm", "rm").mapInPandas(_top_k_of_block_pairs(k), CANDIDATE_SCHEMA)
+    return pairs.select("lm", "rm", "mirror").mapInPandas(_top_k_of_block_pairs(k), CANDIDATE_SCHEMA)
+
+
+def similar_blocks(units: DataFrame, block_size: int) -> DataFrame:
+    """(block, members): unit vectors grouped by where they lie along their first principal axes."""
+    axes = principal_axes(units, "u")
+    used = min(3, len(axes.vectors))
+    count = units.count()
+    cuts_per_axis = math.ceil((count / block_size) ** (1 / used)) - 1 if used else 0
+    placed = units.withColumn("_cell", F.lit(0).cast("long"))
+    if cuts_per_axis > 0:
+        at = [i / (cuts_per_axis + 1) for i in range(1, cuts_per_axis + 1)]
+        cuts = units.agg(*[F.percentile_approx(axes.place(F.col("u"), a), at, 1000).alias(f"c{a}") for a in range(used)]).first()
+        for a in range(used):
+            place = axes.place(F.col("u"), a)
+            above = F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts[a]]), lambda c: c < F.col("_place")))
+            placed = placed.withColumn("_place", place).withColumn("_cell", F.col("_cell") * (cuts_per_axis + 1) + above).drop("_place")
+    placed = stable_checkpoint(placed)
+    sizes = placed.groupBy("_cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).alias("_parts"))
+    part = F.pmod(F.xxhash64("symbol"), F.col("_parts"))
+    return placed.join(sizes, "_cell").groupBy((F.col("_cell") * (1 << 24) + part).alias("block")).agg(F.collect_list(F.struct("symbol", "u")).alias("members"))
+
+
+def hopeful_pairs(blocks: DataFrame, k: int) -> DataFrame:
+    """(lb, rb), lb <= rb: the block pairs that can hold one of the k best peers of any member."""
+    def summarise(batches):
+        for pdf in batches:
+            out = []
+            for block, members in zip(pdf["block"], pdf["members"]):
+                _, u = _members(members)
+                centre = u.mean(axis=0)
+                sims = u @ u.T
+                np.fill_diagonal(sims, -2.0)
+                weakest = float(np.partition(sims, -k, axis=1)[:, -k].min()) if len(u) > k else -2.0
+                out.append((block, centre.tolist(), float(np.sqrt(((u - centre) ** 2).sum(axis=1).max())), weakest))
+            yield pd.DataFrame(out, columns=["block", "centre", "radius", "weakest"])
+
+    # One short row per block of some hundred companies.
+    known = blocks.mapInPandas(summarise, "block long, centre array<double>, radius double, weakest double").orderBy("block").toPandas()
+    shared = blocks.sparkSession.sparkContext.broadcast(known)
+
+    def partners(batches):
+        every = shared.value
+        ids, radius, weakest = (every[c].to_numpy() for c in ("block", "radius", "weakest"))
+        centres = np.array(every["centre"].tolist(), dtype=float)
+        for pdf in batches:
+            out = []
+            for block in pdf["block"]:
+                i = int(np.searchsorted(ids, block))
+                gap = np.sqrt(((centres - centres[i]) ** 2).sum(axis=1)) - radius - radius[i]
+                most = 1.0 - np.maximum(gap, 0.0) ** 2 / 2.0  # unit vectors at distance d have similarity 1 - d * d / 2
+                hopeful = (most >= np.minimum(weakest, weakest[i]) - 1e-9) & (ids >= block)
+                hopeful[i] = True
+                out += [(block, int(other)) for other in ids[hopeful]]
+            yield pd.DataFrame(out, columns=["lb", "rb"])
+
+    return blocks.select("block").mapInPandas(partners, "lb long, rb long")
 
 
 def cosine_peers(features: DataFrame, k: int = 5, block_size: int = 256) -> DataFrame:
     """Exact k most similar companies per company by cosine similarity."""
-    units = unit_vectors(features)
-    count = units.agg(F.count(F.lit(1))).scalar()
-    blocks = _pack(units, [], block_size, count)
-    left = blocks.select(F.col("_block").alias("lb"), F.col("members").alias("lm"))
-    right = blocks.select(F.col("_block").alias("rb"), F.col("members").alias("rm"))
-    n_blocks = F.greatest(F.lit(1), F.ceil(count / F.lit(block_size))).cast("long")
-    # Every left block meets every right block once, through an equi-join on the block pair.
-    left_keys = left.select("lm", F.col("lb"), F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("rb"))
-    pairs = left_keys.join(right, "rb")
-    return _final_top_k(_explode_candidates(pairs, k), k)
+    blocks = stable_checkpoint(similar_blocks(stable_checkpoint(unit_vectors(features)), block_size))
+    pairs = (hopeful_pairs(blocks, k).join(blocks.select(F.col("block").alias("lb"), F.col("members").alias("lm")), "lb")
+             .join(blocks.select(F.col("block").alias("rb"), F.col("members").alias("rm")), "rb"))
+    return _final_top_k(_explode_candidates(pairs.withColumn("mirror", F.col("lb") != F.col("rb")), k), k)
 
 
 def _hyperplanes(dims: int, tables: int, bits: int, seed: int) -> list[list[list[float]]]:
@@ -173,7 +223,7 @@ def approx_cosine_peers(features: DataFrame, k: int = 5, tables: int = 16, bits:
     left = blocks.select("t", "sig", F.col("members").alias("lm"),
                          F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1)).alias("rb"))
     right = blocks.select("t", "sig", F.col("_block").alias("rb"), F.col("members").alias("rm"))
-    pairs = left.join(right, ["t", "sig", "rb"])
+    pairs = left.join(right, ["t", "sig", "rb"]).withColumn("mirror", F.lit(False))
     candidates = _explode_candidates(pairs, k).groupBy("symbol", "peer_symbol").agg(F.max("sim").alias("sim"))
     return _final_top_k(candidates, k)
 

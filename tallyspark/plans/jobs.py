@@ -32,13 +32,16 @@ def _with_year_id(fact: DataFrame, dim_year: DataFrame) -> DataFrame:
 def load_star(spark: SparkSession, raw_root: str, warehouse_root: str, books: Books | None = None) -> DataFrame:
     """Load the cleaned sheets into the star schema; return (table_name, row_count).
 
-    Facts of unknown companies or periods are dropped. Dimensions keep their ids
-    across reloads (new sectors and periods are numbered after the existing ones).
+    Facts of unknown companies or periods are dropped; ``load_outcomes`` counts them per file and ``load_quarantine``
+    keeps them. Dimensions keep their ids across reloads (new sectors and periods are numbered after the existing
+    ones). ``sector_mapping`` holds the sector given to each company.
     """
     b = books or Books(spark, raw_root).run
     wh = Warehouse(spark, warehouse_root)
     create_warehouse(spark, warehouse_root)
     wh.upsert("dim_company", b.master, ["symbol"])
+    wh.replace_table("sector_mapping", b.master.select("symbol", "sector"))
+    wh.replace_table("load_outcomes", audit_load(spark, raw_root, warehouse_root, b))
     wh.replace_table("dim_sector", clean.build_sector_dim(b.master, wh.read("dim_sector")))
     dim_year = clean.build_dim_year(b.raw.profitandloss, b.raw.balancesheet, b.raw.cashflow,
                                     existing=wh.read("dim_year"))
@@ -77,9 +80,9 @@ def backfill_score_history(spark: SparkSession, raw_root: str, warehouse_root: s
     return scores
 
 
-def audit_load(spark: SparkSession, raw_root: str, warehouse_root: str) -> DataFrame:
+def audit_load(spark: SparkSession, raw_root: str, warehouse_root: str, books: Books | None = None) -> DataFrame:
     """What became of each landed statement and growth row, counted per file; rejected rows go to ``load_quarantine``."""
-    b = Books(spark, raw_root)
+    b = books or Books(spark, raw_root)
     sheets = {name: getattr(b.raw, name) for name in (*clean.STATEMENT_NUMBERS, "analysis")}
     rows = stable_checkpoint(audit.landed_rows(sheets, b.master))
     Warehouse(spark, warehouse_root).replace_table("load_quarantine", rows.filter(F.col("outcome").isNotNull()))
@@ -91,8 +94,7 @@ def publish_clean_csv(spark: SparkSession, csv_root: str, raw_root: str, out_roo
 
     The sector map comes from ``raw_root``. Returns rows, null cells and characters of each table as read back.
     """
-    b = Books(spark, raw_root, raw=CsvSheets(spark, csv_root, raw_root))
-    b = b.run
+    b = Books(spark, raw_root, raw=CsvSheets(spark, csv_root, raw_root)).run
     tables = {"companies": b.master, "sector_mapping": b.master.select("symbol", "sector"), "profitandloss": b.pl, "balancesheet": b.bs,
               "cashflow": b.cf, "analysis": b.parsed_growth, "prosandcons": b.pros_cons,
               "documents": clean.load_report_links(b.raw.report_links, b.master), "dim_year": b.dim_year}
