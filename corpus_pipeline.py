@@ -53,8 +53,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     numbered, row = _numbered(docs)
     groups = near_dups.near_duplicate_groups(numbered.select(F.col(row).alias("doc_id"), "text")).withColumnRenamed("doc_id", row)
-    shared = groups.groupBy("component_id").count().where("count > 1")
-    members = stable_checkpoint(groups.join(shared, "component_id").select(row, "component_id").join(numbered.select(row, "doc_id"), row))
+    members = stable_checkpoint(groups.select(row, "component_id").join(numbered.select(row, "doc_id"), row))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
     first = members.groupBy("component_id").agg(F.min(order)[row].alias(row))
     return _without(numbered, members.join(first, row, "left_anti"), row)
