@@ -219,3 +219,16 @@ def weight_sensitivity(scores: DataFrame, delta: float = 0.05) -> DataFrame:
         F.struct(F.lit(d).alias("dimension"), F.col(d).alias("mean_abs_change")) for d in DIMENSION_WEIGHTS])))
     top = F.max("mean_abs_change").over(Window.partitionBy(F.lit(0)))
     return long.withColumn("most_sensitive", F.col("mean_abs_change") == top)
+
+
+def health_label_changes(history: DataFrame) -> DataFrame:
+    """Runs in which a company's health label differs from its run before, with the dimension that moved the score most that way."""
+    order = Window.partitionBy("symbol").orderBy("computed_at")
+    before = F.lag(F.struct("overall_score", "health_label", *SCORE_COLUMNS)).over(order)
+    moved = history.withColumn("_before", before).filter(F.col("_before.health_label") != F.col("health_label"))
+    change = round_half_away(F.col("overall_score") - F.col("_before.overall_score"), 2)
+    # Of equal shares the first dimension wins, as the one with the greatest negative place.
+    shares = [F.struct(round_half_away(F.signum(change) * (F.col(f"{d}_score") - F.col(f"_before.{d}_score")) * w, 4).alias("share"),
+                       F.lit(-i).alias("place"), F.lit(d).alias("dimension")) for i, (d, w) in enumerate(DIMENSION_WEIGHTS.items())]
+    return moved.select("symbol", "computed_at", F.col("_before.health_label").alias("previous_label"), "health_label",
+                        change.alias("score_change"), F.array_max(F.array(*shares))["dimension"].alias("driver"))

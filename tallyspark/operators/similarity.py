@@ -191,6 +191,19 @@ def cosine_peers(features: DataFrame, k: int = 5, block_size: int = 256) -> Data
     return _final_top_k(_explode_candidates(pairs.withColumn("mirror", F.col("lb") != F.col("rb")), k), k)
 
 
+def similarity_matrix(features: DataFrame, symbols: list[str] | None = None, first: int = 20) -> DataFrame:
+    """Cosine similarity of every ordered pair within a group of companies (default: the ``first`` by symbol); 0 for a zero vector."""
+    if symbols is None:
+        group = features.orderBy("symbol").limit(first)
+    else:
+        group = features.filter(F.col("symbol").isin(*{s.strip().upper() for s in symbols if s}))
+    group = stable_checkpoint(group.select("symbol", F.col("features").alias("v"), F.sqrt(_dot(F.col("features"), F.col("features"))).alias("norm")))
+    others = group.agg(F.collect_list(F.struct("symbol", "v", "norm")).alias("o"))  # the group, as long as the request
+    pairs = group.withColumn("_all", others.scalar()).select("symbol", "v", "norm", F.explode("_all").alias("o"))
+    similarity = F.coalesce(F.try_divide(_dot(F.col("v"), F.col("o.v")), F.col("norm") * F.col("o.norm")), F.lit(0.0))
+    return pairs.select("symbol", F.col("o.symbol").alias("other_symbol"), similarity.alias("similarity"))
+
+
 def _hyperplanes(dims: int, tables: int, bits: int, seed: int) -> list[list[list[float]]]:
     rng = np.random.default_rng(seed)
     return rng.standard_normal((tables, bits, dims)).round(12).tolist()

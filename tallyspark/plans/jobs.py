@@ -17,6 +17,7 @@ from tallyspark.operators import anomalies, audit, clean, insights, scoring, tre
 from tallyspark.plans.books import Books
 from tallyspark.session import stable_checkpoint
 from tallyspark.sources.csv_files import scan_csv, write_csv
+from tallyspark.sources.sql_dump import ingest_sql_dump
 from tallyspark.sources.tables import CsvSheets
 from tallyspark.sources.warehouse import WAREHOUSE_SCHEMAS, Warehouse, create_warehouse
 
@@ -89,6 +90,21 @@ def audit_load(spark: SparkSession, raw_root: str, warehouse_root: str, books: B
     return audit.count_outcomes(rows)
 
 
+def reconcile_filings(spark: SparkSession, raw_root: str, warehouse_root: str) -> DataFrame:
+    """Compare the filings database's export with the sheets, row by row; unmatched rows go to ``filings_unmatched``."""
+    raw = Books(spark, raw_root).raw
+    exported, _report = ingest_sql_dump(raw.dump_lines)
+    sheets = audit.sheet_filings({"analysis": raw.analysis, "prosandcons": raw.prosandcons, "documents": raw.report_links})
+    pairs = stable_checkpoint(audit.pair_off(exported, sheets))
+    left = F.inline(F.array(*[F.struct(F.lit(side).alias("side"), (F.col(f"{side}_rows") - F.col("matched")).alias("copies")) for side in ("export", "sheet")]))
+    Warehouse(spark, warehouse_root).replace_table("filings_unmatched", pairs.select("table_name", "row_id", "vals", left).filter(F.col("copies") > 0))
+    tables = spark.createDataFrame([(name,) for name in ("analysis", "prosandcons", "documents")], "table_name string")
+    totals = pairs.groupBy("table_name").agg(*[F.sum(c).alias(c) for c in ("export_rows", "sheet_rows", "matched")])
+    known = tables.join(totals, "table_name", "left").fillna(0)
+    return known.select("table_name", "export_rows", "sheet_rows", "matched", (F.col("export_rows") - F.col("matched")).alias("only_in_export"),
+                        (F.col("sheet_rows") - F.col("matched")).alias("only_in_sheets"))
+
+
 def publish_clean_csv(spark: SparkSession, csv_root: str, raw_root: str, out_root: str) -> DataFrame:
     """Clean sheets that landed as CSV folders under ``csv_root`` and publish nine tables as CSV under ``out_root``.
 

@@ -655,6 +655,37 @@ def load_audit(spark: SparkSession, root: str) -> DataFrame:
     return jobs.audit_load(spark, root, scratch_folder(spark, "warehouse"))
 
 
+def health_label_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Label changes from one past fiscal year's scoring run to the next."""
+    return scoring.health_label_changes(backfill_score_history(spark, root))
+
+
+def score_return_study(spark: SparkSession, root: str) -> DataFrame:
+    """Share returns in the year after each past scoring run, by health label."""
+    return valuation.score_return_study(backfill_score_history(spark, root), Books(spark, root).prices)
+
+
+def share_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, worst fall and market slope of every share."""
+    return valuation.share_risk(Books(spark, root).run.prices)
+
+
+def reconcile_filings_export(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the filings export and the sheets share, and those that only one has."""
+    return jobs.reconcile_filings(spark, root, scratch_folder(spark, "warehouse"))
+
+
+def accounting_breaks(spark: SparkSession, root: str, tolerance: float = 1.0) -> DataFrame:
+    """Statement figures that do not add up."""
+    b = Books(spark, root)
+    return audit.accounting_breaks({"profitandloss": b.pl, "balancesheet": b.bs, "cashflow": b.cf}, tolerance)
+
+
+def peer_similarity_matrix(spark: SparkSession, root: str, symbols: list[str] | None = None) -> DataFrame:
+    """Similarity of every pair within a group of companies."""
+    return similarity.similarity_matrix(_features_of(Books(spark, root), "peer"), symbols)
+
+
 def restatement_changes(spark: SparkSession, root: str) -> DataFrame:
     """Figures that later filings changed, over all statement sheets."""
     raw = Books(spark, root).raw
