@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyspark.operators import (anomalies, audit, clean, clustering, growth as growth_ops, insights, measures, panel,
-                                  profiling, scoring, serving, similarity, trends, valuation)
+from tallyspark.operators import (anomalies, audit, clean, clustering, growth as growth_ops, insights, loss_warning as warning, measures,
+                                  panel, profiling, scoring, serving, similarity, trends, valuation)
 from tallyspark.plans import jobs
 from tallyspark.plans.books import DEFAULT_AS_OF, Books
 from tallyspark.session import scratch_folder
@@ -613,6 +613,13 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return trends.forecast_backtest(Books(spark, root).pl)
 
 
+def loss_warning(spark: SparkSession, root: str) -> DataFrame:
+    """Chance of a loss in the next fiscal year, and in the one before it to test the chances."""
+    b = Books(spark, root).run
+    b.write_ahead("pl", "bs", "cf")
+    return warning.loss_warning(b.pl, b.bs, b.cf)
+
+
 def linear_forecast(spark: SparkSession, root: str) -> DataFrame:
     return trends.linear_forecast(Books(spark, root).pl)
 
