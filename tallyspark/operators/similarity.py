@@ -209,11 +209,19 @@ def _hyperplanes(dims: int, tables: int, bits: int, seed: int) -> list[list[list
     return rng.standard_normal((tables, bits, dims)).round(12).tolist()
 
 
-def approx_cosine_peers(features: DataFrame, k: int = 5, tables: int = 16, bits: int = 5, block_size: int = 256,
-                        seed: int = 7) -> DataFrame:
+def hash_shape(companies: int, bucket: int = 100) -> tuple[int, int]:
+    """(tables, bits): enough hyperplanes for some ``bucket`` companies a bucket, and more tables as buckets get narrower."""
+    bits = max(5, round(math.log2(max(companies, 1) / bucket)))
+    return 16 + 4 * (bits - 5), bits
+
+
+def approx_cosine_peers(features: DataFrame, k: int = 5, block_size: int = 256, seed: int = 7) -> DataFrame:
     """Approximate k nearest peers: compare only companies sharing a random-hyperplane
-    bucket in at least one of ``tables`` hash tables; similarities are exact."""
-    units = unit_vectors(features)
+    bucket in at least one of several hash tables; similarities are exact.
+
+    Buckets stay about as large however many companies there are, so compared pairs per company grow with their logarithm."""
+    units = stable_checkpoint(unit_vectors(features))
+    tables, bits = hash_shape(units.count())
     dims = len(features.select("features").first()["features"]) if features.take(1) else 0
     if dims == 0:
         return _final_top_k(units.select("symbol", F.lit(None).cast("string").alias("peer_symbol"),

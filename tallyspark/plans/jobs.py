@@ -90,10 +90,17 @@ def audit_load(spark: SparkSession, raw_root: str, warehouse_root: str, books: B
     return audit.count_outcomes(rows)
 
 
+def load_filings_export(spark: SparkSession, raw_root: str, warehouse_root: str) -> DataFrame:
+    """Rows of the filings database's text dump; ``filings_statements`` counts the statements read and skipped."""
+    rows, report = ingest_sql_dump(Books(spark, raw_root).raw.dump_lines)
+    Warehouse(spark, warehouse_root).replace_table("filings_statements", report)
+    return rows
+
+
 def reconcile_filings(spark: SparkSession, raw_root: str, warehouse_root: str) -> DataFrame:
     """Compare the filings database's export with the sheets, row by row; unmatched rows go to ``filings_unmatched``."""
     raw = Books(spark, raw_root).raw
-    exported, _report = ingest_sql_dump(raw.dump_lines)
+    exported = load_filings_export(spark, raw_root, warehouse_root)
     sheets = audit.sheet_filings({"analysis": raw.analysis, "prosandcons": raw.prosandcons, "documents": raw.report_links})
     pairs = stable_checkpoint(audit.pair_off(exported, sheets))
     left = F.inline(F.array(*[F.struct(F.lit(side).alias("side"), (F.col(f"{side}_rows") - F.col("matched")).alias("copies")) for side in ("export", "sheet")]))
@@ -172,15 +179,16 @@ def restatement_batches(b: Books) -> tuple[DataFrame, DataFrame]:
     return clean.clean_profit_loss(raw.filter(~restated)), clean.clean_profit_loss(raw.filter(restated))
 
 
-UPSERT_COLUMNS = ["symbol", "year_label", "sales", "operating_profit", "net_profit", "eps"]
+RESTATED_COLUMNS = ["symbol", "year_label", "sales", "operating_profit", "net_profit", "eps"]
 
 
-def upsert_restatements(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge restated rows: batch keys replace target rows (NULLs included), new keys are added.
+def merge_restatements(target: DataFrame, batch: DataFrame, warehouse_root: str) -> DataFrame:
+    """Load ``target`` as table ``profit_loss_restated`` and merge ``batch`` into it; ``from_batch`` marks its rows.
 
-    Idempotent: merging the same batch again gives the same rows.
+    Batch keys replace target rows (NULLs included), new keys are added. The merged table appears as a new
+    version at once, and ``Warehouse.last_upsert`` tells how many rows there were before and after.
     """
-    keys = ["symbol", "year_label"]
-    t = target.select(*UPSERT_COLUMNS).withColumn("from_batch", F.lit(False))
-    bt = batch.select(*UPSERT_COLUMNS).withColumn("from_batch", F.lit(True))
-    return t.join(bt.select(*keys), keys, "left_anti").unionByName(bt)
+    wh = Warehouse(target.sparkSession, warehouse_root)
+    wh.replace_table("profit_loss_restated", target.select(*RESTATED_COLUMNS, F.lit(False).alias("from_batch")))
+    wh.upsert("profit_loss_restated", batch.select(*RESTATED_COLUMNS, F.lit(True).alias("from_batch")), ["symbol", "year_label"])
+    return wh.read("profit_loss_restated")

@@ -632,8 +632,7 @@ def holt_forecast(spark: SparkSession, root: str, top_n: int = 20) -> DataFrame:
 
 def ingest_sql_dump(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the complete INSERT statements of the filings dump."""
-    rows, _report = sql_dump.ingest_sql_dump(Books(spark, root).raw.dump_lines)
-    return rows
+    return jobs.load_filings_export(spark, root, scratch_folder(spark, "warehouse"))
 
 
 def export_sql_inserts(spark: SparkSession, root: str) -> DataFrame:
@@ -722,4 +721,4 @@ def nightly_scoring(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
 def upsert_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Merge restated profit-and-loss rows into the originally loaded rows."""
     target, batch = jobs.restatement_batches(Books(spark, root))
-    return jobs.upsert_restatements(target, batch)
+    return jobs.merge_restatements(target, batch, scratch_folder(spark, "warehouse"))

@@ -141,8 +141,8 @@ class Warehouse:
     def upsert(self, name: str, batch: DataFrame, keys: list[str]) -> DataFrame:
         """Batch rows replace the rows of their keys (NULLs included); new keys are inserted.
 
-        ``batch`` must hold one row per key. Returns one row of counts:
-        rows_before, upserted, rows_after.
+        ``batch`` must hold one row per key. Returns one row of counts: rows_before, upserted, rows_after.
+        ``last_upsert`` reads them later.
         """
         current = self.read(name)
         kept = current.join(batch.select(*keys), keys, "left_anti")
@@ -151,8 +151,14 @@ class Warehouse:
         upserted = batch.count()
         self._write(name, merged)
         after = self.read(name).count()
-        return self.spark.createDataFrame([(before, upserted, after)],
-                                          "rows_before long, upserted long, rows_after long")
+        counts = self.spark.createDataFrame([(before, upserted, after)],
+                                            "rows_before long, upserted long, rows_after long")
+        self._write(f"upsert_counts/{name}", counts)
+        return counts
+
+    def last_upsert(self, name: str) -> DataFrame:
+        """The counts of a table's last upsert."""
+        return self.read(f"upsert_counts/{name}")
 
     def counts(self, names: list[str]) -> DataFrame:
         """(table_name, row_count) of the given tables."""

@@ -1,10 +1,9 @@
 """Structured Streaming jobs that keep facts current as files land.
 
-Both jobs read a landing folder as a file stream and merge each micro-batch
-into a versioned table with ``foreachBatch``. The merge keeps, per key, the
-row that arrived last by its own arrival order (not by when Spark saw it), so
-the result does not depend on how files are cut into batches, on late files,
-or on duplicate deliveries. Micro-batch ``b`` writes table version ``b + 1``
+Both jobs read a landing folder as a file stream. Each micro-batch is merged with ``foreachBatch`` into a
+versioned table that remembers when each row arrived, and the rows it changed are then upserted into the fact.
+The merge keeps, per key, the row that arrived last by its own arrival order (not by when Spark saw it), so
+the result does not depend on how files are cut into batches, on late files, or on duplicate deliveries. Micro-batch ``b`` writes table version ``b + 1``
 computed from the newest version below it: when a restart replays a batch, it
 rewrites the same version with the same rows. The stream's checkpoint
 (offsets and commits) makes progress durable, so a restart neither loses nor
@@ -38,19 +37,22 @@ def _run(spark: SparkSession, landing: str, schema: T.StructType, checkpoint: st
 
 def stream_price_quotes(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
                         files_per_batch: int = 8) -> DataFrame:
-    """Maintain the stock-price fact from quote files; returns the table after the stream drains."""
+    """Keep ``fact_stock_price`` current from quote files; returns the fact after the stream drains."""
     wh = Warehouse(spark, table_root)
+    keys = ["symbol", "price_date"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = wh.read(QUOTE_TABLE, before=batch_id + 1, schema=QUOTE_STATE)
         arrived = latest_quotes(batch, keep_arrival=True)
         both = current.unionByName(arrived)
-        merged = both.groupBy("symbol", "price_date").agg(
+        merged = both.groupBy(*keys).agg(
             F.max_by("close_price", "arrival").alias("close_price"), F.max("arrival").alias("arrival"))
         wh.write_version(QUOTE_TABLE, merged, batch_id + 1)
+        written = wh.read(QUOTE_TABLE, before=batch_id + 2, schema=QUOTE_STATE)
+        wh.upsert("fact_stock_price", written.join(arrived.select(*keys), keys, "left_semi"), keys)
 
     _run(spark, landing, PRICE_QUOTES_SCHEMA, checkpoint, merge, files_per_batch)
-    return wh.read(QUOTE_TABLE, schema=QUOTE_STATE).select("symbol", "price_date", "close_price")
+    return wh.read("fact_stock_price")
 
 
 STATEMENT_TABLE = "profit_loss_stream"
@@ -59,16 +61,17 @@ STREAM_COLUMNS = ["symbol", "year_label", "sales", "operating_profit", "net_prof
 
 def stream_statement_upserts(spark: SparkSession, landing: str, table_root: str, checkpoint: str,
                              master: DataFrame, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
-    """Keep the profit-and-loss fact current from sheet files; returns (fact, rejected counts).
+    """Keep ``fact_profit_loss`` current from sheet files; returns (fact, rejected counts).
 
     The last row in load order (source_file, source_row) wins per (symbol,
     period), a later NULL overwriting an earlier value. Rows without a symbol
     or a readable period, and rows of companies missing from the master, are
-    counted per batch in the rejects table.
+    counted per batch in the rejects table. New periods join ``dim_year``. Rows that arrived before their company
+    joined the master reach the fact with the next load of the star schema.
     """
     wh = Warehouse(spark, table_root)
     state_cols = clean.PL_COLUMNS + ["source_file", "source_row"]
-
+    keys = ["symbol", "year_label"]
     known = master.select("symbol")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -76,14 +79,16 @@ def stream_statement_upserts(spark: SparkSession, landing: str, table_root: str,
         rejected = batch.count() - rows.count()
         unknown = rows.join(known, "symbol", "left_anti").count()
         current = wh.read(STATEMENT_TABLE, before=batch_id + 1, schema=rows.schema)
-        merged = clean.dedupe_keep_last(current.unionByName(rows.select(*state_cols)), ["symbol", "year_label"])
+        merged = clean.dedupe_keep_last(current.unionByName(rows.select(*state_cols)), keys)
         wh.write_version(STATEMENT_TABLE, merged.select(*state_cols), batch_id + 1)
+        wh.replace_table("dim_year", clean.build_dim_year(batch, existing=wh.read("dim_year")))
+        changed = wh.read(STATEMENT_TABLE, before=batch_id + 2).join(rows.select(*keys), keys, "left_semi").join(known, "symbol", "left_semi")
+        wh.upsert("fact_profit_loss", changed.join(wh.read("dim_year").select("year_label", "year_id"), "year_label"), ["symbol", "year_id"])
         note = spark.createDataFrame([(batch_id, rejected, unknown)],
                                      "batch_id long, rejected_rows long, unknown_company_rows long")
         wh.write_version("profit_loss_stream_rejects", note, batch_id + 1)
 
     _run(spark, landing, sheet_schema("profitandloss"), checkpoint, merge, files_per_batch)
-    state = wh.read(STATEMENT_TABLE)
-    fact = state.join(known, "symbol", "left_semi").select(*STREAM_COLUMNS)
+    fact = wh.read("fact_profit_loss").join(wh.read("dim_year"), "year_id").select(*STREAM_COLUMNS)
     rejects = spark.read.parquet(f"{table_root.rstrip('/')}/profit_loss_stream_rejects")
     return fact, rejects
