@@ -29,6 +29,19 @@ def test_peers_are_exact_though_block_pairs_are_skipped(spark):
     assert similarity.hopeful_pairs(blocks, 5).count() < 0.7 * n * (n + 1) / 2
 
 
+def test_peers_among_many_companies_and_copies_travel_in_few_blocks(spark):
+    rng = np.random.default_rng(4)
+    x = np.concatenate([rng.standard_normal((1500, 7)), np.tile(rng.standard_normal((2, 7)), (200, 1))])
+    df = points(spark, x)
+    u = x / np.linalg.norm(x, axis=1)[:, None]
+    sims = np.round(u @ u.T, 12)
+    np.fill_diagonal(sims, -2)
+    best = {(f"S{i:05d}", f"S{j:05d}") for i, row in enumerate(sims) for j in np.argsort(-row, kind="stable")[:5]}
+    for size in (similarity.BLOCK_SIZE, 600):
+        assert {(r["symbol"], r["peer_symbol"]) for r in similarity.cosine_peers(df, block_size=size).collect()} == best
+    assert similarity.similar_blocks(similarity.unit_vectors(df), similarity.BLOCK_SIZE).count() == 1
+
+
 def test_compared_pairs_stay_flat_as_spread_data_grows(spark):
     per_point = []
     for n in (400, 3200):
