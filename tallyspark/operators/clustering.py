@@ -1,9 +1,9 @@
 """Clustering and projection of company feature vectors.
 
 k-means advances every k and restart together: an iteration is one pass that sends
-out all centres and brings back their members' sums. DBSCAN finds neighbours with
-the same bounded block-pair scheme as the exact peers and labels connected core
-points by iterative minimum-label propagation, cutting lineage with reliable
+out all centres and brings back their members' sums. DBSCAN compares blocks of points
+in touching cells, joins core points within and between blocks, and labels
+what is connected by iterative minimum-label propagation, cutting lineage with reliable
 checkpoints. PCA aggregates the (features x features) covariance in one pass,
 so only a dims x dims matrix reaches the driver, whatever the company count.
 """
@@ -15,9 +15,11 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.blocks import BLOCK_SIZE, MOST_TASKS, block_rows, each_block, each_pair, pack, unpack
 from tallyspark.functions.numeric import round_half_away
 from tallyspark.functions.projection import principal_axes
 from tallyspark.functions.shipping import ship_by_value
@@ -25,6 +27,7 @@ from tallyspark.operators.similarity import PRESETS
 from tallyspark.session import stable_checkpoint
 
 START_SAMPLE = 2000
+LEAF, TILE = 256, 1024  # rows and columns of a distance table that fits a core's cache
 
 
 def _squared(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -96,25 +99,59 @@ def _assign(features: DataFrame, models: dict[int, np.ndarray]) -> DataFrame:
     return features.select("symbol", "features").mapInPandas(label, "symbol string, features array<double>, labels array<int>")
 
 
-def _silhouettes(assigned: DataFrame, sizes: list[int], block_size: int = 1024) -> list[float]:
+def _distance_sums(x: np.ndarray, y: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Per row of x and column of ``labels`` (which says for each row of y whether it counts) the sum of distances.
+
+    Rows of y that count in the same columns are added up side by side."""
+    kinds, kind = np.unique(labels, axis=0, return_inverse=True)
+    order = np.argsort(kind, kind="stable")
+    y, starts = y[order], np.searchsorted(kind[order], np.arange(len(kinds)))
+    sums = np.zeros((len(x), len(kinds)))
+    for at in range(0, len(y), TILE):
+        part = y[at:at + TILE].T
+        inside = np.unique(np.maximum(starts[starts < at + TILE], at))
+        within = np.searchsorted(starts, inside, side="right") - 1
+        for row in range(0, len(x), LEAF):
+            rows = x[row:row + LEAF]
+            distance = rows @ (-2.0 * part)
+            distance += (rows ** 2).sum(axis=1)[:, None]
+            distance += (part ** 2).sum(axis=0)
+            np.sqrt(np.maximum(distance, 0.0, out=distance), out=distance)
+            sums[row:row + LEAF, within] += np.add.reduceat(distance, inside - at, axis=1)
+    return sums @ kinds
+
+
+def _silhouettes(assigned: DataFrame, sizes: list[int], block_size: int = BLOCK_SIZE, together: int = 8) -> list[float]:
     """Mean silhouette of each labelling by plain Euclidean distance. Exact, so every company is
-    compared with all others, in blocks; only sums per company and cluster leave a task."""
-    n_blocks = max(1, -(-assigned.count() // block_size))
+    compared with all others: each task takes one block of companies and ``together`` blocks of others, and sends on
+    one row of sums per company."""
+    total = assigned.count()
+    n_blocks = max(1, -(-total // block_size), min(32, total // 1024))
     starts = np.concatenate([[0], np.cumsum(sizes)])
     width = int(starts[-1])
-    blocks = assigned.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks))).groupBy("block").agg(
-        F.collect_list("symbol").alias("symbols"), F.collect_list("features").alias("x"), F.collect_list("labels").alias("labels"))
-    left = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_blocks - 1).cast("bigint"))))
-    right = blocks.select(F.col("block").alias("other"), F.col("x").alias("y"), F.col("labels").alias("other_labels"))
-
-    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for r in frame.itertuples():
-                distance = np.sqrt(_squared(np.stack(r.x), np.stack(r.y)))
-                member = np.eye(width)[np.stack(r.other_labels) + starts[:-1]].sum(axis=1)
-                yield pd.DataFrame({"symbol": r.symbols, "d": list(distance @ member)})
-
-    parts = left.join(right, "other").select("symbols", "x", "y", "other_labels").mapInPandas(sums, "symbol string, d array<double>")
+    blocks = stable_checkpoint(assigned.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks))).groupBy("block").agg(
+        F.collect_list("symbol").alias("symbols"), F.flatten(F.collect_list("features")).alias("x"), F.flatten(F.collect_list("labels")).alias("labels")))
+    groups = -(-n_blocks // together)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
+    own = blocks.select("symbols", "x", F.lit(None).cast("array<int>").alias("labels"), F.col("block").alias("left"), every(groups).alias("right"))
+    others = blocks.select(F.lit(None).cast("array<string>").alias("symbols"), "x", "labels", every(n_blocks).alias("left"),
+                           F.floor(F.col("block") / together).alias("right"))
+
+    def sums(table: pa.Table) -> pa.Table:
+        rows = block_rows(table)
+        one = next((r for r in rows if r["symbols"] is not None), None)
+        if one is None or len(rows) == 1:
+            return pa.table({"symbol": pa.array([], pa.string()), "d": pa.array([], pa.list_(pa.float64()))})
+        x, found = one["x"].reshape(len(one["symbols"]), -1), 0.0
+        for r in rows:
+            if r is not one:
+                labels = r["labels"].reshape(-1, len(sizes))
+                member = np.zeros((len(labels), width))
+                member[np.arange(len(labels))[:, None], labels + starts[:-1]] = 1.0
+                found = found + _distance_sums(x, r["x"].reshape(len(labels), -1), member)
+        return pa.table({"symbol": pa.array(one["symbols"], pa.string()), "d": pa.array(list(found), pa.list_(pa.float64()))})
+
+    parts = own.unionByName(others).repartition(min(n_blocks * groups, MOST_TASKS), "left", "right").groupBy("left", "right").applyInArrow(sums, "symbol string, d array<double>")
     totals = parts.groupBy("symbol").agg(F.array(*[F.sum(F.col("d")[i]) for i in range(width)]).alias("d")).join(
         assigned.select("symbol", "labels"), "symbol")
     counts = assigned.agg(*[F.count_if(F.col("labels")[m] == c) for m, size in enumerate(sizes) for c in range(size)]).first()
@@ -192,12 +229,8 @@ def cluster_sector_counts(clusters: DataFrame, master: DataFrame) -> DataFrame:
     return grid.join(counts, ["sector", "cluster"], "left").withColumn("companies", F.coalesce("companies", F.lit(0)))
 
 
-def _dist2(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def candidate_blocks(features: DataFrame, eps: float, block_size: int = 256) -> DataFrame:
-    """(lm, rm): pairs of blocks whose members lie in the same or in touching cells of a grid.
+def _touching_blocks(features: DataFrame, eps: float, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Blocks of points by the cells of a grid, and the pairs (lb, rb), lb <= rb, of blocks in the same or in touching cells.
 
     The grid spans the first principal axes, with cells as wide as ``eps``. Projection never lengthens a
     distance, so all neighbours within ``eps`` are in such pairs. Full cells are cut into several blocks.
@@ -208,56 +241,149 @@ def candidate_blocks(features: DataFrame, eps: float, block_size: int = 256) ->
     places = [F.floor(axes.place(F.col("features"), a) / side) for a in range(used)] or [F.lit(0).cast("long")]
     placed = stable_checkpoint(features.select("symbol", F.col("features").alias("u"), F.array(*places).alias("cell")))
     sizes = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).alias("parts"))
-    blocks = stable_checkpoint(placed.join(sizes, "cell").groupBy("cell", F.pmod(F.xxhash64("symbol"), F.col("parts")).alias("part"))
-                               .agg(F.collect_list(F.struct("symbol", "u")).alias("m")))
+    part = F.pmod(F.xxhash64("symbol"), F.col("parts"))
+    blocks = stable_checkpoint(pack(placed.join(sizes, "cell").withColumn("part", part), "cell", "part")
+                               .withColumn("block", F.concat_ws("_", F.col("cell").cast("array<string>"), F.col("part").cast("string"))))
     steps = [F.array(*[F.lit(d).cast("long") for d in step]) for step in product((-1, 0, 1), repeat=len(places))]
     around = F.transform(F.array(*steps), lambda step: F.zip_with("cell", step, lambda x, d: x + d))
-    left = (blocks.select(F.col("m").alias("lm"), F.explode(around).alias("cell")).join(sizes, "cell")
-            .select("lm", "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")))
-    return left.join(blocks.withColumnRenamed("m", "rm"), ["cell", "part"]).select("lm", "rm")
-
-
-def neighbour_pairs(features: DataFrame, eps: float, block_size: int = 256) -> DataFrame:
+    pairs = (blocks.select(F.col("block").alias("lb"), F.explode(around).alias("cell"))
+             .join(blocks.select("cell", F.col("block").alias("rb")), "cell").where("lb <= rb").select("lb", "rb"))
+    return blocks.select("block", "symbols", "x"), pairs
+
+
+def candidate_blocks(features: DataFrame, eps: float, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """(lm, rm): the symbols of each two blocks that can hold neighbours within ``eps``, both ways round."""
+    blocks, pairs = _touching_blocks(features, eps, block_size)
+    both = pairs.union(pairs.where("lb < rb").select("rb", "lb"))
+    return (both.join(blocks.select(F.col("block").alias("lb"), F.col("symbols").alias("lm")), "lb")
+            .join(blocks.select(F.col("block").alias("rb"), F.col("symbols").alias("rm")), "rb").select("lm", "rm"))
+
+
+def _near(x: np.ndarray, y: np.ndarray, limit: float, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(row of x, row of y) at most ``limit`` apart, squared; a row that has ``most`` looks no further."""
+    rows, count, found = np.arange(len(x)), np.zeros(len(x), np.int64), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for at in range(0, len(y), TILE):
+        part = y[at:at + TILE]
+        for start in range(0, len(rows), LEAF):
+            some = rows[start:start + LEAF]
+            hits = np.flatnonzero(_squared(x[some], part) <= limit)
+            found.append((some[hits // len(part)], at + hits % len(part)))
+            count[some] += np.bincount(hits // len(part), minlength=len(some))
+        if most is not None:
+            rows = rows[count[rows] < most]
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def neighbour_pairs(features: DataFrame, eps: float, block_size: int = BLOCK_SIZE) -> DataFrame:
     """All (symbol, other) pairs at Euclidean distance <= eps, each point its own neighbour."""
-    limit = eps * eps
-
-    def near(m):
-        close = F.filter(F.col("rm"), lambda r: _dist2(m["u"], r["u"]) <= limit)
-        return F.struct(m["symbol"].alias("symbol"), F.transform(close, lambda r: r["symbol"]).alias("near"))
-
-    found = candidate_blocks(features, eps, block_size).select(F.explode(F.transform("lm", near)).alias("x"))
-    return found.select(F.col("x.symbol").alias("symbol"), F.explode("x.near").alias("other"))
-
-
-def dbscan_clusters(features: DataFrame, eps: float = 1.5, min_samples: int = 3) -> DataFrame:
-    """Density clusters named by the smallest core symbol; non-core points near a core
-    join the smallest such cluster; the rest is noise (NULL cluster_key)."""
-    pairs = stable_checkpoint(neighbour_pairs(features, eps))
-    degree = pairs.groupBy("symbol").agg(F.count(F.lit(1)).alias("_deg"))
-    core = degree.filter(F.col("_deg") >= min_samples).select("symbol")
-    core_edges = (pairs.join(core, "symbol", "left_semi")
-                  .join(core.withColumnRenamed("symbol", "other"), "other", "left_semi"))
-    labels = core.withColumn("label", F.col("symbol"))
+    def search(left: dict, right: dict) -> dict:
+        (names, x), (others, y) = unpack(left), unpack(right)
+        row, column = _near(x, y, eps * eps)
+        one, other = names[row], others[column]
+        return {"symbol": one, "other": other} if left is right else {"symbol": np.concatenate([one, other]), "other": np.concatenate([other, one])}
+
+    return each_pair(*_touching_blocks(features, eps, block_size), search, "symbol string, other string")
+
+
+def _merged(x: np.ndarray, label: np.ndarray, limit: float) -> np.ndarray:
+    """Each row's smallest label within reach, over steps of at most ``limit``, squared; rows with one label are together already."""
+    out, waiting = label.copy(), np.arange(len(x))
+    while len(waiting):
+        own = label[waiting] == label[waiting[0]]
+        todo, reached, waiting = [waiting[own]], [waiting[own]], waiting[~own]
+        while todo and len(waiting):
+            rows = todo.pop()
+            size = max(LEAF * TILE // len(waiting), 16)
+            if len(rows) > size:
+                todo.append(rows[size:])
+            hit = (_squared(x[rows[:size]], x[waiting]) <= limit).any(axis=0)
+            if hit.any():
+                new = np.isin(label[waiting], label[waiting[hit]])
+                todo.append(waiting[new])
+                reached.append(waiting[new])
+                waiting = waiting[~new]
+        rows = np.concatenate(reached)
+        out[rows] = label[rows].min()
+    return out
+
+
+def _smallest_reached(links: DataFrame) -> DataFrame:
+    """(node, label): the smallest node that each node of ``links`` (a, b) reaches."""
+    edges = stable_checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = edges.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     while True:
-        proposed = core_edges.join(labels.withColumnRenamed("symbol", "other").withColumnRenamed("label", "_l"), "other") \
-            .groupBy("symbol").agg(F.min("_l").alias("_new"))
-        # The label is itself a core point of the cluster: what it has reached is taken over,
+        proposed = edges.join(labels.select(F.col("node").alias("b"), "label"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_new"))
+        # The label is itself a node of the group: what it has reached is taken over,
         # so the reach of labels doubles each round.
-        ahead = labels.select(F.col("symbol").alias("label"), F.col("label").alias("_ahead"))
-        updated = stable_checkpoint(labels.join(proposed, "symbol").join(ahead, "label").select(
-            "symbol", F.least("label", "_new", "_ahead").alias("label"), F.col("label").alias("_old")))
-        labels = updated.select("symbol", "label")
+        ahead = labels.select(F.col("node").alias("label"), F.col("label").alias("_ahead"))
+        updated = stable_checkpoint(labels.join(proposed, "node").join(ahead, "label").select(
+            "node", F.least("label", "_new", "_ahead").alias("label"), F.col("label").alias("_old")))
+        labels = updated.select("node", "label")
         if updated.filter("label != _old").isEmpty():
-            break
-    core_labels = labels.withColumn("is_core", F.lit(True))
-    border = (pairs.join(core.withColumnRenamed("symbol", "other"), "other", "left_semi")
-              .join(core, "symbol", "left_anti")
-              .join(labels.withColumnRenamed("symbol", "other").withColumnRenamed("label", "_l"), "other")
-              .groupBy("symbol").agg(F.min("_l").alias("label")).withColumn("is_core", F.lit(False)))
-    assigned = core_labels.unionByName(border)
-    out = features.select("symbol").join(assigned, "symbol", "left")
-    return out.select("symbol", F.col("label").alias("cluster_key"),
-                      F.coalesce("is_core", F.lit(False)).alias("is_core"))
+            return labels
+
+
+def dbscan_clusters(features: DataFrame, eps: float = 1.5, min_samples: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Density clusters named by the smallest core symbol; non-core points near a core
+    join the smallest such cluster; the rest is noise (NULL cluster_key).
+
+    Dense data has nearly as many neighbours as pairs, so they are never listed: most points show within their own block
+    that they are cores, and only the others, which have few neighbours or lie apart, are searched for everywhere. Cores are then joined
+    within each block, and blocks tell each other only which of their groups touch."""
+    limit = eps * eps
+    blocks, pairs = _touching_blocks(features, eps, block_size)
+    pairs = stable_checkpoint(pairs)
+
+    def crowded(block: dict) -> dict:
+        symbols, x = unpack(block)
+        count = np.bincount(_near(x, x, limit, min_samples)[0], minlength=len(x))
+        return {"block": [block["block"]], "symbols": [symbols], "x": [block["x"]], "core": [count >= min_samples]}
+
+    blocks = stable_checkpoint(each_block(blocks, crowded, "block string, symbols array<string>, x array<double>, core array<boolean>"))
+
+    def around(left: dict, right: dict) -> dict:
+        out = []
+        for one, other in [(left, right), (right, left)][:1 if left is right else 2]:
+            (names, x), (others, y) = unpack(one), unpack(other)
+            open_rows = np.flatnonzero(~one["core"].astype(bool))
+            row, column = _near(x[open_rows], y, limit, min_samples)
+            out.append((names[open_rows[row]], others[column]))
+        return dict(zip(("symbol", "other"), (np.concatenate(c) for c in zip(*out))))
+
+    near = stable_checkpoint(each_pair(blocks, pairs, around, "symbol string, other string"))
+    late = near.groupBy("symbol").agg(F.count(F.lit(1)).alias("_deg")).filter(F.col("_deg") >= min_samples).select("symbol")
+    members = blocks.select("block", F.explode(F.arrays_zip("symbols", "core")).alias("m")).select("block", F.col("m.symbols").alias("symbol"), F.col("m.core").alias("core"))
+    late = members.join(late, "symbol", "left_semi").groupBy("block").agg(F.collect_list("symbol").alias("late"))
+
+    def join_cores(block: dict) -> dict:
+        symbols, x = unpack(block)
+        core = block["core"].astype(bool)
+        if block["late"] is not None:
+            core |= np.isin(symbols.astype(str), block["late"].astype(str))
+        symbols, x = symbols[core], x[core]
+        return {"block": [block["block"]], "symbols": [symbols], "x": [x.ravel()], "label": [symbols[_merged(x, np.arange(len(x)), limit)]]}
+
+    cores = stable_checkpoint(each_block(blocks.join(late, "block", "left"), join_cores,
+                                         "block string, symbols array<string>, x array<double>, label array<string>").where(F.size("symbols") > 0))
+
+    def touching(left: dict, right: dict) -> dict:
+        names, label = np.unique(np.concatenate([left["label"], right["label"]]).astype(str), return_inverse=True)
+        merged = _merged(np.concatenate([unpack(left)[1], unpack(right)[1]]), label, limit)
+        links = np.unique(np.stack([label, merged], axis=1)[label != merged], axis=0)
+        return {"a": names[links[:, 0]], "b": names[links[:, 1]]}
+
+    known = cores.select("block")
+    between = (pairs.where("lb < rb").join(known.withColumnRenamed("block", "lb"), "lb", "left_semi")
+               .join(known.withColumnRenamed("block", "rb"), "rb", "left_semi"))
+    groups = _smallest_reached(each_pair(cores, between, touching, "a string, b string"))
+    labels = (cores.select(F.explode(F.arrays_zip("symbols", "label")).alias("m")).select(F.col("m.symbols").alias("symbol"), F.col("m.label").alias("node"))
+              .join(groups, "node", "left").select("symbol", F.coalesce("label", "node").alias("label")))
+    labels = stable_checkpoint(labels)
+    border = (near.join(labels.select("symbol"), "symbol", "left_anti")
+              .join(labels.withColumnRenamed("symbol", "other"), "other").groupBy("symbol").agg(F.min("label").alias("label")))
+    assigned = labels.withColumn("is_core", F.lit(True)).unionByName(border.withColumn("is_core", F.lit(False)))
+    return features.select("symbol").join(assigned, "symbol", "left").select(
+        "symbol", F.col("label").alias("cluster_key"), F.coalesce("is_core", F.lit(False)).alias("is_core"))
 
 
 def pca_projection(features: DataFrame, k: int = 2) -> DataFrame:

@@ -81,3 +81,30 @@ def error(y, a, b, p):
         total += (value - guess) ** 2
         level, trend = a * value + (1 - a) * guess, b * (a * value + (1 - a) * guess - level) + (1 - b) * p * trend
     return total
+
+
+def test_dense_clusters_are_joined_across_blocks(spark):
+    rng = np.random.default_rng(8)
+    x = np.concatenate([rng.uniform(0, 3, (500, 3)), rng.uniform(0, 14, (150, 3)) + 5])
+    got = {r["symbol"]: (r["cluster_key"], r["is_core"]) for r in clustering.dbscan_clusters(points(spark, x), eps=1.0, block_size=30).collect()}
+    near = ((x[:, None] - x) ** 2).sum(axis=2) <= 1.0
+    core = near.sum(axis=1) >= 3
+    label = np.where(core, np.arange(len(x)), len(x))
+    for _ in x:
+        label = np.where(core, np.where(near & core, label, len(x)).min(axis=1), len(x))
+    label = np.where(near & core, label, len(x)).min(axis=1)
+    assert got == {f"S{i:05d}": (f"S{n:05d}" if n < len(x) else None, bool(core[i])) for i, n in enumerate(label)}
+    assert 1 < len({key for key, _ in got.values()}) and not all(core)
+
+
+def test_silhouettes_add_up_over_blocks(spark):
+    rng = np.random.default_rng(5)
+    x, labels = rng.standard_normal((300, 4)), np.column_stack([rng.integers(0, 2, 300), rng.integers(0, 3, 300)])
+    df = spark.createDataFrame([(f"S{i:05d}", x[i].tolist(), labels[i].tolist()) for i in range(300)], "symbol string, features array<double>, labels array<int>")
+    distance, want = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2)), []
+    for own in labels.T:
+        mean = np.array([[distance[i, own == c].sum() / max((own == c).sum() - (c == own[i]), 1) for c in range(own.max() + 1)] for i in range(300)])
+        a = mean[np.arange(300), own]
+        mean[np.arange(300), own] = np.inf
+        want.append(((mean.min(axis=1) - a) / np.maximum(mean.min(axis=1), a)).mean())
+    assert np.allclose(clustering._silhouettes(df, [2, 3], block_size=40, together=3), want, atol=1e-6)
