@@ -1,5 +1,7 @@
 """Cleaning, latest values, growth and scores on small hand-made statements."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tallyspark.operators import clean, growth, panel, scoring
@@ -118,3 +120,10 @@ def test_global_position_is_dense_and_ordered(spark):
     out = with_global_position(df, [F.col("v").desc()], "pos", partitions=5).orderBy("pos").collect()
     assert [r["pos"] for r in out] == list(range(1, 1001))
     assert [r["v"] for r in out] == sorted((r["v"] for r in out), reverse=True)
+
+
+def test_statement_cleaning_stays_short_enough_to_be_compiled(spark, capsys):
+    rows = spark.createDataFrame([], sheet_schema("profitandloss"))
+    clean.clean_profit_loss(rows, dedupe=False).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000  # the JVM only interprets longer methods
