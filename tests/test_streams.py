@@ -54,6 +54,21 @@ def test_restated_rows_replace_whole_rows(spark):
     assert not [r for r in jobs.merge_restatements(target, batch.limit(0), folder).collect() if r["from_batch"]]
 
 
+def test_an_upsert_computes_its_batch_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    batch = spark.createDataFrame([("A", 1.0), ("B", 2.0), ("C", 3.0)], "symbol string, price double").mapInPandas(count, "symbol string, price double")
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    wh.replace_table("prices", spark.createDataFrame([("A", 0.0), ("D", 4.0)], "symbol string, price double"))
+    wh.upsert("prices", batch, ["symbol"])
+    assert seen.value == 3 and values(wh.read("prices")) == [("A", 1.0), ("B", 2.0), ("C", 3.0), ("D", 4.0)]
+
+
 def test_hash_buckets_do_not_grow_with_companies():
     for companies in (0, 100, 25_000, 10_000_000):
         _tables, bits = similarity.hash_shape(companies)
