@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyspark.functions.numeric import round_half_away
 from tallyspark.operators import clean
-from tallyspark.sources.prices import latest_quotes
+from tallyspark.session import write_once
+from tallyspark.sources.prices import usable_quotes
 from tallyspark.sources.tables import PRICE_QUOTES_SCHEMA, sheet_schema
 from tallyspark.sources.warehouse import Warehouse
 
@@ -43,13 +45,13 @@ def stream_price_quotes(spark: SparkSession, landing: str, table_root: str, chec
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = wh.read(QUOTE_TABLE, before=batch_id + 1, schema=QUOTE_STATE)
-        arrived = latest_quotes(batch, keep_arrival=True)
-        both = current.unionByName(arrived)
+        arrived = usable_quotes(batch).select(*keys, round_half_away("close", 4).alias("close_price"), "arrival", F.lit(True).alias("in_batch"))
+        both = current.withColumn("in_batch", F.lit(False)).unionByName(arrived)
         merged = both.groupBy(*keys).agg(
-            F.max_by("close_price", "arrival").alias("close_price"), F.max("arrival").alias("arrival"))
+            F.max_by("close_price", "arrival").alias("close_price"), F.max("arrival").alias("arrival"), F.max("in_batch").alias("in_batch"))
         wh.write_version(QUOTE_TABLE, merged, batch_id + 1)
-        written = wh.read(QUOTE_TABLE, before=batch_id + 2, schema=QUOTE_STATE)
-        wh.upsert("fact_stock_price", written.join(arrived.select(*keys), keys, "left_semi"), keys)
+        written = wh.read(QUOTE_TABLE, before=batch_id + 2, schema=merged.schema)
+        wh.upsert("fact_stock_price", written.filter("in_batch").dropna(subset=keys).select(*keys, "close_price"), keys)
 
     _run(spark, landing, PRICE_QUOTES_SCHEMA, checkpoint, merge, files_per_batch)
     return wh.read("fact_stock_price")
@@ -72,10 +74,10 @@ def stream_statement_upserts(spark: SparkSession, landing: str, table_root: str,
     wh = Warehouse(spark, table_root)
     state_cols = clean.PL_COLUMNS + ["source_file", "source_row"]
     keys = ["symbol", "year_label"]
-    known = master.select("symbol")
+    known = write_once(master.select("symbol"), "known-companies")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = clean.clean_profit_loss(batch, dedupe=False)
+        rows = write_once(clean.clean_profit_loss(batch, dedupe=False), "statement-batch")
         rejected = batch.count() - rows.count()
         unknown = rows.join(known, "symbol", "left_anti").count()
         current = wh.read(STATEMENT_TABLE, before=batch_id + 1, schema=rows.schema)
