@@ -121,37 +121,41 @@ def _distance_sums(x: np.ndarray, y: np.ndarray, labels: np.ndarray) -> np.ndarr
     return sums @ kinds
 
 
-def _silhouettes(assigned: DataFrame, sizes: list[int], block_size: int = BLOCK_SIZE, together: int = 8) -> list[float]:
+def blocks_together(n_blocks: int, groups: int = 8, most: int = 16) -> int:
+    """How many blocks to compare at once, so that there are ``groups`` groups of blocks as long as a task can hold two of them."""
+    return min(-(-n_blocks // groups), most)
+
+
+def _silhouettes(assigned: DataFrame, sizes: list[int], block_size: int = BLOCK_SIZE, together: int | None = None) -> list[float]:
     """Mean silhouette of each labelling by plain Euclidean distance. Exact, so every company is
-    compared with all others: each task takes one block of companies and ``together`` blocks of others, and sends on
-    one row of sums per company."""
+    compared with all others: each task takes a group of blocks of companies and a group of others, and sends on
+    one row of sums per company. A company is sent out twice for every group, not for every block."""
     total = assigned.count()
     n_blocks = max(1, -(-total // block_size), min(32, total // 1024))
     starts = np.concatenate([[0], np.cumsum(sizes)])
     width = int(starts[-1])
     blocks = stable_checkpoint(assigned.withColumn("block", F.pmod(F.xxhash64("symbol"), F.lit(n_blocks))).groupBy("block").agg(
         F.collect_list("symbol").alias("symbols"), F.flatten(F.collect_list("features")).alias("x"), F.flatten(F.collect_list("labels")).alias("labels")))
-    groups = -(-n_blocks // together)
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint")))
-    own = blocks.select("symbols", "x", F.lit(None).cast("array<int>").alias("labels"), F.col("block").alias("left"), every(groups).alias("right"))
-    others = blocks.select(F.lit(None).cast("array<string>").alias("symbols"), "x", "labels", every(n_blocks).alias("left"),
-                           F.floor(F.col("block") / together).alias("right"))
+    together = together or blocks_together(n_blocks)
+    groups, group = -(-n_blocks // together), F.floor(F.col("block") / together)
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint")))
+    own = blocks.select("symbols", "x", F.lit(None).cast("array<int>").alias("labels"), group.alias("left"), every.alias("right"))
+    others = blocks.select(F.lit(None).cast("array<string>").alias("symbols"), "x", "labels", every.alias("left"), group.alias("right"))
 
     def sums(table: pa.Table) -> pa.Table:
-        rows = block_rows(table)
-        one = next((r for r in rows if r["symbols"] is not None), None)
-        if one is None or len(rows) == 1:
-            return pa.table({"symbol": pa.array([], pa.string()), "d": pa.array([], pa.list_(pa.float64()))})
-        x, found = one["x"].reshape(len(one["symbols"]), -1), 0.0
-        for r in rows:
-            if r is not one:
+        rows, found = block_rows(table), []
+        for one in (r for r in rows if r["symbols"] is not None):
+            x = one["x"].reshape(len(one["symbols"]), -1)
+            total = np.zeros((len(x), width))
+            for r in (r for r in rows if r["symbols"] is None):
                 labels = r["labels"].reshape(-1, len(sizes))
                 member = np.zeros((len(labels), width))
                 member[np.arange(len(labels))[:, None], labels + starts[:-1]] = 1.0
-                found = found + _distance_sums(x, r["x"].reshape(len(labels), -1), member)
-        return pa.table({"symbol": pa.array(one["symbols"], pa.string()), "d": pa.array(list(found), pa.list_(pa.float64()))})
+                total += _distance_sums(x, r["x"].reshape(len(labels), -1), member)
+            found.append(pa.record_batch([pa.array(one["symbols"], pa.string()), pa.array(list(total), pa.list_(pa.float64()))], names=["symbol", "d"]))
+        return pa.Table.from_batches(found, pa.schema({"symbol": pa.string(), "d": pa.list_(pa.float64())}))
 
-    parts = own.unionByName(others).repartition(min(n_blocks * groups, MOST_TASKS), "left", "right").groupBy("left", "right").applyInArrow(sums, "symbol string, d array<double>")
+    parts = own.unionByName(others).repartition(min(groups * groups, MOST_TASKS), "left", "right").groupBy("left", "right").applyInArrow(sums, "symbol string, d array<double>")
     totals = parts.groupBy("symbol").agg(F.array(*[F.sum(F.col("d")[i]) for i in range(width)]).alias("d")).join(
         assigned.select("symbol", "labels"), "symbol")
     counts = assigned.agg(*[F.count_if(F.col("labels")[m] == c) for m, size in enumerate(sizes) for c in range(size)]).first()

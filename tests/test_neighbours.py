@@ -108,3 +108,8 @@ def test_silhouettes_add_up_over_blocks(spark):
         mean[np.arange(300), own] = np.inf
         want.append(((mean.min(axis=1) - a) / np.maximum(mean.min(axis=1), a)).mean())
     assert np.allclose(clustering._silhouettes(df, [2, 3], block_size=40, together=3), want, atol=1e-6)
+
+
+def test_companies_are_sent_to_few_groups_for_silhouettes():
+    for n_blocks in (1, 16, 92, 128):
+        assert -(-n_blocks // clustering.blocks_together(n_blocks)) <= 8
