@@ -55,6 +55,15 @@ def test_latest_arrival_wins(spark):
     assert [(r["symbol"], r["close_price"]) for r in out] == [("AB", 12.0)]
 
 
+def test_more_quotes_are_dealt_to_more_tasks(spark, monkeypatch):
+    import datetime as dt
+    monkeypatch.setattr(prices, "QUOTES_A_TASK", 5)
+    rows = [("AB.NS", dt.date(2020, month, 1), float(month + sent), f"f{sent}", month, dt.datetime(2021, sent, 1)) for month in range(1, 13) for sent in (1, 2)]
+    out = prices.ingest_prices(spark.createDataFrame(rows, PRICE_QUOTES_SCHEMA))
+    assert out.rdd.getNumPartitions() == 5
+    assert sorted((r["price_date"].month, r["close_price"]) for r in out.collect()) == [(month, month + 2.0) for month in range(1, 13)]
+
+
 def test_upsert_is_idempotent(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     target = spark.createDataFrame([("a", 1.0)], "symbol string, close_price double")
