@@ -124,3 +124,12 @@ def test_growth_side_by_side(spark):
     assert len(row) == 1 and round(row[0]["fy2016"], 6) == 10.0 and round(row[0]["fy2017"], 6) == 35.0  # 110 to 242, then to 121
     parsed = spark.createDataFrame([("A", "3Y", 4.0), ("A", "TTM", 1.0), ("B", "5Y", None)], "symbol string, period string, compounded_sales_growth_pct double")
     assert rows_of(profiling.cagr_by_period(parsed)) == [("A", 4.0, None, None)]
+
+
+def test_restricted_books_share_clean_tables(spark, data_dir):
+    books = Books(spark, os.path.join(data_dir, "sf0.001"))
+    older = books.restricted(F.col("fiscal_year") < 2020)
+    assert older.prices is books.run.prices and older.master is books.run.master
+    assert older.pl.inputFiles() == books.run.pl.inputFiles()
+    assert older.pl.agg(F.max("fiscal_year")).first()[0] == 2019
+    assert older.pl.count() == books.pl.filter("fiscal_year < 2020").count()
