@@ -133,3 +133,14 @@ def test_restricted_books_share_clean_tables(spark, data_dir):
     assert older.pl.inputFiles() == books.run.pl.inputFiles()
     assert older.pl.agg(F.max("fiscal_year")).first()[0] == 2019
     assert older.pl.count() == books.pl.filter("fiscal_year < 2020").count()
+
+
+def test_computed_growth_rows_replace_stated_ones_with_one_search_of_prices(spark):
+    pl = spark.createDataFrame([("A", 2022, 1, "Mar 2022", 100.0, 10.0), ("A", 2023, 2, "Mar 2023", 110.0, 11.0)],
+                               "symbol string, fiscal_year int, sort_order int, year_label string, sales double, net_profit double")
+    master = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "symbol string, roe_percentage double")
+    prices = spark.createDataFrame([("A", date(2020, 1, 1), 100.0), ("A", date(2024, 1, 1), 100.0)], "symbol string, price_date date, close_price double")
+    parsed = spark.createDataFrame([(s, "3Y", 7.0, 7.0, 7.0, 7.0) for s in "ABC"], "symbol string, period string, " + ", ".join(f"{c} double" for c in growth.GROWTH_COLUMNS[2:]))
+    out = growth.growth_analysis(pl, prices, master, parsed)
+    assert sorted((r["symbol"], r["period"], r["compounded_sales_growth_pct"]) for r in out.collect()) == [("A", "10Y", 10.0), ("A", "3Y", 10.0), ("A", "5Y", 10.0), ("B", "3Y", 7.0)]
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
