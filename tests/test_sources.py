@@ -1,8 +1,13 @@
 """SQL dump parsing, INSERT export round trip, price ingest and warehouse writes."""
 
+from pathlib import Path
+
+import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tallyspark.session import checkpoint_dir
 from tallyspark.sources import prices, sql_dump
 from tallyspark.sources.tables import PRICE_QUOTES_SCHEMA
 from tallyspark.sources.warehouse import Warehouse
@@ -74,6 +79,27 @@ def test_upsert_is_idempotent(spark, tmp_path):
     assert sorted((r["symbol"], r["close_price"]) for r in wh.read("t").collect()) == [("a", None), ("b", 3.0)]
 
 
+def test_an_upsert_keeps_no_other_copy_of_its_batch(spark, tmp_path):
+    wh, scratch = Warehouse(spark, str(tmp_path / "wh")), Path(checkpoint_dir(spark).removeprefix("file:"))
+    wh.replace_table("t", spark.createDataFrame([("a", 1.0), ("c", 2.0)], "symbol string, close_price double"))
+    known = set(scratch.iterdir())
+    wh.upsert("t", spark.createDataFrame([("a", None), ("b", 3.0)], "symbol string, close_price double"), ["symbol"])
+    assert set(scratch.iterdir()) == known
+    assert tuple(wh.last_upsert("t").first()) == (2, 2, 3)
+    assert sorted((r["symbol"], r["close_price"]) for r in wh.read("t").collect()) == [("a", None), ("b", 3.0), ("c", 2.0)]
+
+
+def test_an_upsert_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.replace_table("t", spark.createDataFrame([("a", 1.0)], "symbol string, close_price double"))
+    batch = spark.createDataFrame([("a", 2.0), ("b", 3.0)], "symbol string, close_price double")
+    with pytest.raises(AnalysisException):
+        wh.upsert("t", batch, ["no_such_key"])
+    assert [tuple(r) for r in wh.read("t").collect()] == [("a", 1.0)]
+    wh.upsert("t", batch, ["symbol"])
+    assert sorted(tuple(r) for r in wh.read("t").collect()) == [("a", 2.0), ("b", 3.0)]
+
+
 def _xlsx(path, shared, sheet_rows):
     """A minimal workbook: shared strings plus a sheet of (ref, type, value) cells."""
     import zipfile
