@@ -102,6 +102,8 @@ def test_growth_rates(spark, books):
     rate = lambda times, start: round((times ** (365.25 / (date(2024, 1, 1) - start).days) - 1) * 100, 2)
     old = rate(4, date(2010, 1, 1))
     assert values(growth.stock_cagr(prices)) == [("A", "10Y", old), ("A", "3Y", rate(2, date(2021, 2, 1))), ("A", "5Y", old)]
+    dealt = growth.stock_cagr(prices, tasks=5)
+    assert dealt.rdd.getNumPartitions() == 5 and values(dealt) == values(growth.stock_cagr(prices))
 
 
 def test_dimension_scores(books, rates):
