@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyspark.functions.blocks import BLOCK_SIZE, MOST_TASKS, block_rows, each_block, each_pair, pack, unpack
+from tallyspark.functions.blocks import BLOCK_SIZE, block_rows, each_block, each_pair, pack, unpack
 from tallyspark.functions.numeric import round_half_away
 from tallyspark.functions.projection import principal_axes
 from tallyspark.functions.shipping import ship_by_value
@@ -99,26 +99,31 @@ def _assign(features: DataFrame, models: dict[int, np.ndarray]) -> DataFrame:
     return features.select("symbol", "features").mapInPandas(label, "symbol string, features array<double>, labels array<int>")
 
 
-def _distance_sums(x: np.ndarray, y: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per row of x and column of ``labels`` (which says for each row of y whether it counts) the sum of distances.
+def _tiles(x: np.ndarray, member: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row numbers, points, clusters with a member, membership in these) of small parts of ``x``, each of companies with similar labels."""
+    order, out = np.lexsort(member.T[::-1]), []
+    for at in range(0, len(x), LEAF):
+        rows = order[at:at + LEAF]
+        used = np.flatnonzero(member[rows].any(axis=0))
+        out.append((rows, x[rows], used, member[np.ix_(rows, used)]))
+    return out
 
-    Rows of y that count in the same columns are added up side by side."""
-    kinds, kind = np.unique(labels, axis=0, return_inverse=True)
-    order = np.argsort(kind, kind="stable")
-    y, starts = y[order], np.searchsorted(kind[order], np.arange(len(kinds)))
-    sums = np.zeros((len(x), len(kinds)))
-    for at in range(0, len(y), TILE):
-        part = y[at:at + TILE].T
-        inside = np.unique(np.maximum(starts[starts < at + TILE], at))
-        within = np.searchsorted(starts, inside, side="right") - 1
-        for row in range(0, len(x), LEAF):
-            rows = x[row:row + LEAF]
-            distance = rows @ (-2.0 * part)
-            distance += (rows ** 2).sum(axis=1)[:, None]
-            distance += (part ** 2).sum(axis=0)
+
+def _distance_sums(left: list, right: list, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of distances per row and cluster: of ``left`` to the members on the right, and the other way round.
+
+    Both sides are ``_tiles``; each distance is computed once."""
+    ahead = [(np.column_stack([x, (x ** 2).sum(axis=1), np.ones(len(x))]), used, member) for _, x, used, member in left]
+    sums = [[np.zeros((len(rows), width)) for rows, *_ in side] for side in (left, right)]
+    for (_, y, found, others), back in zip(right, sums[1]):
+        across = np.vstack([-2.0 * y.T, np.ones(len(y)), (y ** 2).sum(axis=1)])
+        for (x, used, member), there in zip(ahead, sums[0]):
+            distance = x @ across
             np.sqrt(np.maximum(distance, 0.0, out=distance), out=distance)
-            sums[row:row + LEAF, within] += np.add.reduceat(distance, inside - at, axis=1)
-    return sums @ kinds
+            there[:, found] += distance @ others
+            back[:, used] += (member.T @ distance).T
+    back_in_order = lambda side, parts: np.concatenate(parts)[np.argsort(np.concatenate([rows for rows, *_ in side]))]
+    return back_in_order(left, sums[0]), back_in_order(right, sums[1])
 
 
 def blocks_together(n_blocks: int, groups: int = 8, most: int = 16) -> int:
@@ -128,8 +133,8 @@ def blocks_together(n_blocks: int, groups: int = 8, most: int = 16) -> int:
 
 def _silhouettes(assigned: DataFrame, sizes: list[int], block_size: int = BLOCK_SIZE, together: int | None = None) -> list[float]:
     """Mean silhouette of each labelling by plain Euclidean distance. Exact, so every company is
-    compared with all others: each task takes a group of blocks of companies and a group of others, and sends on
-    one row of sums per company. A company is sent out twice for every group, not for every block."""
+    compared with all others: each task takes two groups of blocks of companies, or one group by itself, and sends on
+    one row of sums per company. A company is sent out once for every group, not for every block."""
     total = assigned.count()
     n_blocks = max(1, -(-total // block_size), min(32, total // 1024))
     starts = np.concatenate([[0], np.cumsum(sizes)])
@@ -138,24 +143,32 @@ def _silhouettes(assigned: DataFrame, sizes: list[int], block_size: int = BLOCK_
         F.collect_list("symbol").alias("symbols"), F.flatten(F.collect_list("features")).alias("x"), F.flatten(F.collect_list("labels")).alias("labels")))
     together = together or blocks_together(n_blocks)
     groups, group = -(-n_blocks // together), F.floor(F.col("block") / together)
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint")))
-    own = blocks.select("symbols", "x", F.lit(None).cast("array<int>").alias("labels"), group.alias("left"), every.alias("right"))
-    others = blocks.select(F.lit(None).cast("array<string>").alias("symbols"), "x", "labels", every.alias("left"), group.alias("right"))
-
-    def sums(table: pa.Table) -> pa.Table:
-        rows, found = block_rows(table), []
-        for one in (r for r in rows if r["symbols"] is not None):
-            x = one["x"].reshape(len(one["symbols"]), -1)
-            total = np.zeros((len(x), width))
-            for r in (r for r in rows if r["symbols"] is None):
-                labels = r["labels"].reshape(-1, len(sizes))
-                member = np.zeros((len(labels), width))
-                member[np.arange(len(labels))[:, None], labels + starts[:-1]] = 1.0
-                total += _distance_sums(x, r["x"].reshape(len(labels), -1), member)
-            found.append(pa.record_batch([pa.array(one["symbols"], pa.string()), pa.array(list(total), pa.list_(pa.float64()))], names=["symbol", "d"]))
-        return pa.Table.from_batches(found, pa.schema({"symbol": pa.string(), "d": pa.list_(pa.float64())}))
-
-    parts = own.unionByName(others).repartition(min(groups * groups, MOST_TASKS), "left", "right").groupBy("left", "right").applyInArrow(sums, "symbol string, d array<double>")
+    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint")))
+    sent = blocks.select("block", "symbols", "x", "labels", group.alias("group"), others.alias("other")).select(
+        "symbols", "x", "labels", "group", F.least("group", "other").alias("left"), F.greatest("group", "other").alias("right"))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in block_rows(batch)]
+        tiles, totals = [], [np.zeros((len(r["symbols"]), width)) for r in rows]
+        for r in rows:
+            labels = r["labels"].reshape(-1, len(sizes))
+            member = np.zeros((len(labels), width))
+            member[np.arange(len(labels))[:, None], labels + starts[:-1]] = 1.0
+            tiles.append(_tiles(r["x"].reshape(len(labels), -1), member))
+        for i, one in enumerate(rows):
+            for j in range(i, len(rows)):
+                same_pair = (one["left"], one["right"]) == (rows[j]["left"], rows[j]["right"])
+                if same_pair and (one["left"] == one["right"] or one["group"] != rows[j]["group"]):
+                    there, back = _distance_sums(tiles[i], tiles[j], width)
+                    totals[i] += there
+                    if i != j:
+                        totals[j] += back
+        for r, total in zip(rows, totals):
+            ends = np.arange(len(total) + 1, dtype=np.int32) * width
+            yield pa.record_batch([pa.array(r["symbols"], pa.string()), pa.ListArray.from_arrays(ends, total.ravel())], names=["symbol", "d"])
+
+    # Every pair of groups has a task of its own.
+    parts = sent.repartitionById(groups * (groups + 1) // 2, (F.col("right") * (F.col("right") + 1) / 2 + F.col("left")).cast("int")).mapInArrow(sums, "symbol string, d array<double>")
     totals = parts.groupBy("symbol").agg(F.array(*[F.sum(F.col("d")[i]) for i in range(width)]).alias("d")).join(
         assigned.select("symbol", "labels"), "symbol")
     counts = assigned.agg(*[F.count_if(F.col("labels")[m] == c) for m, size in enumerate(sizes) for c in range(size)]).first()

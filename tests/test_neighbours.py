@@ -110,6 +110,15 @@ def test_silhouettes_add_up_over_blocks(spark):
     assert np.allclose(clustering._silhouettes(df, [2, 3], block_size=40, together=3), want, atol=1e-6)
 
 
+def test_one_distance_serves_both_companies():
+    rng = np.random.default_rng(6)
+    x, y = rng.standard_normal((700, 3)), rng.standard_normal((300, 3))
+    mine, theirs = np.eye(4)[rng.integers(0, 4, 700)], np.eye(4)[rng.integers(0, 3, 300)]
+    distance = np.sqrt(((x[:, None] - y) ** 2).sum(axis=2))
+    there, back = clustering._distance_sums(clustering._tiles(x, mine), clustering._tiles(y, theirs), 4)
+    assert np.allclose(there, distance @ theirs) and np.allclose(back, distance.T @ mine)
+
+
 def test_companies_are_sent_to_few_groups_for_silhouettes():
     for n_blocks in (1, 16, 92, 128):
         assert -(-n_blocks // clustering.blocks_together(n_blocks)) <= 8
